@@ -36,16 +36,18 @@ def normalise_state(c: str | Column) -> Column:
 
 
 def write_validated(spark: SparkSession, df: DataFrame, rules: Sequence[tuple[str, Column]],
-                    out_dir: str, partition_by: str) -> tuple[DataFrame, DataFrame]:
+                    out_dir: str, partition_by: str,
+                    keep: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Write clean rows and quarantined rows (with ``reason``) in one job.
 
-    Returns the written clean table (input columns, in order) and the quarantine.
+    ``keep`` lists the output columns when the rules need helper columns.
+    Returns the written clean table (those columns, in order) and the quarantine.
     """
-    columns = df.columns
-    tagged = df.withColumn("reason", first_failure(rules))
+    columns = list(keep) if keep else df.columns
+    tagged = df.withColumn("reason", first_failure(rules)).select(*columns, "reason")
     tagged = tagged.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     (tagged.write.mode("overwrite").partitionBy("outcome", partition_by).parquet(out_dir))
-    schema = df.schema
+    schema = T.StructType([df.schema[c] for c in columns])
     clean = spark.read.schema(schema).parquet(f"{out_dir}/outcome=clean").select(*columns) \
         if path_exists(spark, f"{out_dir}/outcome=clean") else spark.createDataFrame([], schema)
     quarantine_schema = T.StructType(schema.fields + [T.StructField("reason", T.StringType(), True)])
