@@ -52,7 +52,8 @@ def decode_bytes(data: str | Column, charset: str | Column) -> Column:
 def drop_trailing_cr(text: str | Column) -> Column:
     """Remove one carriage return at the end of a line."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(t, "\r$", "")
+    # \z is the very end of the text; $ would also match before a final line terminator.
+    return F.regexp_replace(t, r"\r\z", "")
 
 
 def split_csv_fields(text: str | Column, separator: str | Column) -> Column:
@@ -60,17 +61,18 @@ def split_csv_fields(text: str | Column, separator: str | Column) -> Column:
 
     A separator splits only outside double quotes; a field wrapped in quotes
     loses them and each doubled quote inside stands for one. The separator may
-    be a column, so each file keeps its own. Trailing empty fields are kept.
+    be a column, so each file keeps its own (a string is a literal separator).
+    Trailing empty fields are kept.
     """
     t = F.col(text) if isinstance(text, str) else text
-    sep = F.col(separator) if isinstance(separator, str) else F.lit(separator)
+    sep = F.lit(separator) if isinstance(separator, str) else separator
     # Split at a separator followed by an even number of quotes up to the end of the line.
-    pattern = F.concat(F.lit(r"\Q"), sep, F.lit(r'\E(?=(?:[^"]*"[^"]*")*[^"]*$)'))
+    pattern = F.concat(F.lit(r"\Q"), sep, F.lit(r'\E(?=(?:[^"]*"[^"]*")*[^"]*\z)'))
     parts = F.split(t, pattern, -1)
     return F.transform(
         parts,
         lambda f: F.when(
-            f.rlike(r'^"(?s:.*)"$') & (F.length(f) >= 2),
+            f.rlike(r'^"(?s:.*)"\z') & (F.length(f) >= 2),
             F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )

@@ -92,7 +92,7 @@ def classify_lines(lines: DataFrame, manifest: DataFrame, datasets: tuple[str, .
     skip = ((F.col("line_no") == 1) | (F.trim(F.col("text")) == "") |
             F.col("text").eqNullSafe(F.col("_header")))
     return (with_header
-            .withColumn("fields", split_csv_fields("text", "separator"))
+            .withColumn("fields", split_csv_fields("text", F.col("separator")))
             .withColumn("status", F.when(skip, "skip").when(count != expected_count, "bad")
                         .when(values_ok, "good").otherwise("bad"))
             .withColumn("reason", F.when(F.col("status") != "bad", F.lit(None).cast("string"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from civicstat.functions.text import charset_column
 from civicstat.operators.lines import (INCIDENTS, LAYOUTS, PAYMENTS, VOTES, amount_fields, classify_lines,
                                        quarantine_rows, typed_rows)
+from civicstat.operators.versions import path_exists
 from civicstat.session import output_dir
 from civicstat.tables import read_table
 
@@ -101,3 +102,56 @@ def manifest_routes(manifest: DataFrame) -> DataFrame:
 def load_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """One route per manifest file: reader, charset, separator and status."""
     return manifest_routes(read_table(spark, source_dir, "source_files"))
+
+
+LEDGER_SCHEMA = "file_id long, dataset string, status string, good long, bad long"
+
+
+def load_manifest_files(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load every manifest file by its own route into per-dataset tables, resumably.
+
+    csv files are parsed from their raw lines into the three parsed tables
+    and the quarantine, each partitioned by file_id and written with dynamic
+    partition overwrite, so reloading a file replaces its rows instead of
+    adding them. A ledger records each loaded file with its counts after its
+    rows are written; a rerun or a restart after a stop skips ledger files.
+    Excel files are 'skipped' (their bytes are not in the line table) and
+    other formats 'unsupported', one error row per file.
+    """
+    out_dir = out_dir or output_dir(spark, "manifest_load")
+    lines, manifest = raw_inputs(spark, source_dir)
+    routes = manifest_routes(manifest)
+    ledger_path = f"{out_dir}/_ledger"
+    ledger = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path) if path_exists(spark, ledger_path)
+              else spark.createDataFrame([], LEDGER_SCHEMA))
+    pending = (manifest.join(routes.filter(F.col("reader") == "csv").select("file_id"), "file_id", "left_semi")
+               .join(ledger.select("file_id"), "file_id", "left_anti"))
+    classified = classify_lines(lines, pending).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for d in LAYOUTS:
+            (typed_rows(classified, d).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("file_id").parquet(f"{out_dir}/{TABLE_NAMES[d]}"))
+        (quarantine_rows(classified).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_id").parquet(f"{out_dir}/quarantine"))
+        counts = classified.groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(F.col("status") == "good", 1)).alias("good"),
+            F.count(F.when(F.col("status") == "bad", 1)).alias("bad"))
+        entries = (pending.select("file_id", "dataset").join(counts, "file_id", "left")
+                   .select("file_id", "dataset",
+                           F.when(F.coalesce(F.col("lines"), F.lit(0)) > 0, "loaded").otherwise("empty")
+                           .alias("status"),
+                           F.coalesce(F.col("good"), F.lit(0)).cast("bigint").alias("good"),
+                           F.coalesce(F.col("bad"), F.lit(0)).cast("bigint").alias("bad")))
+        entries.write.mode("append").parquet(ledger_path)
+    finally:
+        classified.unpersist()
+    done = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+            .groupBy("file_id").agg(F.first("status").alias("_status"), F.first("good").alias("_good"),
+                                    F.first("bad").alias("_bad")))
+    report = routes.join(done, "file_id", "left")
+    status = (F.when(F.col("reader") == "csv", F.col("_status"))
+              .when(F.col("reader") == "excel", "skipped").otherwise("unsupported"))
+    return report.select("file_id", "dataset", status.alias("status"),
+                         F.coalesce(F.col("_good"), F.lit(0)).cast("bigint").alias("good"),
+                         F.coalesce(F.col("_bad"), F.lit(0)).cast("bigint").alias("bad"))
