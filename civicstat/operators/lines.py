@@ -68,15 +68,17 @@ def _values_ok(dataset: str) -> Column:
 
 
 def classify_lines(lines: DataFrame, manifest: DataFrame, datasets: tuple[str, ...] = tuple(LAYOUTS),
-                   broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   broadcast_files: bool | None = None) -> DataFrame:
     """One row per line of the chosen datasets' csv files with its outcome.
 
     Columns: file_id, line_no, dataset, text, fields, status ('skip', 'good'
     or 'bad') and reason ('field_count' or 'bad_value' for bad lines).
+    ``broadcast_files`` says whether the manifest is known to be small; by
+    default its size is checked here.
     """
     files = csv_files(manifest).filter(F.col("dataset").isin(*datasets))
-    n_files = files.limit(broadcast_max_rows + 1).count()
-    small = n_files <= broadcast_max_rows
+    small = broadcast_files if broadcast_files is not None else (
+        files.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS)
     pick = F.broadcast if small else (lambda d: d)
     decoded = (lines.join(pick(files), "file_id")
                .withColumn("text", drop_trailing_cr(decode_bytes("line", "charset"))))

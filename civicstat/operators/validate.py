@@ -46,7 +46,9 @@ def write_validated(spark: SparkSession, df: DataFrame, rules: Sequence[tuple[st
     columns = list(keep) if keep else df.columns
     tagged = df.withColumn("reason", first_failure(rules)).select(*columns, "reason")
     tagged = tagged.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-    (tagged.write.mode("overwrite").partitionBy("outcome", partition_by).parquet(out_dir))
+    # Rebalance by the output partitions so each writes a few files; AQE splits a skewed one.
+    (tagged.hint("rebalance", "outcome", partition_by)
+     .write.mode("overwrite").partitionBy("outcome", partition_by).parquet(out_dir))
     schema = T.StructType([df.schema[c] for c in columns])
     clean = spark.read.schema(schema).parquet(f"{out_dir}/outcome=clean").select(*columns) \
         if path_exists(spark, f"{out_dir}/outcome=clean") else spark.createDataFrame([], schema)

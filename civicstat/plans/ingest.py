@@ -36,7 +36,7 @@ def write_parsed(spark: SparkSession, classified: DataFrame, datasets: tuple[str
             rows = typed_rows(classified, d)
             writer = rows.write.mode("overwrite")
             if PARTITIONS[d]:
-                writer = writer.partitionBy(PARTITIONS[d])
+                writer = rows.hint("rebalance", PARTITIONS[d]).write.mode("overwrite").partitionBy(PARTITIONS[d])
             path = f"{out_dir}/{TABLE_NAMES[d]}"
             writer.parquet(path)
             out[d] = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

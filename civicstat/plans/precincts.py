@@ -60,8 +60,11 @@ def trim_stages(t0: DataFrame) -> tuple[DataFrame, DataFrame]:
     return t1, t
 
 
-def trimmed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trim_stages(precinct_totals(precincts(spark, source_dir)))[1]
+def trimmed(spark: SparkSession, source_dir: str, materialise: bool = True) -> DataFrame:
+    """T, checkpointed by default: one row per precinct that every later stage reads
+    several times (as rows and inside scalar subqueries), so its lineage is cut once."""
+    t = trim_stages(precinct_totals(precincts(spark, source_dir)))[1]
+    return t.checkpoint(eager=True) if materialise else t
 
 
 def sum_measures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,7 +86,7 @@ def filter_below_percentile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trim_sequential(spark: SparkSession, source_dir: str) -> DataFrame:
     """Precinct totals after both cuts: x below its p95, then y below the survivors' p99."""
-    return trimmed(spark, source_dir)
+    return trimmed(spark, source_dir, materialise=False)
 
 
 def trimmed_out_precincts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,8 +119,12 @@ def split(t: DataFrame) -> DataFrame:
 
 
 def model_frames(t: DataFrame) -> dict[str, DataFrame]:
-    """The regression chain over trimmed totals, as lazily linked DataFrames."""
-    s = split(t)
+    """The regression chain over trimmed totals.
+
+    The split (one row per precinct) is checkpointed, so the scaler, the
+    line and the scores are small jobs over it rather than recomputations.
+    """
+    s = split(t).checkpoint(eager=True)
     train = s.filter(~F.col("is_test"))
     scaler = reg.scaler_fit(train, "x")
     z = reg.scaler_transform(s, scaler, "x")
@@ -218,7 +225,7 @@ def kfold_r2(spark: SparkSession, source_dir: str) -> DataFrame:
 def study_summary(t0: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The one-row model summary and the test predictions with residuals."""
     t1, t = trim_stages(t0)
-    t = t.persist(StorageLevel.MEMORY_AND_DISK)
+    t = t.checkpoint(eager=True)
     m = model_frames(t)
     r = pearson_overall(t, "x", "y")
     r2 = reg.r2_holdout(m["test"], "y")

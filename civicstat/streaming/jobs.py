@@ -26,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -33,7 +34,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from civicstat.functions.stats import exact_sum_to_cent
 from civicstat.operators.correlation import pearson_by_group
 from civicstat.operators.lines import LAYOUTS, classify_lines, quarantine_rows, typed_rows
-from civicstat.operators.relational import join_inner
+from civicstat.operators.relational import BROADCAST_MAX_ROWS, join_inner
 from civicstat.operators.versions import merge_latest, path_exists, read_before, read_current, write_snapshot
 from civicstat.schemas import BENEFIT_PAYMENTS, PRECINCT_MONTHLY, RAW_CSV_LINES, VOTE_TALLIES
 from civicstat.session import ship_package
@@ -110,9 +111,9 @@ STATE_SCHEMA = "dt long, sigs array<string>, ufs array<string>, ballots array<lo
 def _version_rows(turno, dt, sigs, ufs, ballots, votes, sign: int) -> list[tuple]:
     """Signed delta rows of one section version: one row per (state, ballot) group."""
     groups: dict[tuple, int] = {}
-    for sig, uf, b, v in zip(sigs, ufs, ballots, votes):
+    for uf, b, v in zip(ufs, ballots, votes):
         k = (uf, b)
-        groups[k] = groups.get(k, 0) + (0 if v is None or pd.isna(v) else int(v))
+        groups[k] = groups.get(k, 0) + (0 if v is None else int(v))
     out = []
     for i, ((uf, b), v) in enumerate(sorted(groups.items(), key=lambda kv: (str(kv[0][0]), kv[0][1]))):
         out.append((turno, uf, b, dt, sign * v, sign, sign if i == 0 else 0))
@@ -124,23 +125,32 @@ def track_current_version(key, batches: Iterator[pd.DataFrame], state) -> Iterat
 
     The version is the set of distinct rows (by a signature of all columns)
     with the greatest generation time seen so far. Older versions arriving
-    late change nothing.
+    late change nothing. Plain lists keep the per-section work small.
     """
-    pdf = pd.concat(list(batches), ignore_index=True)
-    turno = int(key[3])
+    dts, sigs, ufs, ballots, votes = [], [], [], [], []
+    for pdf in batches:
+        dts += pdf["dt"].tolist()
+        sigs += pdf["sig"].tolist()
+        ufs += pdf["SG_UF"].tolist()
+        ballots += pdf["NR_VOTAVEL"].tolist()
+        votes += pdf["QT_VOTOS"].tolist()
     old = state.get if state.exists else None
-    rows = pdf[["dt", "sig", "SG_UF", "NR_VOTAVEL", "QT_VOTOS"]]
-    if old is not None:
-        kept = pd.DataFrame({"dt": [old[0]] * len(old[1]), "sig": list(old[1]), "SG_UF": list(old[2]),
-                             "NR_VOTAVEL": list(old[3]), "QT_VOTOS": list(old[4])})
-        rows = pd.concat([kept, rows], ignore_index=True)
-    latest = int(rows["dt"].max())
-    version = rows[rows["dt"] == latest].drop_duplicates(subset=["sig"]).sort_values("sig")
-    new = (latest, version["sig"].tolist(), version["SG_UF"].tolist(),
-           [int(b) for b in version["NR_VOTAVEL"]],
-           [None if pd.isna(v) else int(v) for v in version["QT_VOTOS"]])
-    if old is not None and old[0] == new[0] and list(old[1]) == new[1]:
+    latest = max(dts)
+    if old is not None and old[0] > latest:
         return
+    version: dict[str, tuple] = {}
+    if old is not None and old[0] == latest:
+        for sig, uf, b, v in zip(old[1], old[2], old[3], old[4]):
+            version[sig] = (uf, b, v)
+    for dt, sig, uf, b, v in zip(dts, sigs, ufs, ballots, votes):
+        if dt == latest and sig not in version:
+            version[sig] = (uf, int(b), None if v is None or v != v else int(v))
+    keys = sorted(version)
+    new = (latest, keys, [version[k][0] for k in keys], [version[k][1] for k in keys],
+           [version[k][2] for k in keys])
+    if old is not None and old[0] == new[0] and list(old[1]) == keys:
+        return
+    turno = int(key[3])
     out = []
     if old is not None:
         out += _version_rows(turno, old[0], old[1], old[2], old[3], old[4], -1)
@@ -225,6 +235,8 @@ def stream_ingest_raw_lines(spark: SparkSession, source: str, manifest: DataFram
     """
     rows = file_stream(spark, source, RAW_CSV_LINES, files_per_batch)
     state_dir = f"{out_dir}/_state"
+    # The manifest is static: size-check it once for the broadcast, not per batch.
+    small_manifest = manifest.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -239,10 +251,15 @@ def stream_ingest_raw_lines(spark: SparkSession, source: str, manifest: DataFram
         ready = candidates.join(known, "file_id", "left_semi").filter(F.col("line_no") != 1)
         waiting = candidates.join(known, "file_id", "left_anti")
         write_snapshot(waiting, f"{state_dir}/pending", batch_id)
-        classified = classify_lines(ready.unionByName(headers), manifest)
-        for d in LAYOUTS:
-            typed_rows(classified, d).write.mode("overwrite").parquet(f"{out_dir}/{d}/batch={batch_id}")
-        quarantine_rows(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        classified = classify_lines(ready.unionByName(headers), manifest, broadcast_files=small_manifest)
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for d in LAYOUTS:
+                typed_rows(classified, d).write.mode("overwrite").parquet(f"{out_dir}/{d}/batch={batch_id}")
+            (quarantine_rows(classified).write.mode("overwrite")
+             .parquet(f"{out_dir}/quarantine/batch={batch_id}"))
+        finally:
+            classified.unpersist()
 
     _run(rows.writeStream.foreachBatch(sink), checkpoint)
     q_schema = "file_id long, line_no long, dataset string, reason string, text string"
