@@ -49,7 +49,7 @@ def write_parsed(spark: SparkSession, classified: DataFrame, datasets: tuple[str
 
 
 def parse_dataset(spark: SparkSession, source_dir: str, dataset: str, out_dir: str | None) -> DataFrame:
-    out_dir = out_dir or output_dir(spark, f"parsed_{TABLE_NAMES[dataset]}")
+    out_dir = out_dir or output_dir(spark, f"parsed_{TABLE_NAMES[dataset]}", source_dir)
     lines, manifest = raw_inputs(spark, source_dir)
     return write_parsed(spark, classify_lines(lines, manifest, (dataset,)), (dataset,), out_dir)[dataset]
 
@@ -71,7 +71,7 @@ def parse_vote_lines(spark: SparkSession, source_dir: str, out_dir: str | None =
 
 def quarantine_bad_lines(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every data line of the three datasets' csv files that fails parsing, with the reason."""
-    out_dir = out_dir or output_dir(spark, "parsed_all")
+    out_dir = out_dir or output_dir(spark, "parsed_all", source_dir)
     lines, manifest = raw_inputs(spark, source_dir)
     return write_parsed(spark, classify_lines(lines, manifest), tuple(LAYOUTS), out_dir)["quarantine"]
 
@@ -118,7 +118,7 @@ def load_manifest_files(spark: SparkSession, source_dir: str, out_dir: str | Non
     Excel files are 'skipped' (their bytes are not in the line table) and
     other formats 'unsupported', one error row per file.
     """
-    out_dir = out_dir or output_dir(spark, "manifest_load")
+    out_dir = out_dir or output_dir(spark, "manifest_load", source_dir)
     lines, manifest = raw_inputs(spark, source_dir)
     routes = manifest_routes(manifest)
     ledger_path = f"{out_dir}/_ledger"

@@ -267,7 +267,7 @@ def run_trimmed_regression(spark: SparkSession, rows: DataFrame, out_dir: str) -
 
 def trimmed_regression_study(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trimmed robbery/recovery regression: cuts, r, 80/20 line, hold-out R², scenarios."""
-    out_dir = out_dir or output_dir(spark, "trimmed_regression_study")
+    out_dir = out_dir or output_dir(spark, "trimmed_regression_study", source_dir)
     return run_trimmed_regression(spark, precincts(spark, source_dir), out_dir)
 
 
@@ -303,7 +303,7 @@ def current_precinct_months(rows: DataFrame) -> DataFrame:
 
 def upsert_precinct_revisions(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Merge precinct publications into a current table keyed by (cisp, ano, mes)."""
-    target_dir = target_dir or output_dir(spark, "precinct_current")
+    target_dir = target_dir or output_dir(spark, "precinct_current", source_dir)
     rows = precincts(spark, source_dir).filter(F.col(KEY).isNotNull())
     return merge_latest(spark, target_dir, rows, list(PRECINCT_MONTH), "atualizado_em")
 

@@ -84,7 +84,7 @@ def regional_correlation(vote_rows: DataFrame, payment_rows: DataFrame,
 
 def regional_correlation_study(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per run-off candidate, Pearson r of state vote totals against state payment totals."""
-    out_dir = out_dir or output_dir(spark, "regional_correlation_study")
+    out_dir = out_dir or output_dir(spark, "regional_correlation_study", source_dir)
     return regional_correlation(votes(spark, source_dir), payments(spark, source_dir), out_dir)
 
 

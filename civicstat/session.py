@@ -7,6 +7,7 @@ local-mode session without that setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -57,16 +58,22 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
+def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """Where a job writes its tables when the caller names no folder.
 
     ``spark.civicstat.output.dir`` wins when set; otherwise a ``tables``
-    folder beside the checkpoints. Each job has its own subfolder.
+    folder beside the checkpoints. Each job has its own subfolder, and each
+    source folder its own below it, so merges, ledgers and overwrites of one
+    input never touch another input's tables.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         root = f"{shared_dir(spark)}/civicstat-tables"
-    return f"{root.rstrip('/')}/{job}"
+    folder = f"{root.rstrip('/')}/{job}"
+    if source is not None:
+        digest = hashlib.md5(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+        folder = f"{folder}/source-{digest}"
+    return folder
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
