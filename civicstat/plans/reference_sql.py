@@ -193,6 +193,16 @@ QUERIES: dict[str, str] = {
                avg(y) - coalesce(regr_slope(y, x), 0) * avg(x) AS intercept FROM (
           SELECT cisp, regiao, coalesce(sum(roubo_veiculo), 0) AS x, coalesce(sum(recuperacao_veiculos), 0) AS y
           FROM precinct_monthly WHERE cisp IS NOT NULL GROUP BY cisp, regiao) t GROUP BY regiao""",
+    "vote_share_payment_correlation": f"""
+        SELECT s.NR_VOTAVEL, CAST(count(*) AS BIGINT) AS n, {_r('s.share', 'b.valor_parcela')} AS r
+        FROM (SELECT NR_TURNO, SG_UF, NR_VOTAVEL,
+                     CASE WHEN sum(votes) OVER (PARTITION BY NR_TURNO, SG_UF) <> 0
+                          THEN votes / sum(votes) OVER (PARTITION BY NR_TURNO, SG_UF) END AS share
+              FROM (SELECT NR_TURNO, SG_UF, NR_VOTAVEL, coalesce(sum(QT_VOTOS), 0) AS votes
+                    FROM ({CURRENT_VOTES}) c WHERE NR_VOTAVEL NOT IN (95, 96) GROUP BY ALL) t) s
+        JOIN ({STATE_TOTALS}) b ON s.SG_UF = b.uf
+        WHERE s.NR_TURNO = 2 AND s.NR_VOTAVEL IN (13, 22)
+        GROUP BY s.NR_VOTAVEL""",
     "load_table": """
         SELECT file_id, dataset,
                CASE WHEN lower(trim(format)) IN ('csv', 'excel') THEN lower(trim(format)) END AS reader,

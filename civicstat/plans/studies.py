@@ -21,7 +21,8 @@ from civicstat.operators.correlation import pearson_by_group
 from civicstat.operators.relational import broadcast_if_small, encode_categorical, join_inner, \
     rank_totals, rank_within_group
 from civicstat.plans.payments import AMOUNT, STATE, payments, state_totals
-from civicstat.plans.votes import runoff_rows, runoff_totals, votes
+from civicstat.plans.votes import RUNOFF_BALLOTS, RUNOFF_ROUND, current_sections, runoff_rows, runoff_totals, \
+    share_by_state, votes
 from civicstat.session import output_dir
 from civicstat.tables import read_table
 
@@ -108,3 +109,16 @@ def municipal_correlation_study(spark: SparkSession, source_dir: str) -> DataFra
         exact_sum_to_cent(AMOUNT).alias("total"))
     joined = join_inner(vote_totals, pay_totals, "CD_MUNICIPIO", "codigo_municipio_siafi")
     return pearson_by_group(joined, "NR_VOTAVEL", "votes", "total")
+
+
+def vote_share_payment_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run-off ballot number, Pearson r across states of its vote share against payments.
+
+    Shares come from the current version of every section (valid votes only),
+    so a populous state weighs in by its split of the vote, not by its size;
+    payments are the exact state totals. States join on the exact code.
+    """
+    shares = (share_by_state(current_sections(votes(spark, source_dir)))
+              .filter((F.col("NR_TURNO") == RUNOFF_ROUND) & F.col("NR_VOTAVEL").isin(*RUNOFF_BALLOTS)))
+    joined = join_inner(shares, state_totals(payments(spark, source_dir)), "SG_UF", STATE)
+    return pearson_by_group(joined, "NR_VOTAVEL", "share", AMOUNT)

@@ -54,6 +54,7 @@ JOBS = {
     "predict_scenarios": precincts.predict_scenarios,
     "pearson_by_region": precincts.pearson_by_region,
     "ols_by_region": precincts.ols_by_region,
+    "vote_share_payment_correlation": studies.vote_share_payment_correlation,
     "load_table": ingest.load_table,
 }
 
