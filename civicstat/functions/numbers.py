@@ -20,11 +20,6 @@ def comma_to_point(text: str | Column) -> Column:
     return F.regexp_replace(_col(text), ",", ".")
 
 
-def is_decimal_comma_number(text: str | Column) -> Column:
-    """True when the text, with commas read as points, is a plain decimal number."""
-    return comma_to_point(text).rlike(DECIMAL_PATTERN)
-
-
 def parse_decimal_comma(text: str | Column, strict: bool = False) -> Column:
     """Read text such as ``600,50`` as 600.5.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,8 +74,3 @@ def split_csv_fields(text: str | Column, separator: str | Column) -> Column:
             F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
-
-
-def quote_regex(value: str) -> str:
-    """Regex-quote a literal separator for Python-side patterns."""
-    return re.escape(value)

@@ -49,10 +49,6 @@ def precinct_totals(rows: DataFrame) -> DataFrame:
     return t0.select(KEY, F.col(X).alias("x"), F.col(Y).alias("y"))
 
 
-def first_cut_value(t0: DataFrame):
-    return percentile_cut(t0, "x", FIRST_CUT)
-
-
 def trim_stages(t0: DataFrame) -> tuple[DataFrame, DataFrame]:
     """T1 (x strictly below its p95 over T0) and T (y strictly below its p99 over T1)."""
     t1 = t0.filter(F.col("x") < percentile_cut(t0, "x", FIRST_CUT))

@@ -90,11 +90,6 @@ def as_local_path(path: str) -> str:
     return path
 
 
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path."""
-    os.makedirs(os.path.dirname(as_local_path(path)), exist_ok=True)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per session.
 

@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from civicstat.session import as_local_path, ship_package
 
@@ -107,7 +106,3 @@ def file_lines(fetched: DataFrame) -> DataFrame:
                     yield pd.DataFrame({"file_id": ids, "line_no": nos, "line": data})
 
     return fetched.select("file_id", "path").mapInPandas(lines, LINE_SCHEMA)
-
-
-def local_paths(fetched: DataFrame) -> DataFrame:
-    return fetched.select("file_id", F.concat(F.lit("file://"), F.col("path")).alias("path"))

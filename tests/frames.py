@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -50,14 +49,6 @@ def _norm(v, places: int):
     return v
 
 
-def normalise(rows, places: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, places) for v in row) for row in rows)
-
-
-def relative_places(rows) -> int:
-    return 6
-
-
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 

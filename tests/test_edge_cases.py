@@ -126,3 +126,11 @@ def test_latest_versions(spark):
     assert got == [("s", 2, "b", 7), ("s", 2, "c", 1), ("t", 1, "a", 2)]
     one = sorted(tuple(r) for r in latest_row_per_key(df, ["k"], "v").collect())
     assert one == [("s", 2, "c", 1), ("t", 1, "a", 2)]
+
+
+def test_codes_apply_with_null_kept(spark):
+    from civicstat.operators.relational import apply_codes
+    codes = encode_categorical(spark.createDataFrame([("SP",), ("AC",)], "value string"))
+    rows = spark.createDataFrame([("SP", 1), (None, 2), ("AC", 3)], "uf string, n long")
+    got = sorted((r.n, r.uf_code) for r in apply_codes(rows, "uf", codes).collect())
+    assert got == [(1, 1), (2, None), (3, 0)]
