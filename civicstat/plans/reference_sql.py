@@ -79,6 +79,67 @@ SELECT z.cisp, z.x, z.y, m.intercept_scaled + m.slope_scaled * z.z AS prediction
 FROM ({Z}) z, ({MODEL}) m WHERE z.is_test
 """
 
+
+PRECINCT_OTHER = ("mes_ano", "aisp", "risp", "munic", "mcirc", "regiao", "hom_doloso", "roubo_transeunte",
+                  "roubo_veiculo", "roubo_carga", "furto_veiculos", "recuperacao_veiculos",
+                  "registro_ocorrencias", "fase")
+
+# Latest publication per precinct-month; ties broken by the remaining columns, greatest first.
+CURRENT_PRECINCTS = f"""
+SELECT * FROM precinct_monthly WHERE cisp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY cisp, ano, mes ORDER BY atualizado_em DESC NULLS LAST,
+        {", ".join(c + " DESC NULLS LAST" for c in PRECINCT_OTHER)}) = 1
+"""
+
+VOTE_SHARES = f"""
+SELECT NR_TURNO, SG_UF, NR_VOTAVEL, votes,
+       CASE WHEN sum(votes) OVER (PARTITION BY NR_TURNO, SG_UF) <> 0
+            THEN votes / sum(votes) OVER (PARTITION BY NR_TURNO, SG_UF) END AS share
+FROM (SELECT NR_TURNO, SG_UF, NR_VOTAVEL, CAST(coalesce(sum(QT_VOTOS), 0) AS BIGINT) AS votes
+      FROM ({CURRENT_VOTES}) c WHERE NR_VOTAVEL NOT IN (95, 96) GROUP BY ALL) t
+"""
+
+R2 = f"""
+SELECT CAST(count(*) AS BIGINT) AS n_test,
+       CASE WHEN count(*) < 2 THEN NULL
+            WHEN var_pop(y) * count(*) = 0 THEN CASE WHEN sum((y - prediction) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum((y - prediction) ^ 2) / (var_pop(y) * count(*)) END AS r2
+FROM ({PRED}) p
+"""
+
+MEASURES = ("hom_doloso", "roubo_transeunte", "roubo_veiculo", "roubo_carga", "furto_veiculos",
+            "recuperacao_veiculos", "registro_ocorrencias")
+
+MEASURE_TOTALS = ("SELECT cisp, " + ", ".join(f"coalesce(sum({m}), 0) AS {m}" for m in MEASURES) +
+                  " FROM precinct_monthly WHERE cisp IS NOT NULL GROUP BY cisp")
+
+
+def _matrix() -> str:
+    parts = []
+    for a in MEASURES:
+        for b in MEASURES:
+            if a != b:
+                parts.append(f"SELECT '{a}' AS a, '{b}' AS b, CAST(count(*) AS BIGINT) AS n, {_r(a, b)} AS r "
+                             f"FROM ({MEASURE_TOTALS}) t")
+    return " UNION ALL ".join(parts)
+
+
+TRIMMED_SUMMARY = f"""
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM ({TOTALS_T0}) a) AS n_totals,
+       (SELECT quantile_cont(CAST(x AS DOUBLE), 0.95) FROM ({TOTALS_T0}) a) AS cut_x,
+       (SELECT CAST(count(*) AS BIGINT) FROM ({T1}) a) AS n_first_cut,
+       (SELECT quantile_cont(CAST(y AS DOUBLE), 0.99) FROM ({T1}) a) AS cut_y,
+       (SELECT CAST(count(*) AS BIGINT) FROM ({T}) a) AS n_trimmed,
+       (SELECT {_r('x', 'y')} FROM ({T}) a) AS r,
+       r2.n_test, m.mean, m.scale, m.slope_scaled, m.intercept_scaled,
+       m.slope_scaled / m.scale AS slope, m.intercept_scaled - m.slope_scaled * m.mean / m.scale AS intercept,
+       r2.r2 AS r2_test,
+       m.intercept_scaled + m.slope_scaled * (400000 - m.mean) / m.scale AS pred_400000,
+       m.intercept_scaled + m.slope_scaled * (500000 - m.mean) / m.scale AS pred_500000,
+       m.intercept_scaled + m.slope_scaled * (600000 - m.mean) / m.scale AS pred_600000
+FROM ({MODEL}) m, ({R2}) r2
+"""
+
 QUERIES: dict[str, str] = {
     "sum_by_key": STATE_TOTALS,
     "sum_by_keys": RUNOFF_TOTALS,
@@ -106,12 +167,7 @@ QUERIES: dict[str, str] = {
     "filter_conjunction": f"SELECT * FROM vote_tallies WHERE {RUNOFF}",
     "distinct_values": f"SELECT DISTINCT NM_VOTAVEL FROM vote_tallies WHERE {RUNOFF}",
     "dedupe_vote_tallies": CURRENT_VOTES,
-    "vote_share_by_state": f"""
-        SELECT NR_TURNO, SG_UF, NR_VOTAVEL, votes,
-               CASE WHEN sum(votes) OVER (PARTITION BY NR_TURNO, SG_UF) <> 0
-                    THEN votes / sum(votes) OVER (PARTITION BY NR_TURNO, SG_UF) END AS share
-        FROM (SELECT NR_TURNO, SG_UF, NR_VOTAVEL, CAST(coalesce(sum(QT_VOTOS), 0) AS BIGINT) AS votes
-              FROM ({CURRENT_VOTES}) c WHERE NR_VOTAVEL NOT IN (95, 96) GROUP BY ALL) t""",
+    "vote_share_by_state": VOTE_SHARES,
     "votes_by_municipality": f"""
         SELECT NR_TURNO, CD_MUNICIPIO, NR_VOTAVEL, CAST(coalesce(sum(QT_VOTOS), 0) AS BIGINT) AS votes,
                CAST(count(DISTINCT (NR_ZONA, NR_SECAO)) AS BIGINT) AS sections
@@ -203,6 +259,92 @@ QUERIES: dict[str, str] = {
         JOIN ({STATE_TOTALS}) b ON s.SG_UF = b.uf
         WHERE s.NR_TURNO = 2 AND s.NR_VOTAVEL IN (13, 22)
         GROUP BY s.NR_VOTAVEL""",
+    "state_winners": f"SELECT * FROM ({VOTE_SHARES}) s QUALIFY votes = max(votes) OVER (PARTITION BY NR_TURNO, SG_UF)",
+    "upsert_precinct_revisions": CURRENT_PRECINCTS,
+    "pearson_by_year": f"""
+        SELECT ano, CAST(regr_count(y, x) AS BIGINT) AS n, {_r('x', 'y')} AS r FROM (
+          SELECT ano, cisp, sum(roubo_veiculo) AS x, sum(recuperacao_veiculos) AS y
+          FROM ({CURRENT_PRECINCTS}) c GROUP BY ano, cisp) t GROUP BY ano""",
+    "precinct_region_monthly_series": f"""
+        SELECT regiao, ano, mes, CAST(count(DISTINCT cisp) AS BIGINT) AS precincts,
+               CAST(sum(roubo_veiculo) AS BIGINT) AS roubo_veiculo,
+               CAST(sum(recuperacao_veiculos) AS BIGINT) AS recuperacao_veiculos,
+               CASE WHEN sum(roubo_veiculo) <> 0 THEN sum(recuperacao_veiculos) / sum(roubo_veiculo) END
+                 AS recovery_ratio
+        FROM ({CURRENT_PRECINCTS}) c GROUP BY regiao, ano, mes""",
+    "preview_rows": """
+        SELECT CAST(row_number() OVER (ORDER BY atualizado_em, cisp NULLS FIRST, ano, mes, fase) AS BIGINT)
+               AS position, * FROM precinct_monthly QUALIFY position <= 5""",
+    "regional_correlation_all_candidates": f"""
+        SELECT t.NR_TURNO, t.NR_VOTAVEL, k.NM_VOTAVEL, CAST(count(*) AS BIGINT) AS n,
+               {_r('t.votes', 'b.valor_parcela')} AS r
+        FROM (SELECT NR_TURNO, NR_VOTAVEL, SG_UF, coalesce(sum(QT_VOTOS), 0) AS votes FROM vote_tallies
+              WHERE NR_VOTAVEL IN (SELECT NR_VOTAVEL FROM candidates) GROUP BY ALL) t
+        JOIN ({STATE_TOTALS}) b ON t.SG_UF = b.uf
+        JOIN candidates k ON k.NR_VOTAVEL = t.NR_VOTAVEL
+        GROUP BY t.NR_TURNO, t.NR_VOTAVEL, k.NM_VOTAVEL""",
+    "municipal_correlation_study": f"""
+        SELECT v.NR_VOTAVEL, CAST(count(*) AS BIGINT) AS n, {_r('v.votes', 'p.total')} AS r
+        FROM (SELECT NR_VOTAVEL, CD_MUNICIPIO, coalesce(sum(QT_VOTOS), 0) AS votes FROM vote_tallies
+              WHERE {RUNOFF} GROUP BY ALL) v
+        JOIN (SELECT codigo_municipio_siafi, {MONEY} AS total FROM benefit_payments GROUP BY 1) p
+          ON v.CD_MUNICIPIO = p.codigo_municipio_siafi
+        GROUP BY v.NR_VOTAVEL""",
+    "trimmed_out_precincts": f"""
+        SELECT cisp, x, y, 'first' AS stage,
+               (SELECT quantile_cont(CAST(x AS DOUBLE), 0.95) FROM ({TOTALS_T0}) q) AS cutoff
+        FROM ({TOTALS_T0}) t0 WHERE x >= (SELECT quantile_cont(CAST(x AS DOUBLE), 0.95) FROM ({TOTALS_T0}) q)
+        UNION ALL
+        SELECT cisp, x, y, 'second' AS stage,
+               (SELECT quantile_cont(CAST(y AS DOUBLE), 0.99) FROM ({T1}) q) AS cutoff
+        FROM ({T1}) t1 WHERE y >= (SELECT quantile_cont(CAST(y AS DOUBLE), 0.99) FROM ({T1}) q)""",
+    "r2_holdout": R2,
+    "r2_grade": f"""
+        SELECT r2, CASE WHEN r2 > 0.7 THEN 'good' WHEN r2 >= 0.5 THEN 'moderate' WHEN r2 < 0.5 THEN 'doubtful'
+                   END AS grade FROM ({R2}) s""",
+    "actual_vs_predicted": f"""
+        SELECT cisp, x, 'actual' AS series, CAST(y AS DOUBLE) AS value FROM ({PRED}) p
+        UNION ALL SELECT cisp, x, 'predicted' AS series, prediction AS value FROM ({PRED}) p""",
+    "trend_line": f"""
+        SELECT CAST(g AS BIGINT) AS g, lo + g * (hi - lo) / 99 AS x_g,
+               intercept + slope * (lo + g * (hi - lo) / 99) AS y_hat
+        FROM (SELECT coalesce(regr_slope(y, x), 0) AS slope,
+                     avg(y) - coalesce(regr_slope(y, x), 0) * avg(x) AS intercept,
+                     CAST(min(x) AS DOUBLE) AS lo, CAST(max(x) AS DOUBLE) AS hi FROM ({T}) t) f,
+             range(100) r(g)""",
+    "retotalised_sections": """
+        WITH d AS (SELECT DISTINCT * FROM vote_tallies),
+        w AS (SELECT *, min(DT_GERACAO) OVER s AS f, max(DT_GERACAO) OVER s AS l FROM d
+              WINDOW s AS (PARTITION BY CD_MUNICIPIO, NR_ZONA, NR_SECAO, NR_TURNO)),
+        b AS (SELECT CD_MUNICIPIO, NR_ZONA, NR_SECAO, NR_TURNO, NR_VOTAVEL,
+                     sum(CASE WHEN DT_GERACAO = f THEN coalesce(QT_VOTOS, 0) ELSE 0 END) AS vf,
+                     sum(CASE WHEN DT_GERACAO = l THEN coalesce(QT_VOTOS, 0) ELSE 0 END) AS vl
+              FROM w WHERE f < l GROUP BY ALL),
+        v AS (SELECT CD_MUNICIPIO, NR_ZONA, NR_SECAO, NR_TURNO, count(DISTINCT DT_GERACAO) AS versions,
+                     min(f) AS first_at, max(l) AS last_at FROM w WHERE f < l GROUP BY ALL)
+        SELECT v.CD_MUNICIPIO, v.NR_ZONA, v.NR_SECAO, v.NR_TURNO, CAST(v.versions AS BIGINT) AS versions,
+               v.first_at, v.last_at, CAST(sum(b.vf) AS BIGINT) AS votes_first,
+               CAST(sum(b.vl) AS BIGINT) AS votes_last,
+               CAST(count(*) FILTER (WHERE b.vf <> b.vl) AS BIGINT) AS changed_ballots
+        FROM v JOIN b USING (CD_MUNICIPIO, NR_ZONA, NR_SECAO, NR_TURNO)
+        GROUP BY ALL""",
+    "correlation_matrix_measures": _matrix(),
+    "format_locale_numbers": f"""
+        SELECT uf, valor_parcela, translate(format('{{:,.2f}}', valor_parcela), ',.', '.,') AS total_text
+        FROM ({STATE_TOTALS}) s""",
+    "validate_benefit_payments": """
+        SELECT mes_competencia, mes_referencia, upper(trim(uf)) AS uf, codigo_municipio_siafi, nome_municipio,
+               cpf_favorecido, nis_favorecido, nome_favorecido, valor_parcela
+        FROM benefit_payments
+        WHERE upper(trim(uf)) IN ('AC', 'AL', 'AM', 'AP', 'BA', 'CE', 'DF', 'ES', 'GO', 'MA', 'MG', 'MS', 'MT',
+                                  'PA', 'PB', 'PE', 'PI', 'PR', 'RJ', 'RN', 'RO', 'RR', 'RS', 'SC', 'SE', 'SP',
+                                  'TO')
+          AND valor_parcela IS NOT NULL""",
+    "validate_vote_tallies": """
+        SELECT * FROM vote_tallies
+        WHERE SG_UF IS NOT NULL AND QT_VOTOS IS NOT NULL AND QT_VOTOS >= 0 AND NR_TURNO IN (1, 2)
+          AND (NR_VOTAVEL IN (95, 96) OR NR_VOTAVEL IN (SELECT NR_VOTAVEL FROM candidates))""",
+    "trimmed_regression_study": TRIMMED_SUMMARY,
     "load_table": """
         SELECT file_id, dataset,
                CASE WHEN lower(trim(format)) IN ('csv', 'excel') THEN lower(trim(format)) END AS reader,
