@@ -62,7 +62,9 @@ def bootstrap_pearson_interval(df: DataFrame, key: str, x: str, y: str,
            .select((F.col("Cxy").cast("double") /
                     F.sqrt(F.col("Cxx").cast("double") * F.col("Cyy").cast("double"))).alias("r_b")))
     tail = (1 - level) / 2
-    interval = exact_percentiles(r_b, "r_b", [tail, 1 - tail], ["lower", "upper"], count_name="replicates")
+    # One value per replicate: a bounded set, resolved directly.
+    interval = exact_percentiles(r_b, "r_b", [tail, 1 - tail], ["lower", "upper"], count_name="replicates",
+                                 bracketed=False)
     r = df.agg(pearson(x, y).alias("r"))
     return r.select("r", interval.select("replicates").scalar().alias("replicates"),
                     interval.select("lower").scalar().alias("lower"),
@@ -102,6 +104,7 @@ def trend_band(df: DataFrame, key: str, x: str, y: str, points: int = 100,
              .join(grid, "g")
              .select("g", "x_g", (F.col("intercept") + F.col("slope") * F.col("x_g")).alias("y_b")))
     tail = (1 - level) / 2
+    # One prediction per replicate and grid point: at most `replicates` values per point.
     band = exact_percentiles(preds, "y_b", [tail, 1 - tail], ["lower", "upper"], groups=["g"],
-                             count_name=None)
+                             count_name=None, bracketed=False)
     return grid.join(band, "g", "left").select("g", "x_g", "lower", "upper")

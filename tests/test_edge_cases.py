@@ -134,3 +134,16 @@ def test_codes_apply_with_null_kept(spark):
     rows = spark.createDataFrame([("SP", 1), (None, 2), ("AC", 3)], "uf string, n long")
     got = sorted((r.n, r.uf_code) for r in apply_codes(rows, "uf", codes).collect())
     assert got == [(1, 1), (2, None), (3, 0)]
+
+
+@pytest.mark.parametrize("accuracy", [50, 1_000_000])
+def test_bracketed_percentiles_equal_the_full_method(spark, accuracy):
+    import os
+    import frames
+    from civicstat.tables import read_table
+    rows = read_table(spark, os.path.join(frames.data_root(), "odd"), "benefit_payments").select("uf", "valor_parcela")
+    probs, names = [0.5, 0.9, 0.99], ["p50", "p90", "p99"]
+    full = {tuple(r) for r in exact_percentiles(rows, "valor_parcela", probs, names, ["uf"]).collect()}
+    # Every group takes the bracket path; a very fine accuracy makes brackets miss and fall back.
+    forced = exact_percentiles(rows, "valor_parcela", probs, names, ["uf"], small_group=0, accuracy=accuracy)
+    assert {tuple(r) for r in forced.collect()} == full
