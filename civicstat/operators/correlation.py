@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicstat.functions.stats import ols_intercept, ols_slope, pair_count, pearson
@@ -54,3 +54,25 @@ def correlation_matrix(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     return (row.select("_n", F.explode(F.array(*entries)).alias("_e"))
             .select(F.col("_e.a").alias("a"), F.col("_e.b").alias("b"),
                     F.col("_n").alias("n"), F.col("_e.r").alias("r")))
+
+
+def average_rank(group: list[str], value: str) -> Column:
+    """1-based rank of value within its group, ties sharing the mean of their ranks."""
+    first = F.rank().over(Window.partitionBy(*group).orderBy(value))
+    ties = F.count(F.lit(1)).over(Window.partitionBy(*group, value))
+    return first + (ties - 1) / 2.0
+
+
+def spearman_by_group(df: DataFrame, groups: Sequence[str] | str, x: str, y: str,
+                      n: str = "n", rho: str = "rho") -> DataFrame:
+    """Spearman's rho per group: Pearson's r of the average ranks of x and y.
+
+    Rows with a null x or y are left out before ranking. The rank windows
+    partition by group, so this suits per-group rows that are aggregates
+    (one per state or municipality), not raw facts.
+    """
+    keys = [groups] if isinstance(groups, str) else list(groups)
+    complete = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
+    ranked = complete.select(*keys, average_rank(keys, x).alias("_rx"), average_rank(keys, y).alias("_ry"))
+    return ranked.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias(n), pearson("_rx", "_ry").alias(rho))
+

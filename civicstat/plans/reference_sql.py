@@ -345,6 +345,15 @@ QUERIES: dict[str, str] = {
         WHERE SG_UF IS NOT NULL AND QT_VOTOS IS NOT NULL AND QT_VOTOS >= 0 AND NR_TURNO IN (1, 2)
           AND (NR_VOTAVEL IN (95, 96) OR NR_VOTAVEL IN (SELECT NR_VOTAVEL FROM candidates))""",
     "trimmed_regression_study": TRIMMED_SUMMARY,
+    "vote_payment_rank_correlation": f"""
+        SELECT NM_VOTAVEL AS grp, CAST(count(*) AS BIGINT) AS n, {_r('rx', 'ry')} AS rho FROM (
+          SELECT NM_VOTAVEL,
+                 rank() OVER (PARTITION BY NM_VOTAVEL ORDER BY QT_VOTOS)
+                   + (count(*) OVER (PARTITION BY NM_VOTAVEL, QT_VOTOS) - 1) / 2.0 AS rx,
+                 rank() OVER (PARTITION BY NM_VOTAVEL ORDER BY valor_parcela)
+                   + (count(*) OVER (PARTITION BY NM_VOTAVEL, valor_parcela) - 1) / 2.0 AS ry
+          FROM ({JOINED}) j) r
+        GROUP BY NM_VOTAVEL""",
     "load_table": """
         SELECT file_id, dataset,
                CASE WHEN lower(trim(format)) IN ('csv', 'excel') THEN lower(trim(format)) END AS reader,

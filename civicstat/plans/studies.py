@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.functions.stats import exact_sum_to_cent, sum_or_zero
-from civicstat.operators.correlation import pearson_by_group
+from civicstat.operators.correlation import pearson_by_group, spearman_by_group
 from civicstat.operators.relational import broadcast_if_small, encode_categorical, join_inner, \
     rank_totals, rank_within_group
 from civicstat.plans.payments import AMOUNT, STATE, payments, state_totals
@@ -122,3 +122,15 @@ def vote_share_payment_correlation(spark: SparkSession, source_dir: str) -> Data
               .filter((F.col("NR_TURNO") == RUNOFF_ROUND) & F.col("NR_VOTAVEL").isin(*RUNOFF_BALLOTS)))
     joined = join_inner(shares, state_totals(payments(spark, source_dir)), "SG_UF", STATE)
     return pearson_by_group(joined, "NR_VOTAVEL", "share", AMOUNT)
+
+
+def vote_payment_rank_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run-off ballot name, Spearman's rho of state vote totals against state payments.
+
+    The same joined totals as the regional study, compared by rank, so one or
+    two very large states cannot carry the coefficient alone.
+    """
+    joined = joined_totals(votes(spark, source_dir), payments(spark, source_dir))
+    return spearman_by_group(joined, "NM_VOTAVEL", "QT_VOTOS", AMOUNT).select(
+        F.col("NM_VOTAVEL").alias("grp"), "n", "rho")
+

@@ -147,3 +147,18 @@ def test_bracketed_percentiles_equal_the_full_method(spark, accuracy):
     # Every group takes the bracket path; a very fine accuracy makes brackets miss and fall back.
     forced = exact_percentiles(rows, "valor_parcela", probs, names, ["uf"], small_group=0, accuracy=accuracy)
     assert {tuple(r) for r in forced.collect()} == full
+
+
+def test_spearman_uses_average_ranks(spark):
+    from civicstat.operators.correlation import spearman_by_group
+    rows = [("g", 1, 10), ("g", 2, 20), ("g", 2, 20), ("g", 3, 15), ("h", 1, 1), ("h", None, 2)]
+    df = spark.createDataFrame(rows, "k string, x long, y long")
+    got = {r.k: r for r in spearman_by_group(df, "k", "x", "y").collect()}
+    # Ranks of x: 1, 2.5, 2.5, 4; of y: 1, 3.5, 3.5, 2 (Pearson of those ranks).
+    rx, ry = [1, 2.5, 2.5, 4], [1, 3.5, 3.5, 2]
+    mx, my = sum(rx) / 4, sum(ry) / 4
+    sxy = sum((a - mx) * (b - my) for a, b in zip(rx, ry))
+    sxx = sum((a - mx) ** 2 for a in rx)
+    syy = sum((b - my) ** 2 for b in ry)
+    assert got["g"].n == 4 and got["g"].rho == pytest.approx(sxy / (sxx * syy) ** 0.5)
+    assert got["h"].n == 1 and got["h"].rho is None
