@@ -1,4 +1,7 @@
-"""Small input tables built by the tests, written as a source folder of Parquet tables."""
+"""Small input tables built by the tests, written as a source folder of Parquet tables.
+
+Every row here, names and amounts included, is made up for the tests.
+"""
 
 from __future__ import annotations
 
