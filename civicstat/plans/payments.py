@@ -9,7 +9,7 @@ every shuffle; distinct counts are planned by Spark as an aggregation on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicstat.functions.numbers import format_locale
@@ -134,3 +134,25 @@ def dedupe_benefit_payments(spark: SparkSession, source_dir: str, out_dir: str |
     rows = payments(spark, source_dir)
     rows.distinct().write.mode("overwrite").parquet(out_dir)
     return spark.read.schema(rows.schema).parquet(out_dir)
+
+
+def payment_concentration_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How concentrated each state's payments are across its municipalities.
+
+    Municipal totals (exact to the cent) are placed in their state by the
+    municipality register. Per state: municipalities paid, the total, the
+    largest municipality's share of it and the Herfindahl index (sum of
+    squared shares, 1 when one municipality takes everything). A state whose
+    total is 0 or negative has null shares.
+    """
+    totals = municipality_totals(payments(spark, source_dir)).select(TOWN, "total")
+    towns = broadcast_if_small(read_table(spark, source_dir, "municipalities").select("cd_municipio", "sg_uf"))
+    placed = totals.join(towns, totals[TOWN] == towns["cd_municipio"], "inner")
+    state_total = F.sum("total").over(Window.partitionBy("sg_uf"))
+    shares = placed.withColumn("_share", F.when(state_total > 0, F.col("total") / state_total))
+    return shares.groupBy("sg_uf").agg(
+        F.count(F.lit(1)).cast("bigint").alias("municipalities"),
+        F.sum("total").alias("total"),
+        F.max("_share").alias("top_share"),
+        F.sum(F.col("_share") * F.col("_share")).alias("herfindahl"))
+

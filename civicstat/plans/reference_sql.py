@@ -354,6 +354,15 @@ QUERIES: dict[str, str] = {
                    + (count(*) OVER (PARTITION BY NM_VOTAVEL, valor_parcela) - 1) / 2.0 AS ry
           FROM ({JOINED}) j) r
         GROUP BY NM_VOTAVEL""",
+    "payment_concentration_by_state": f"""
+        SELECT sg_uf, CAST(count(*) AS BIGINT) AS municipalities, sum(total) AS total, max(share) AS top_share,
+               sum(share * share) AS herfindahl
+        FROM (SELECT m.sg_uf, t.total,
+                     CASE WHEN sum(t.total) OVER (PARTITION BY m.sg_uf) > 0
+                          THEN t.total / sum(t.total) OVER (PARTITION BY m.sg_uf) END AS share
+              FROM (SELECT codigo_municipio_siafi, {MONEY} AS total FROM benefit_payments GROUP BY 1) t
+              JOIN municipalities m ON m.cd_municipio = t.codigo_municipio_siafi) s
+        GROUP BY sg_uf""",
     "load_table": """
         SELECT file_id, dataset,
                CASE WHEN lower(trim(format)) IN ('csv', 'excel') THEN lower(trim(format)) END AS reader,

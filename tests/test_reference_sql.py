@@ -55,6 +55,7 @@ JOBS = {
     "pearson_by_region": precincts.pearson_by_region,
     "ols_by_region": precincts.ols_by_region,
     "vote_share_payment_correlation": studies.vote_share_payment_correlation,
+    "payment_concentration_by_state": payments.payment_concentration_by_state,
     "vote_payment_rank_correlation": studies.vote_payment_rank_correlation,
     "load_table": ingest.load_table,
     "state_winners": votes.state_winners,
