@@ -65,8 +65,11 @@ def split_csv_fields(text: str | Column, separator: str | Column) -> Column:
     t = F.col(text) if isinstance(text, str) else text
     sep = F.lit(separator) if isinstance(separator, str) else separator
     # Split at a separator followed by an even number of quotes up to the end of the line.
-    pattern = F.concat(F.lit(r"\Q"), sep, F.lit(r'\E(?=(?:[^"]*"[^"]*")*[^"]*\z)'))
-    parts = F.split(t, pattern, -1)
+    # That look-ahead rescans the rest of the line at each separator, so lines without
+    # any quote take a plain literal split instead.
+    quoted = F.concat(F.lit(r"\Q"), sep, F.lit(r'\E(?=(?:[^"]*"[^"]*")*[^"]*\z)'))
+    literal = F.concat(F.lit(r"\Q"), sep, F.lit(r"\E"))
+    parts = F.when(F.instr(t, '"') == 0, F.split(t, literal, -1)).otherwise(F.split(t, quoted, -1))
     return F.transform(
         parts,
         lambda f: F.when(
