@@ -37,8 +37,10 @@ def _dec(c: Column) -> Column:
 
 def replicate_moments(weighted: DataFrame, x: str, y: str) -> DataFrame:
     """Per replicate: exact weighted sums and the centred cross moments."""
-    # Products are summed as DECIMAL(38,0): exact, and safe from long overflow for large totals.
-    w, xv, yv = _dec(F.col("w")), _dec(F.col(x)), _dec(F.col(y))
+    # Long sums are exact and several times faster than decimal ones. Under ANSI mode an
+    # overflow raises instead of wrapping; it needs n * 8 * x^2 above 9.2e18, far beyond
+    # per-precinct counts.
+    w, xv, yv = F.col("w"), F.col(x), F.col(y)
     sums = weighted.groupBy("b").agg(
         F.sum(w).alias("W"), F.sum(w * xv).alias("Sx"), F.sum(w * yv).alias("Sy"),
         F.sum(w * xv * xv).alias("Sxx"), F.sum(w * xv * yv).alias("Sxy"), F.sum(w * yv * yv).alias("Syy"),
