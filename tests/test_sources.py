@@ -79,3 +79,34 @@ def test_workbook_first_sheet_by_index(spark, workdir):
     schema = T.StructType([T.StructField("UF", T.StringType()), T.StructField("VALOR", T.DoubleType())])
     rows = load_file(spark, folder, "Excel", schema=schema).collect()
     assert sorted(tuple(r) for r in rows) == [("BA", None), ("SP", 600.5)]
+
+
+def test_jdbc_query_in_partitions(spark):
+    import uuid
+    from civicstat.sources.jdbc import read_query
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    # Made-up nations: 25 rows, five per region.
+    rows = [(i, f"N{i}", i % 5) for i in range(25)]
+    df = spark.createDataFrame(rows, "N_NATIONKEY long, N_NAME string, N_REGIONKEY long")
+    df.write.option("createTableColumnTypes", "N_NAME VARCHAR(64)").jdbc(url, "nation", mode="overwrite",
+                                                                        properties=props)
+    out = read_query(spark, url, "SELECT n_nationkey, n_name, n_regionkey FROM nation WHERE n_regionkey < 5",
+                     partition_column="n_nationkey", num_partitions=3, properties=props, lower_case_columns=True)
+    assert out.rdd.getNumPartitions() == 3
+    assert sorted(tuple(r) for r in out.collect()) == sorted(rows)
+    per_region = {r.n_regionkey: r["count"] for r in out.groupBy("n_regionkey").count().collect()}
+    assert set(per_region.values()) == {5}
+
+
+def test_fetch_and_split_lines(spark, workdir):
+    from civicstat.sources.fetch import fetch_to_shared, file_lines
+    _write(workdir, "one.csv", b"h1;h2\r\na;1\r\n\nb;2")
+    _write(workdir, "empty.csv", b"")
+    urls = spark.createDataFrame([(1, f"file://{workdir}/one.csv"), (2, f"file://{workdir}/empty.csv")],
+                                 "file_id long, url string")
+    fetched = fetch_to_shared(urls, os.path.join(workdir, "copies"))
+    fetched.write.parquet(os.path.join(workdir, "listing"))
+    listing = spark.read.parquet(os.path.join(workdir, "listing"))
+    got = sorted((r.file_id, r.line_no, bytes(r.line)) for r in file_lines(listing).collect())
+    assert got == [(1, 1, b"h1;h2\r"), (1, 2, b"a;1\r"), (1, 3, b""), (1, 4, b"b;2")]
