@@ -22,7 +22,7 @@ def write_tables(spark, folder: str, **tables) -> str:
     return folder
 
 
-def fx1_votes(spark):
+def sample_runoff_votes(spark):
     rows = [
         (2, 13, "SP", "ÁGATA", 60), (2, 13, "SP", "ÁGATA", 40), (2, 22, "SP", "JOÃO", 120),
         (2, 13, "BA", "ÁGATA", 90), (2, 22, "BA", "JOÃO", 30), (2, 13, "AC", "ÁGATA", 10),
@@ -33,11 +33,11 @@ def fx1_votes(spark):
                                        "QT_VOTOS long")
 
 
-def fx2_payments(spark):
+def sample_state_payments(spark):
     rows = [("SP", 600.50), ("SP", 399.50), ("BA", 1200.00), ("AC", 150.25), ("RR", 50.00)]
     return spark.createDataFrame(rows, "uf string, valor_parcela double")
 
 
-def fx3_precincts(spark):
+def sample_precinct_counts(spark):
     rows = [(k, 10 * k + m, 4 * k + (7 * k % 11) + m) for k in range(1, 41) for m in (1, 2)]
     return spark.createDataFrame(rows, "cisp long, roubo_veiculo long, recuperacao_veiculos long")

@@ -3,17 +3,17 @@
 import pytest
 
 from civicstat.plans import payments, precincts, studies
-from fixtures import fx1_votes, fx2_payments, fx3_precincts, write_tables
+from fixtures import sample_runoff_votes, sample_state_payments, sample_precinct_counts, write_tables
 
 
 @pytest.fixture()
 def regional(spark, workdir):
-    return write_tables(spark, workdir, vote_tallies=fx1_votes(spark), benefit_payments=fx2_payments(spark))
+    return write_tables(spark, workdir, vote_tallies=sample_runoff_votes(spark), benefit_payments=sample_state_payments(spark))
 
 
 @pytest.fixture()
 def regression(spark, workdir):
-    return write_tables(spark, workdir, precinct_monthly=fx3_precincts(spark))
+    return write_tables(spark, workdir, precinct_monthly=sample_precinct_counts(spark))
 
 
 def test_regional_correlation(spark, regional, workdir):
