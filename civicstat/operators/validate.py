@@ -40,7 +40,8 @@ def write_validated(spark: SparkSession, df: DataFrame, rules: Sequence[tuple[st
                     keep: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Write clean rows and quarantined rows (with ``reason``) in one job.
 
-    ``keep`` lists the output columns when the rules need helper columns.
+    ``out_dir`` must be a new folder. ``keep`` lists the output columns when
+    the rules need helper columns.
     Returns the written clean table (those columns, in order) and the quarantine.
     """
     columns = list(keep) if keep else df.columns
@@ -48,7 +49,7 @@ def write_validated(spark: SparkSession, df: DataFrame, rules: Sequence[tuple[st
     tagged = tagged.withColumn("outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
     # Rebalance by the output partitions so each writes a few files; AQE splits a skewed one.
     (tagged.hint("rebalance", "outcome", partition_by)
-     .write.mode("overwrite").partitionBy("outcome", partition_by).parquet(out_dir))
+     .write.partitionBy("outcome", partition_by).parquet(out_dir))
     schema = T.StructType([df.schema[c] for c in columns])
     clean = spark.read.schema(schema).parquet(f"{out_dir}/outcome=clean").select(*columns) \
         if path_exists(spark, f"{out_dir}/outcome=clean") else spark.createDataFrame([], schema)

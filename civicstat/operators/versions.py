@@ -4,12 +4,14 @@ Spark has no MERGE for plain Parquet, so a keyed table is kept as numbered
 snapshots under one folder: a merge reads the newest complete snapshot,
 combines it with the new rows by a deterministic "latest wins" aggregation,
 and writes the next snapshot. A snapshot is complete once its ``_SUCCESS``
-marker exists, so a failed write is never read, and merging the same rows
-again yields the same snapshot content.
+marker exists, so a failed write is never read; merging the same rows again
+yields the same content, and a replay writes a new attempt folder instead of
+removing anything.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,19 +51,44 @@ def _jvm_fs(spark: SparkSession, path: str):
     return fs, jpath, jvm
 
 
-def list_snapshots(spark: SparkSession, table_dir: str) -> list[int]:
-    """Numbers of the complete snapshots of a keyed table, ascending."""
+def numbered_attempts(spark: SparkSession, table_dir: str, prefix: str, marker: str) -> dict[int, str]:
+    """Complete attempts under ``table_dir``: number -> path, one attempt per number.
+
+    Attempt folders are named ``<prefix>=<number>-<id>`` and count once their
+    ``marker`` file exists; where a replay left several complete attempts of
+    one number (all with the same content), the greatest name is taken.
+    """
     fs, root, jvm = _jvm_fs(spark, table_dir)
     if not fs.exists(root):
-        return []
-    out = []
+        return {}
+    found: dict[int, str] = {}
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("snapshot="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+        if not name.startswith(prefix + "="):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
+            continue
+        number = int(name.split("=", 1)[1].split("-", 1)[0])
+        path = f"{table_dir.rstrip('/')}/{name}"
+        if number not in found or path > found[number]:
+            found[number] = path
+    return dict(sorted(found.items()))
+
+
+def new_attempt(table_dir: str, prefix: str, number: int) -> str:
+    """A new attempt folder for ``number``; earlier attempts are left in place."""
+    return f"{table_dir.rstrip('/')}/{prefix}={number:012d}-{uuid.uuid4().hex[:12]}"
+
+
+def mark_done(spark: SparkSession, folder: str, marker: str = "_DONE") -> None:
+    """Create an empty marker file, last, to show every table of an attempt is written."""
+    fs, path, jvm = _jvm_fs(spark, f"{folder.rstrip('/')}/{marker}")
+    fs.create(path, False).close()
+
+
+def list_snapshots(spark: SparkSession, table_dir: str) -> list[int]:
+    """Numbers of the complete snapshots of a keyed table, ascending."""
+    return list(numbered_attempts(spark, table_dir, "snapshot", "_SUCCESS"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -69,30 +96,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def snapshot_path(table_dir: str, number: int) -> str:
-    return f"{table_dir.rstrip('/')}/snapshot={number:012d}"
-
-
 def read_current(spark: SparkSession, table_dir: str, schema) -> DataFrame | None:
     """The newest complete snapshot, or None for a table not yet written."""
-    snaps = list_snapshots(spark, table_dir)
+    snaps = numbered_attempts(spark, table_dir, "snapshot", "_SUCCESS")
     if not snaps:
         return None
-    return spark.read.schema(schema).parquet(snapshot_path(table_dir, snaps[-1]))
+    return spark.read.schema(schema).parquet(snaps[max(snaps)])
 
 
 def read_before(spark: SparkSession, table_dir: str, number: int, schema) -> DataFrame | None:
     """The newest complete snapshot numbered below ``number``."""
-    snaps = [s for s in list_snapshots(spark, table_dir) if s < number]
+    snaps = {n: p for n, p in numbered_attempts(spark, table_dir, "snapshot", "_SUCCESS").items() if n < number}
     if not snaps:
         return None
-    return spark.read.schema(schema).parquet(snapshot_path(table_dir, snaps[-1]))
+    return spark.read.schema(schema).parquet(snaps[max(snaps)])
 
 
 def write_snapshot(df: DataFrame, table_dir: str, number: int, partition_by: Sequence[str] = ()) -> str:
-    """Write (or rewrite) snapshot ``number``; rewriting the same number is idempotent."""
-    path = snapshot_path(table_dir, number)
-    writer = df.write.mode("overwrite")
+    """Write snapshot ``number`` into a new attempt folder and return its path.
+
+    A replayed batch writes another attempt of the same number with the same
+    content; nothing already written is removed.
+    """
+    path = new_attempt(table_dir, "snapshot", number)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

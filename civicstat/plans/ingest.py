@@ -15,7 +15,7 @@ from civicstat.functions.text import charset_column
 from civicstat.operators.lines import (INCIDENTS, LAYOUTS, PAYMENTS, VOTES, amount_fields, classify_lines,
                                        quarantine_rows, typed_rows)
 from civicstat.operators.versions import path_exists
-from civicstat.session import output_dir
+from civicstat.session import fresh_dir, output_dir
 from civicstat.tables import read_table
 
 PARTITIONS = {INCIDENTS: "ano", PAYMENTS: None, VOTES: None}
@@ -34,14 +34,14 @@ def write_parsed(spark: SparkSession, classified: DataFrame, datasets: tuple[str
         out = {}
         for d in datasets:
             rows = typed_rows(classified, d)
-            writer = rows.write.mode("overwrite")
+            writer = rows.write
             if PARTITIONS[d]:
-                writer = rows.hint("rebalance", PARTITIONS[d]).write.mode("overwrite").partitionBy(PARTITIONS[d])
+                writer = rows.hint("rebalance", PARTITIONS[d]).write.partitionBy(PARTITIONS[d])
             path = f"{out_dir}/{TABLE_NAMES[d]}"
             writer.parquet(path)
             out[d] = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
         bad = quarantine_rows(classified)
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        bad.write.parquet(f"{out_dir}/quarantine")
         out["quarantine"] = spark.read.schema(bad.schema).parquet(f"{out_dir}/quarantine")
     finally:
         classified.unpersist()
@@ -49,7 +49,7 @@ def write_parsed(spark: SparkSession, classified: DataFrame, datasets: tuple[str
 
 
 def parse_dataset(spark: SparkSession, source_dir: str, dataset: str, out_dir: str | None) -> DataFrame:
-    out_dir = out_dir or output_dir(spark, f"parsed_{TABLE_NAMES[dataset]}", source_dir)
+    out_dir = out_dir or fresh_dir(output_dir(spark, f"parsed_{TABLE_NAMES[dataset]}", source_dir))
     lines, manifest = raw_inputs(spark, source_dir)
     return write_parsed(spark, classify_lines(lines, manifest, (dataset,)), (dataset,), out_dir)[dataset]
 
@@ -71,7 +71,7 @@ def parse_vote_lines(spark: SparkSession, source_dir: str, out_dir: str | None =
 
 def quarantine_bad_lines(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every data line of the three datasets' csv files that fails parsing, with the reason."""
-    out_dir = out_dir or output_dir(spark, "parsed_all", source_dir)
+    out_dir = out_dir or fresh_dir(output_dir(spark, "parsed_all", source_dir))
     lines, manifest = raw_inputs(spark, source_dir)
     return write_parsed(spark, classify_lines(lines, manifest), tuple(LAYOUTS), out_dir)["quarantine"]
 
@@ -104,19 +104,20 @@ def load_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return manifest_routes(read_table(spark, source_dir, "source_files"))
 
 
-LEDGER_SCHEMA = "file_id long, dataset string, status string, good long, bad long"
+LEDGER_SCHEMA = "file_id long, dataset string, status string, good long, bad long, load string"
 
 
 def load_manifest_files(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every manifest file by its own route into per-dataset tables, resumably.
 
-    csv files are parsed from their raw lines into the three parsed tables
-    and the quarantine, each partitioned by file_id and written with dynamic
-    partition overwrite, so reloading a file replaces its rows instead of
-    adding them. A ledger records each loaded file with its counts after its
-    rows are written; a rerun or a restart after a stop skips ledger files.
-    Excel files are 'skipped' (their bytes are not in the line table) and
-    other formats 'unsupported', one error row per file.
+    csv files not yet in the ledger are parsed from their raw lines in one
+    job; their rows go to a new load folder (three parsed tables and the
+    quarantine, each partitioned by file_id). Only then is each file
+    appended to the ledger with its counts and load folder, so a rerun or a
+    restart after a stop skips ledger files, and rows of a load that stopped
+    before its ledger entry are never read (``manifest_tables`` reads only
+    ledgered files). Excel files are 'skipped' (their bytes are not in the
+    line table) and other formats 'unsupported', one error row per file.
     """
     out_dir = out_dir or output_dir(spark, "manifest_load", source_dir)
     lines, manifest = raw_inputs(spark, source_dir)
@@ -125,27 +126,31 @@ def load_manifest_files(spark: SparkSession, source_dir: str, out_dir: str | Non
     ledger = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path) if path_exists(spark, ledger_path)
               else spark.createDataFrame([], LEDGER_SCHEMA))
     pending = (manifest.join(routes.filter(F.col("reader") == "csv").select("file_id"), "file_id", "left_semi")
-               .join(ledger.select("file_id"), "file_id", "left_anti"))
-    classified = classify_lines(lines, pending).persist(StorageLevel.MEMORY_AND_DISK)
+               .join(ledger.select("file_id"), "file_id", "left_anti")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for d in LAYOUTS:
-            (typed_rows(classified, d).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("file_id").parquet(f"{out_dir}/{TABLE_NAMES[d]}"))
-        (quarantine_rows(classified).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(f"{out_dir}/quarantine"))
-        counts = classified.groupBy("file_id").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count(F.when(F.col("status") == "good", 1)).alias("good"),
-            F.count(F.when(F.col("status") == "bad", 1)).alias("bad"))
-        entries = (pending.select("file_id", "dataset").join(counts, "file_id", "left")
-                   .select("file_id", "dataset",
-                           F.when(F.coalesce(F.col("lines"), F.lit(0)) > 0, "loaded").otherwise("empty")
-                           .alias("status"),
-                           F.coalesce(F.col("good"), F.lit(0)).cast("bigint").alias("good"),
-                           F.coalesce(F.col("bad"), F.lit(0)).cast("bigint").alias("bad")))
-        entries.write.mode("append").parquet(ledger_path)
+        if pending.limit(1).count():
+            load = fresh_dir(f"{out_dir}/loads")
+            classified = classify_lines(lines, pending).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                for d in LAYOUTS:
+                    typed_rows(classified, d).write.partitionBy("file_id").parquet(f"{load}/{TABLE_NAMES[d]}")
+                quarantine_rows(classified).write.partitionBy("file_id").parquet(f"{load}/quarantine")
+                counts = classified.groupBy("file_id").agg(
+                    F.count(F.lit(1)).alias("lines"),
+                    F.count(F.when(F.col("status") == "good", 1)).alias("good"),
+                    F.count(F.when(F.col("status") == "bad", 1)).alias("bad"))
+                entries = (pending.select("file_id", "dataset").join(counts, "file_id", "left")
+                           .select("file_id", "dataset",
+                                   F.when(F.coalesce(F.col("lines"), F.lit(0)) > 0, "loaded").otherwise("empty")
+                                   .alias("status"),
+                                   F.coalesce(F.col("good"), F.lit(0)).cast("bigint").alias("good"),
+                                   F.coalesce(F.col("bad"), F.lit(0)).cast("bigint").alias("bad"),
+                                   F.lit(load.rsplit("/", 1)[1]).alias("load")))
+                entries.write.mode("append").parquet(ledger_path)
+            finally:
+                classified.unpersist()
     finally:
-        classified.unpersist()
+        pending.unpersist()
     done = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
             .groupBy("file_id").agg(F.first("status").alias("_status"), F.first("good").alias("_good"),
                                     F.first("bad").alias("_bad")))
@@ -155,3 +160,27 @@ def load_manifest_files(spark: SparkSession, source_dir: str, out_dir: str | Non
     return report.select("file_id", "dataset", status.alias("status"),
                          F.coalesce(F.col("_good"), F.lit(0)).cast("bigint").alias("good"),
                          F.coalesce(F.col("_bad"), F.lit(0)).cast("bigint").alias("bad"))
+
+
+def manifest_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The parsed tables and quarantine of every ledgered file of ``load_manifest_files``.
+
+    Each file's rows are read from the load its ledger entry names. The
+    list of loads (one per run that loaded files) is read on the driver to
+    name the folders.
+    """
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir}/_ledger")
+    loads = sorted(r["load"] for r in ledger.select("load").distinct().collect())
+    names = [TABLE_NAMES[d] for d in LAYOUTS] + ["quarantine"]
+    out = {}
+    for name in names:
+        parts = []
+        for load in loads:
+            rows = spark.read.parquet(f"{out_dir}/loads/{load}/{name}")
+            mine = ledger.filter(F.col("load") == load).select("file_id")
+            parts.append(rows.join(mine, "file_id", "left_semi"))
+        table = parts[0] if parts else None
+        for p in parts[1:]:
+            table = table.unionByName(p)
+        out[name] = table
+    return out

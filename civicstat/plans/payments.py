@@ -17,7 +17,7 @@ from civicstat.functions.stats import exact_sum_to_cent
 from civicstat.operators.percentile import exact_percentiles
 from civicstat.operators.relational import broadcast_if_small, rank_totals, sum_by, top_per_group
 from civicstat.operators.validate import STATE_CODES, normalise_state, write_validated
-from civicstat.session import output_dir
+from civicstat.session import fresh_dir, output_dir
 from civicstat.tables import read_table
 
 AMOUNT, STATE, TOWN, BENEFICIARY = "valor_parcela", "uf", "codigo_municipio_siafi", "nis_favorecido"
@@ -121,7 +121,7 @@ def retroactive_payment_share(spark: SparkSession, source_dir: str) -> DataFrame
 
 def validate_benefit_payments(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean payment rows with normalised state codes; failures go to a quarantine table."""
-    out_dir = out_dir or output_dir(spark, "benefit_payments_validated", source_dir)
+    out_dir = out_dir or fresh_dir(output_dir(spark, "benefit_payments_validated", source_dir))
     rows = payments(spark, source_dir).withColumn(STATE, normalise_state(STATE))
     rules = [("state", F.col(STATE).isin(*STATE_CODES)), ("amount", F.col(AMOUNT).isNotNull())]
     clean, _ = write_validated(spark, rows, rules, out_dir, "mes_competencia")
@@ -130,9 +130,9 @@ def validate_benefit_payments(spark: SparkSession, source_dir: str, out_dir: str
 
 def dedupe_benefit_payments(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Payment rows with exact repeats removed, written as a table."""
-    out_dir = out_dir or output_dir(spark, "benefit_payments_distinct", source_dir)
+    out_dir = out_dir or fresh_dir(output_dir(spark, "benefit_payments_distinct", source_dir))
     rows = payments(spark, source_dir)
-    rows.distinct().write.mode("overwrite").parquet(out_dir)
+    rows.distinct().write.parquet(out_dir)
     return spark.read.schema(rows.schema).parquet(out_dir)
 
 

@@ -25,7 +25,7 @@ from civicstat.operators.correlation import correlation_matrix, ols_by_group, pe
 from civicstat.operators.percentile import exact_percentiles, percentile_cut
 from civicstat.operators.relational import column_extents, first_rows, sum_by
 from civicstat.operators.versions import latest_row_per_key, merge_latest
-from civicstat.session import output_dir
+from civicstat.session import fresh_dir, output_dir
 from civicstat.tables import read_table
 
 X, Y, KEY = "roubo_veiculo", "recuperacao_veiculos", "cisp"
@@ -254,8 +254,8 @@ def run_trimmed_regression(spark: SparkSession, rows: DataFrame, out_dir: str) -
     t0 = precinct_totals(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         summary, side = study_summary(t0)
-        side.write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
-        summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
+        side.write.parquet(f"{out_dir}/test_predictions")
+        summary.write.parquet(f"{out_dir}/summary")
     finally:
         t0.unpersist()
     return spark.read.parquet(f"{out_dir}/summary")
@@ -263,7 +263,7 @@ def run_trimmed_regression(spark: SparkSession, rows: DataFrame, out_dir: str) -
 
 def trimmed_regression_study(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trimmed robbery/recovery regression: cuts, r, 80/20 line, hold-out R², scenarios."""
-    out_dir = out_dir or output_dir(spark, "trimmed_regression_study", source_dir)
+    out_dir = out_dir or fresh_dir(output_dir(spark, "trimmed_regression_study", source_dir))
     return run_trimmed_regression(spark, precincts(spark, source_dir), out_dir)
 
 

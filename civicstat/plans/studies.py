@@ -23,7 +23,7 @@ from civicstat.operators.relational import broadcast_if_small, encode_categorica
 from civicstat.plans.payments import AMOUNT, STATE, payments, state_totals
 from civicstat.plans.votes import RUNOFF_BALLOTS, RUNOFF_ROUND, current_sections, runoff_rows, runoff_totals, \
     share_by_state, votes
-from civicstat.session import output_dir
+from civicstat.session import fresh_dir, output_dir
 from civicstat.tables import read_table
 
 
@@ -61,7 +61,7 @@ def regional_correlation(vote_rows: DataFrame, payment_rows: DataFrame,
                          out_dir: str) -> DataFrame:
     """Run the study on two DataFrames and write the result and both rankings.
 
-    Returns the written result table (grp, n, r).
+    ``out_dir`` must be a new folder. Returns the written result table (grp, n, r).
     """
     spark = vote_rows.sparkSession
     # Both totals have one row per state (and name): keep them for the three outputs
@@ -72,11 +72,11 @@ def regional_correlation(vote_rows: DataFrame, payment_rows: DataFrame,
         joined = join_inner(vote_totals, pay_totals, "SG_UF", STATE)
         result = (pearson_by_group(joined, "NM_VOTAVEL", "QT_VOTOS", AMOUNT)
                   .select(F.col("NM_VOTAVEL").alias("grp"), "n", "r"))
-        rank_totals(pay_totals, AMOUNT, STATE).write.mode("overwrite").parquet(f"{out_dir}/payment_ranking")
+        rank_totals(pay_totals, AMOUNT, STATE).write.parquet(f"{out_dir}/payment_ranking")
         (rank_within_group(joined, "NM_VOTAVEL", "QT_VOTOS", "SG_UF")
          .select("NM_VOTAVEL", "position", "SG_UF", "QT_VOTOS")
-         .write.mode("overwrite").parquet(f"{out_dir}/vote_ranking"))
-        result.write.mode("overwrite").parquet(f"{out_dir}/result")
+         .write.parquet(f"{out_dir}/vote_ranking"))
+        result.write.parquet(f"{out_dir}/result")
     finally:
         vote_totals.unpersist()
         pay_totals.unpersist()
@@ -85,7 +85,7 @@ def regional_correlation(vote_rows: DataFrame, payment_rows: DataFrame,
 
 def regional_correlation_study(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per run-off candidate, Pearson r of state vote totals against state payment totals."""
-    out_dir = out_dir or output_dir(spark, "regional_correlation_study", source_dir)
+    out_dir = out_dir or fresh_dir(output_dir(spark, "regional_correlation_study", source_dir))
     return regional_correlation(votes(spark, source_dir), payments(spark, source_dir), out_dir)
 
 

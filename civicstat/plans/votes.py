@@ -18,7 +18,7 @@ from civicstat.operators.relational import broadcast_if_small, filter_all, filte
     select_columns
 from civicstat.operators.validate import write_validated
 from civicstat.operators.versions import latest_version_rows
-from civicstat.session import output_dir
+from civicstat.session import fresh_dir, output_dir
 from civicstat.tables import read_table
 
 RUNOFF_ROUND = 2
@@ -80,9 +80,9 @@ def current_sections(rows: DataFrame) -> DataFrame:
 
 def dedupe_vote_tallies(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current vote table: latest version of each section-round, written as a table."""
-    out_dir = out_dir or output_dir(spark, "vote_tallies_current", source_dir)
+    out_dir = out_dir or fresh_dir(output_dir(spark, "vote_tallies_current", source_dir))
     rows = votes(spark, source_dir)
-    current_sections(rows).write.mode("overwrite").parquet(out_dir)
+    current_sections(rows).write.parquet(out_dir)
     return spark.read.schema(rows.schema).parquet(out_dir)
 
 
@@ -170,7 +170,7 @@ def candidate_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_vote_tallies(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Vote rows that can be counted; the rest go to a quarantine table with the first failed rule."""
-    out_dir = out_dir or output_dir(spark, "vote_tallies_validated", source_dir)
+    out_dir = out_dir or fresh_dir(output_dir(spark, "vote_tallies_validated", source_dir))
     rows = votes(spark, source_dir)
     register = broadcast_if_small(read_table(spark, source_dir, "candidates")
                                   .select(F.col("NR_VOTAVEL").alias("_registered")).distinct())

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,12 +60,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
-    """Where a job writes its tables when the caller names no folder.
+    """The folder under which a job keeps its tables when the caller names none.
 
     ``spark.civicstat.output.dir`` wins when set; otherwise a ``tables``
     folder beside the checkpoints. Each job has its own subfolder, and each
-    source folder its own below it, so merges, ledgers and overwrites of one
-    input never touch another input's tables.
+    source folder its own below it, so merges and ledgers of one input never
+    touch another input's tables. One-off results go to a ``fresh_dir`` in it.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
@@ -76,6 +77,12 @@ def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     return folder
 
 
+def fresh_dir(base: str) -> str:
+    """A new folder path under ``base`` for one run's tables; nothing is ever written over."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run's intermediate files."""
     return f"{shared_dir(spark)}/civicstat-runs/{job}-{uuid.uuid4().hex[:12]}"

@@ -35,9 +35,10 @@ from civicstat.functions.stats import exact_sum_to_cent
 from civicstat.operators.correlation import pearson_by_group
 from civicstat.operators.lines import LAYOUTS, classify_lines, quarantine_rows, typed_rows
 from civicstat.operators.relational import BROADCAST_MAX_ROWS, join_inner
-from civicstat.operators.versions import merge_latest, path_exists, read_before, read_current, write_snapshot
+from civicstat.operators.versions import (mark_done, merge_latest, new_attempt, numbered_attempts, read_before,
+                                         write_snapshot)
 from civicstat.schemas import BENEFIT_PAYMENTS, PRECINCT_MONTHLY, RAW_CSV_LINES, VOTE_TALLIES
-from civicstat.session import ship_package
+from civicstat.session import fresh_dir, ship_package
 from civicstat.streaming.sinks import add_deltas, current, replace_snapshot
 
 RUNOFF_ROUND, RUNOFF_BALLOTS = 2, (13, 22)
@@ -82,9 +83,9 @@ def stream_regional_correlation(spark: SparkSession, source: str, payments: Data
     table and written before the stream starts; each batch joins the
     complete run-off vote totals (one row per state and name) to them.
     """
-    pay_dir = f"{out_dir}/_payment_totals"
+    pay_dir = fresh_dir(f"{out_dir}/_payment_totals")
     (payments.groupBy("uf").agg(exact_sum_to_cent("valor_parcela").alias("valor_parcela"))
-     .write.mode("overwrite").parquet(pay_dir))
+     .write.parquet(pay_dir))
     pay_totals = spark.read.parquet(pay_dir)
     rows = file_stream(spark, source, VOTE_TALLIES, files_per_batch)
     votes = (rows.filter((F.col("NR_TURNO") == RUNOFF_ROUND) & F.col("NR_VOTAVEL").isin(*RUNOFF_BALLOTS))
@@ -229,9 +230,11 @@ def stream_ingest_raw_lines(spark: SparkSession, source: str, manifest: DataFram
                             out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Parse raw CSV lines as they land into the three parsed tables and the quarantine.
 
-    Each batch's outputs go to ``<table>/batch=<id>`` (rewritten on replay).
-    Lines whose file header has not arrived yet wait in a pending snapshot.
-    Returns the quarantine table.
+    Each batch writes its four tables into a new attempt folder under
+    ``batches`` and marks it done last; a replayed batch writes another
+    attempt and readers take one complete attempt per batch, so no line is
+    lost or counted twice. Lines whose file header has not arrived yet wait
+    in a pending snapshot. Returns the quarantine table.
     """
     rows = file_stream(spark, source, RAW_CSV_LINES, files_per_batch)
     state_dir = f"{out_dir}/_state"
@@ -244,8 +247,7 @@ def stream_ingest_raw_lines(spark: SparkSession, source: str, manifest: DataFram
         pending_prev = read_before(s, f"{state_dir}/pending", batch_id, RAW_CSV_LINES)
         new_headers = batch.filter(F.col("line_no") == 1)
         headers = new_headers if headers_prev is None else headers_prev.unionByName(new_headers)
-        write_snapshot(headers, f"{state_dir}/headers", batch_id)
-        headers = read_current(s, f"{state_dir}/headers", RAW_CSV_LINES)
+        headers = s.read.schema(RAW_CSV_LINES).parquet(write_snapshot(headers, f"{state_dir}/headers", batch_id))
         candidates = batch if pending_prev is None else pending_prev.unionByName(batch)
         known = headers.select("file_id").distinct()
         ready = candidates.join(known, "file_id", "left_semi").filter(F.col("line_no") != 1)
@@ -253,30 +255,31 @@ def stream_ingest_raw_lines(spark: SparkSession, source: str, manifest: DataFram
         write_snapshot(waiting, f"{state_dir}/pending", batch_id)
         classified = classify_lines(ready.unionByName(headers), manifest, broadcast_files=small_manifest)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+        attempt = new_attempt(f"{out_dir}/batches", "batch", batch_id)
         try:
             for d in LAYOUTS:
-                typed_rows(classified, d).write.mode("overwrite").parquet(f"{out_dir}/{d}/batch={batch_id}")
-            (quarantine_rows(classified).write.mode("overwrite")
-             .parquet(f"{out_dir}/quarantine/batch={batch_id}"))
+                typed_rows(classified, d).write.parquet(f"{attempt}/{d}")
+            quarantine_rows(classified).write.parquet(f"{attempt}/quarantine")
+            mark_done(s, attempt)
         finally:
             classified.unpersist()
 
     _run(rows.writeStream.foreachBatch(sink), checkpoint)
-    q_schema = "file_id long, line_no long, dataset string, reason string, text string"
-    return _read_batches(spark, f"{out_dir}/quarantine", q_schema)
+    return ingested_tables(spark, out_dir)["quarantine"]
 
 
-def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder).select(*[c.split()[0] for c in schema.split(", ")])
+QUARANTINE = "file_id long, line_no long, dataset string, reason string, text string"
 
 
-def parsed_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The three parsed tables written by ``stream_ingest_raw_lines``."""
-    out = {}
-    for d, layout in LAYOUTS.items():
-        schema = "file_id long, line_no long, " + ", ".join(f"{f.name} {f.dataType.simpleString()}"
+def ingested_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The three parsed tables and the quarantine written by ``stream_ingest_raw_lines``."""
+    schemas = {d: "file_id long, line_no long, " + ", ".join(f"{f.name} {f.dataType.simpleString()}"
                                                             for f in layout.fields)
-        out[d] = _read_batches(spark, f"{out_dir}/{d}", schema)
+               for d, layout in LAYOUTS.items()}
+    schemas["quarantine"] = QUARANTINE
+    attempts = list(numbered_attempts(spark, f"{out_dir}/batches", "batch", "_DONE").values())
+    out = {}
+    for name, schema in schemas.items():
+        paths = [f"{a}/{name}" for a in attempts]
+        out[name] = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
     return out
