@@ -20,7 +20,13 @@ OUTPUT_DIR_CONF = "spark.civicstat.output.dir"
 
 def build_session(app_name: str = "civicstat", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE and skew handling on."""
+    """A session with the settings the jobs assume: UTC, AQE with partition coalescing and skew splits.
+
+    On a cluster, leave ``shuffle_partitions`` high (a few times the cores);
+    AQE starts from it and coalesces shuffle output to ~128 MB partitions,
+    and splits any partition over 256 MB and five times the median, such as
+    the hot municipality's, in joins.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -28,7 +34,11 @@ def build_session(app_name: str = "civicstat", master: str | None = None,
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "5")
+        .config("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256m")
+        .config("spark.sql.files.maxPartitionBytes", "128m")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:
