@@ -56,10 +56,9 @@ def _from_brackets(rows: DataFrame, stats: DataFrame, probabilities: Sequence[fl
     p_count = len(probabilities)
     joined = rows.join(stats, keys_on(rows, stats, keys), "inner").select(
         *[rows[k] for k in keys], "_v", "_q")
-    lo = lambda i: F.col("_q")[2 * i]
-    hi = lambda i: F.col("_q")[2 * i + 1]
-    below = joined.groupBy(*keys).agg(*[F.sum(F.when(F.col("_v") < lo(i), 1).otherwise(0)).alias(f"_below{i}")
-                                        for i in range(p_count)])
+    # _q holds [lo_0, hi_0, lo_1, hi_1, ...]: the bracket of percentile i is _q[2i] .. _q[2i + 1].
+    below = joined.groupBy(*keys).agg(*[F.sum(F.when(F.col("_v") < F.col("_q")[2 * i], 1).otherwise(0))
+                                        .alias(f"_below{i}") for i in range(p_count)])
     hits = F.filter(F.array(*[F.lit(i) for i in range(p_count)]),
                     lambda i: (F.col("_v") >= F.col("_q")[2 * i]) & (F.col("_v") <= F.col("_q")[2 * i + 1]))
     inside = (joined.select(*keys, "_v", F.explode(hits).alias("_i"))
