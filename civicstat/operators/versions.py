@@ -127,19 +127,29 @@ def write_snapshot(df: DataFrame, table_dir: str, number: int, partition_by: Seq
 
 
 def merge_latest(spark: SparkSession, table_dir: str, updates: DataFrame, keys: Sequence[str],
-                 version: str, number: int | None = None) -> DataFrame:
+                 version: str, number: int | None = None, touched_by: str | None = None) -> DataFrame:
     """Merge rows into a keyed table so each key keeps its greatest version.
 
     ``number`` names the snapshot to write (a stream passes its batch id);
     by default it is one past the newest. The base is always the newest
     snapshot below ``number``, so replaying a merge rewrites the same result.
-    Returns the new current table.
+    ``touched_by`` names a key column (such as the year): base rows whose
+    value no update carries pass through without a shuffle, and only the
+    touched values are re-aggregated. Returns the new current table.
     """
     snaps = list_snapshots(spark, table_dir)
     if number is None:
         number = (snaps[-1] + 1) if snaps else 0
     base = read_before(spark, table_dir, number, updates.schema)
-    combined = updates if base is None else base.unionByName(updates)
-    merged = latest_row_per_key(combined, keys, version)
+    if base is None:
+        merged = latest_row_per_key(updates, keys, version)
+    elif touched_by is not None and touched_by in keys:
+        touched = updates.select(F.col(touched_by).alias("_touched")).distinct()
+        on = base[touched_by].eqNullSafe(touched["_touched"])
+        changed = base.join(touched, on, "left_semi").unionByName(updates)
+        kept = base.join(touched, on, "left_anti")
+        merged = latest_row_per_key(changed, keys, version).unionByName(kept)
+    else:
+        merged = latest_row_per_key(base.unionByName(updates), keys, version)
     path = write_snapshot(merged, table_dir, number)
     return spark.read.schema(updates.schema).parquet(path)

@@ -301,7 +301,7 @@ def upsert_precinct_revisions(spark: SparkSession, source_dir: str, target_dir:
     """Merge precinct publications into a current table keyed by (cisp, ano, mes)."""
     target_dir = target_dir or output_dir(spark, "precinct_current", source_dir)
     rows = precincts(spark, source_dir).filter(F.col(KEY).isNotNull())
-    return merge_latest(spark, target_dir, rows, list(PRECINCT_MONTH), "atualizado_em")
+    return merge_latest(spark, target_dir, rows, list(PRECINCT_MONTH), "atualizado_em", touched_by="ano")
 
 
 def pearson_by_year(spark: SparkSession, source_dir: str) -> DataFrame:

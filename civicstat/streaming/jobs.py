@@ -218,7 +218,7 @@ def stream_precinct_upsert(spark: SparkSession, source: str, checkpoint: str, ta
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge_latest(batch.sparkSession, target_dir, batch.filter(F.col("cisp").isNotNull()),
-                     ["cisp", "ano", "mes"], "atualizado_em", number=batch_id)
+                     ["cisp", "ano", "mes"], "atualizado_em", number=batch_id, touched_by="ano")
 
     _run(rows.writeStream.foreachBatch(sink), checkpoint)
     return current(spark, target_dir, PRECINCT_MONTHLY)

@@ -162,3 +162,15 @@ def test_spearman_uses_average_ranks(spark):
     syy = sum((b - my) ** 2 for b in ry)
     assert got["g"].n == 4 and got["g"].rho == pytest.approx(sxy / (sxx * syy) ** 0.5)
     assert got["h"].n == 1 and got["h"].rho is None
+
+
+def test_merge_touches_only_updated_years(spark, workdir):
+    from civicstat.operators.versions import merge_latest
+    schema = "k long, ano long, v long, t long"
+    first = spark.createDataFrame([(1, 2020, 10, 1), (2, 2021, 20, 1)], schema)
+    merge_latest(spark, workdir, first, ["k", "ano"], "t", touched_by="ano")
+    update = spark.createDataFrame([(2, 2021, 21, 2), (2, 2021, 99, 0), (3, 2021, 30, 1)], schema)
+    out = merge_latest(spark, workdir, update, ["k", "ano"], "t", touched_by="ano")
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 2020, 10, 1), (2, 2021, 21, 2), (3, 2021, 30, 1)]
+    again = merge_latest(spark, workdir, update, ["k", "ano"], "t", touched_by="ano")
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in out.collect())
