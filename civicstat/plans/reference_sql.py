@@ -7,6 +7,8 @@ same key. The tests compare every job with its statement.
 
 from __future__ import annotations
 
+from civicstat.functions.hashing import poisson1_thresholds
+
 RUNOFF = "NR_TURNO = 2 AND NR_VOTAVEL IN (13, 22)"
 
 MONEY = "CAST(coalesce(sum(CAST(valor_parcela AS DECIMAL(18,2))), 0) AS DOUBLE)"
@@ -140,6 +142,64 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM ({TOTALS_T0}) a) AS n_totals,
 FROM ({MODEL}) m, ({R2}) r2
 """
 
+
+def _poisson_weight(h: str) -> str:
+    """SQL CASE giving the Poisson(1) bootstrap weight of a 32-bit hash value."""
+    cases = " ".join(f"WHEN {h} < {t} THEN {w}" for w, t in enumerate(poisson1_thresholds()))
+    return f"CASE {cases} ELSE {len(poisson1_thresholds())} END"
+
+
+KFOLD = f"""
+WITH p AS (SELECT cisp, x, y,
+                  (row_number() OVER (ORDER BY md5('42:' || CAST(cisp AS VARCHAR)), cisp) - 1) % 5 AS fold
+           FROM ({T}) t),
+k AS (SELECT range AS k FROM range(5)),
+tr AS (SELECT k.k, p.x, p.y FROM k JOIN p ON p.fold <> k.k),
+sc AS (SELECT k, avg(CAST(x AS DOUBLE)) AS mean,
+              CASE WHEN stddev_pop(CAST(x AS DOUBLE)) = 0 THEN 1.0 ELSE stddev_pop(CAST(x AS DOUBLE)) END AS scale
+       FROM tr GROUP BY k),
+z AS (SELECT tr.k, (tr.x - sc.mean) / sc.scale AS z, tr.y FROM tr JOIN sc USING (k)),
+m AS (SELECT k, coalesce(regr_slope(y, z), 0) AS slope,
+             avg(y) - coalesce(regr_slope(y, z), 0) * avg(z) AS intercept FROM z GROUP BY k),
+te AS (SELECT p.fold AS k, p.y, m.intercept + m.slope * (p.x - sc.mean) / sc.scale AS pred
+       FROM p JOIN m ON m.k = p.fold JOIN sc ON sc.k = p.fold)
+SELECT CAST(k.k AS BIGINT) AS fold, CAST(count(te.y) AS BIGINT) AS n_test,
+       CASE WHEN count(te.y) < 2 THEN NULL
+            WHEN var_pop(te.y) * count(te.y) = 0 THEN CASE WHEN sum((te.y - te.pred) ^ 2) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum((te.y - te.pred) ^ 2) / (var_pop(te.y) * count(te.y)) END AS r2
+FROM k LEFT JOIN te USING (k) GROUP BY k.k
+"""
+
+# Weighted sums per bootstrap replicate over the trimmed totals, with the exact centred moments.
+REPLICATES = f"""
+SELECT b, sum(w) AS W, sum(w * x) AS Sx, sum(w * y) AS Sy,
+       CAST(sum(w) AS HUGEINT) * sum(w * x * x) - CAST(sum(w * x) AS HUGEINT) * sum(w * x) AS Cxx,
+       CAST(sum(w) AS HUGEINT) * sum(w * x * y) - CAST(sum(w * x) AS HUGEINT) * sum(w * y) AS Cxy,
+       CAST(sum(w) AS HUGEINT) * sum(w * y * y) - CAST(sum(w * y) AS HUGEINT) * sum(w * y) AS Cyy
+FROM (SELECT r.range AS b, t.x, t.y,
+             {_poisson_weight("CAST('0x' || substr(md5('42:' || r.range || ':' || t.cisp), 1, 8) AS BIGINT)")} AS w
+      FROM range(1000) r, ({T}) t) e
+WHERE w > 0 GROUP BY b
+"""
+
+BOOTSTRAP_INTERVAL = f"""
+SELECT (SELECT {_r('x', 'y')} FROM ({T}) t) AS r, CAST(count(*) AS BIGINT) AS replicates,
+       quantile_cont(rb, 0.025) AS lower, quantile_cont(rb, 0.975) AS upper
+FROM (SELECT CAST(Cxy AS DOUBLE) / sqrt(CAST(Cxx AS DOUBLE) * CAST(Cyy AS DOUBLE)) AS rb
+      FROM ({REPLICATES}) m WHERE Cxx > 0 AND Cyy > 0) s
+"""
+
+TREND_BAND = f"""
+WITH lines AS (SELECT b, CAST(Cxy AS DOUBLE) / CAST(Cxx AS DOUBLE) AS slope,
+                      (Sy - CAST(Cxy AS DOUBLE) / CAST(Cxx AS DOUBLE) * Sx) / W AS intercept
+               FROM ({REPLICATES}) m WHERE Cxx > 0),
+grid AS (SELECT CAST(g.range AS BIGINT) AS g, lo + g.range * (hi - lo) / 99 AS x_g
+         FROM (SELECT CAST(min(x) AS DOUBLE) AS lo, CAST(max(x) AS DOUBLE) AS hi FROM ({T}) t) e, range(100) g)
+SELECT grid.g, grid.x_g, quantile_cont(intercept + slope * grid.x_g, 0.025) AS lower,
+       quantile_cont(intercept + slope * grid.x_g, 0.975) AS upper
+FROM grid, lines GROUP BY grid.g, grid.x_g
+"""
+
 QUERIES: dict[str, str] = {
     "sum_by_key": STATE_TOTALS,
     "sum_by_keys": RUNOFF_TOTALS,
@@ -363,6 +423,9 @@ QUERIES: dict[str, str] = {
               FROM (SELECT codigo_municipio_siafi, {MONEY} AS total FROM benefit_payments GROUP BY 1) t
               JOIN municipalities m ON m.cd_municipio = t.codigo_municipio_siafi) s
         GROUP BY sg_uf""",
+    "kfold_r2": KFOLD,
+    "bootstrap_pearson_interval": BOOTSTRAP_INTERVAL,
+    "trend_band": TREND_BAND,
     "load_table": """
         SELECT file_id, dataset,
                CASE WHEN lower(trim(format)) IN ('csv', 'excel') THEN lower(trim(format)) END AS reader,
