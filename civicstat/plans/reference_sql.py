@@ -11,6 +11,10 @@ from civicstat.functions.hashing import poisson1_thresholds
 
 RUNOFF = "NR_TURNO = 2 AND NR_VOTAVEL IN (13, 22)"
 
+# Output timestamps as plain UTC timestamps, the form Spark returns them in.
+VOTES_OUT = "* REPLACE (CAST(DT_GERACAO AS TIMESTAMP) AS DT_GERACAO)"
+PRECINCTS_OUT = "* REPLACE (CAST(atualizado_em AS TIMESTAMP) AS atualizado_em)"
+
 MONEY = "CAST(coalesce(sum(CAST(valor_parcela AS DECIMAL(18,2))), 0) AS DOUBLE)"
 
 # Pearson r that is null for fewer than two pairs or a constant side.
@@ -222,11 +226,11 @@ QUERIES: dict[str, str] = {
         FROM (SELECT SG_UF AS value FROM vote_tallies UNION SELECT uf FROM benefit_payments) v
         WHERE value IS NOT NULL""",
     "select_columns": "SELECT SG_UF, NM_VOTAVEL, QT_VOTOS FROM vote_tallies",
-    "filter_equals": "SELECT * FROM vote_tallies WHERE NR_TURNO = 2",
-    "filter_in": "SELECT * FROM vote_tallies WHERE NR_VOTAVEL IN (13, 22)",
-    "filter_conjunction": f"SELECT * FROM vote_tallies WHERE {RUNOFF}",
+    "filter_equals": f"SELECT {VOTES_OUT} FROM vote_tallies WHERE NR_TURNO = 2",
+    "filter_in": f"SELECT {VOTES_OUT} FROM vote_tallies WHERE NR_VOTAVEL IN (13, 22)",
+    "filter_conjunction": f"SELECT {VOTES_OUT} FROM vote_tallies WHERE {RUNOFF}",
     "distinct_values": f"SELECT DISTINCT NM_VOTAVEL FROM vote_tallies WHERE {RUNOFF}",
-    "dedupe_vote_tallies": CURRENT_VOTES,
+    "dedupe_vote_tallies": f"SELECT {VOTES_OUT} FROM ({CURRENT_VOTES}) c",
     "vote_share_by_state": VOTE_SHARES,
     "votes_by_municipality": f"""
         SELECT NR_TURNO, CD_MUNICIPIO, NR_VOTAVEL, CAST(coalesce(sum(QT_VOTOS), 0) AS BIGINT) AS votes,
@@ -320,7 +324,7 @@ QUERIES: dict[str, str] = {
         WHERE s.NR_TURNO = 2 AND s.NR_VOTAVEL IN (13, 22)
         GROUP BY s.NR_VOTAVEL""",
     "state_winners": f"SELECT * FROM ({VOTE_SHARES}) s QUALIFY votes = max(votes) OVER (PARTITION BY NR_TURNO, SG_UF)",
-    "upsert_precinct_revisions": CURRENT_PRECINCTS,
+    "upsert_precinct_revisions": f"SELECT {PRECINCTS_OUT} FROM ({CURRENT_PRECINCTS}) c",
     "pearson_by_year": f"""
         SELECT ano, CAST(regr_count(y, x) AS BIGINT) AS n, {_r('x', 'y')} AS r FROM (
           SELECT ano, cisp, sum(roubo_veiculo) AS x, sum(recuperacao_veiculos) AS y
@@ -332,9 +336,9 @@ QUERIES: dict[str, str] = {
                CASE WHEN sum(roubo_veiculo) <> 0 THEN sum(recuperacao_veiculos) / sum(roubo_veiculo) END
                  AS recovery_ratio
         FROM ({CURRENT_PRECINCTS}) c GROUP BY regiao, ano, mes""",
-    "preview_rows": """
+    "preview_rows": f"""
         SELECT CAST(row_number() OVER (ORDER BY atualizado_em, cisp NULLS FIRST, ano, mes, fase) AS BIGINT)
-               AS position, * FROM precinct_monthly QUALIFY position <= 5""",
+               AS position, {PRECINCTS_OUT} FROM precinct_monthly QUALIFY position <= 5""",
     "regional_correlation_all_candidates": f"""
         SELECT t.NR_TURNO, t.NR_VOTAVEL, k.NM_VOTAVEL, CAST(count(*) AS BIGINT) AS n,
                {_r('t.votes', 'b.valor_parcela')} AS r
@@ -383,7 +387,8 @@ QUERIES: dict[str, str] = {
         v AS (SELECT CD_MUNICIPIO, NR_ZONA, NR_SECAO, NR_TURNO, count(DISTINCT DT_GERACAO) AS versions,
                      min(f) AS first_at, max(l) AS last_at FROM w WHERE f < l GROUP BY ALL)
         SELECT v.CD_MUNICIPIO, v.NR_ZONA, v.NR_SECAO, v.NR_TURNO, CAST(v.versions AS BIGINT) AS versions,
-               v.first_at, v.last_at, CAST(sum(b.vf) AS BIGINT) AS votes_first,
+               CAST(v.first_at AS TIMESTAMP) AS first_at, CAST(v.last_at AS TIMESTAMP) AS last_at,
+               CAST(sum(b.vf) AS BIGINT) AS votes_first,
                CAST(sum(b.vl) AS BIGINT) AS votes_last,
                CAST(count(*) FILTER (WHERE b.vf <> b.vl) AS BIGINT) AS changed_ballots
         FROM v JOIN b USING (CD_MUNICIPIO, NR_ZONA, NR_SECAO, NR_TURNO)
@@ -400,8 +405,8 @@ QUERIES: dict[str, str] = {
                                   'PA', 'PB', 'PE', 'PI', 'PR', 'RJ', 'RN', 'RO', 'RR', 'RS', 'SC', 'SE', 'SP',
                                   'TO')
           AND valor_parcela IS NOT NULL""",
-    "validate_vote_tallies": """
-        SELECT * FROM vote_tallies
+    "validate_vote_tallies": f"""
+        SELECT {VOTES_OUT} FROM vote_tallies
         WHERE SG_UF IS NOT NULL AND QT_VOTOS IS NOT NULL AND QT_VOTOS >= 0 AND NR_TURNO IN (1, 2)
           AND (NR_VOTAVEL IN (95, 96) OR NR_VOTAVEL IN (SELECT NR_VOTAVEL FROM candidates))""",
     "trimmed_regression_study": TRIMMED_SUMMARY,
