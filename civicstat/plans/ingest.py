@@ -169,7 +169,9 @@ def manifest_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     list of loads (one per run that loaded files) is read on the driver to
     name the folders.
     """
-    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir}/_ledger")
+    if not path_exists(spark, f"{out_dir}/_ledger"):
+        raise ValueError(f"no manifest load has been recorded under {out_dir}")
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir}/_ledger").filter(F.col("load").isNotNull())
     loads = sorted(r["load"] for r in ledger.select("load").distinct().collect())
     names = [TABLE_NAMES[d] for d in LAYOUTS] + ["quarantine"]
     out = {}
