@@ -12,6 +12,7 @@ import os
 import tempfile
 import time
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -110,22 +111,19 @@ def as_local_path(path: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per session.
 
-    Jobs that run Python on executors (file fetching, workbook parsing,
-    stateful streaming) need it. The package is zipped into the run folder
-    and added with ``addPyFile``, as ``--py-files`` would on a cluster.
+    Jobs that run Python on executors need it. The package is zipped into a
+    temporary folder of the driver's, from where ``addPyFile`` sends it to
+    every executor, as ``--py-files`` would.
     """
     sc = spark.sparkContext
     if getattr(sc, "_civicstat_shipped", False):
         return
-    import zipfile
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = as_local_path(run_dir(spark, "package"))
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "civicstat.zip")
+    archive = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="civicstat-package-")), "civicstat.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
         for folder, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     z.write(full, os.path.join("civicstat", os.path.relpath(full, package_dir)))
     sc.addPyFile(archive)
