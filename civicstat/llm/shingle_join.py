@@ -30,7 +30,7 @@ BITS = 1024
 #: A group of more classes is dealt out as pairs of parts of this size.
 PART_CLASSES = 4096
 #: Rows and shingles of groups that a task holds at a time.
-GROUP_ROWS, GROUP_SHINGLES = 100_000, 2_000_000
+GROUP_ROWS, GROUP_SHINGLES = 50_000, 500_000
 
 
 def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +120,7 @@ def _links(classes: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
 def _are_similar(length: int, percent: int):
     """Links between classes of a group whose whole sets are similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, GROUP, 1_000):
+        for table in whole_groups(batches, GROUP, 200):
             starts, shingles, sizes = group_starts(table, GROUP), [], []
             for words in hash_words(iter(table.to_batches()), SPACED):
                 found, bounds = shingle_sets(words, length)
