@@ -131,7 +131,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, training: Column |
 
     totals = labelled.groupBy("lang").agg(F.count("*").alias("total"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.join(totals, "lang").where(chance * F.col("total") < sample_per_language).select("lang", "text")
+    chosen = labelled.select("doc_id", "lang").join(totals, "lang").where(chance * F.col("total") < sample_per_language)
+    sample = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("lang", "text")
     centres = (sample.mapInArrow(_sample_vectors(weights), "lang string, vector binary")
                .groupBy("lang").applyInPandas(_cluster(clusters), "lang string, centre binary")
                .orderBy("lang", "centre").collect())
