@@ -4,8 +4,9 @@ Documents whose shingle sets are equal are one class from the start. Of each
 class, only the rarest shingles are dealt out: two sets that are similar
 enough always share one of them. Every group of classes with a common rare
 shingle goes through a signature tree on small bitmaps, which yields the
-classes that may be similar. Only those meet again with their whole sets, on
-which the tree decides exactly.
+classes that may be similar. Those meet again with bitmaps as large as their
+sets need, and what is left with the whole sets, on which the tree decides
+exactly.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ from civicstat.session import ship_package
 
 #: Counters of shingle frequencies; rare shingles may share one.
 COUNTERS = 1 << 20
-BITS = 1024
-#: A group of more classes is dealt out as pairs of parts of this size.
-PART_CLASSES = 4096
+#: Small bitmaps have 2 ** (LEVEL + 1) bits, two for each shingle of a set of 2 ** LEVEL.
+LEVEL = 9
+BITS = 2 << LEVEL
+#: A group of more classes or shingles is dealt out as pairs of parts of this size.
+PART_CLASSES, PART_SHINGLES = 4096, 1_000_000
 #: Rows and shingles of groups that a task holds at a time.
 GROUP_ROWS, GROUP_SHINGLES = 50_000, 500_000
 
@@ -70,6 +73,23 @@ def _count_shingles(length: int):
     return run
 
 
+LARGE = pa.list_(pa.struct([("level", pa.int32()), ("bitmap", pa.binary())]))
+
+
+def _large_bitmaps(shingles: np.ndarray, small: bytes, percent: int) -> list[dict]:
+    """Bitmaps by level, the size of sets that it suits; similar sets have a level in common."""
+    size = len(shingles)
+    level = max(LEVEL, (size - 1).bit_length())
+    levels = [level] if 100 * size < percent << level else [level, level + 1]
+    found = []
+    for k in levels:
+        if k > LEVEL:
+            flags = np.zeros(2 << k, np.uint8)
+            flags[(shingles >> np.uint64(63 - k)).astype(np.int64)] = 1
+        found.append({"level": k, "bitmap": np.packbits(flags, bitorder="little").tobytes() if k > LEVEL else small})
+    return found
+
+
 def _describe(length: int, percent: int, frequencies):
     """Size, class, bitmap and rare shingles of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +100,9 @@ def _describe(length: int, percent: int, frequencies):
             doc = np.repeat(np.arange(len(sizes)), sizes)
             flags = np.zeros((len(sizes), BITS), np.uint8)
             flags[doc, (shingles >> np.uint64(54)).astype(np.int64)] = 1
-            bitmaps = np.packbits(flags, axis=1, bitorder="little")
+            small = [b.tobytes() for b in np.packbits(flags, axis=1, bitorder="little")]
+            large = [_large_bitmaps(shingles[a:b], bitmap, percent)
+                     for a, b, bitmap in zip(bounds[:-1], bounds[1:], small, strict=True)]
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64)))
             # The count first, then bits of the hash: rare shingles come first in one order for all sets.
             ranked = common[(shingles & np.uint64(COUNTERS - 1)).astype(np.int64)] | (shingles >> np.uint64(24))
@@ -91,22 +113,25 @@ def _describe(length: int, percent: int, frequencies):
             yield pa.record_batch({
                 "doc_id": words.rows["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
                 "class": pa.array((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)),
-                "bitmap": pa.array([b.tobytes() for b in bitmaps], pa.binary()),
+                "bitmap": pa.array(small, pa.binary()), "large": pa.array(large, LARGE),
                 "rare": pa.ListArray.from_arrays(ends, np.concatenate(rare).view(np.int64) if rare else [])})
     return run
 
 
-GROUP = ["grp", "part", "other"]
+GROUP = ["level", "grp", "part", "other"]
 
 
 def _may_be_similar(percent: int):
     """Links between classes of a group whose bitmaps leave room for enough overlap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, GROUP, GROUP_ROWS):
-            bits = np.frombuffer(b"".join(table["bitmap"].to_pylist()), np.uint64).reshape(-1, BITS // 64)
-            sizes, classes = table["n_shingles"].to_numpy(), table["class"].to_numpy()
-            slack = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
-            yield _links(classes, link_groups(group_starts(table, GROUP), sizes, bits, slack, percent))
+        for mixed in whole_groups(batches, GROUP, GROUP_ROWS):
+            bounds = np.append(group_starts(mixed, GROUP[:1]), mixed.num_rows)
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):  # bitmaps of one level are equally long
+                table = mixed.slice(a, b - a)
+                bits = np.frombuffer(b"".join(table["bitmap"].to_pylist()), np.uint64).reshape(b - a, -1)
+                sizes, classes = table["n_shingles"].to_numpy(), table["class"].to_numpy()
+                slack = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+                yield _links(classes, link_groups(group_starts(table, GROUP), sizes, bits, slack, percent))
     return run
 
 
@@ -121,22 +146,17 @@ def _are_similar(length: int, percent: int):
     """Links between classes of a group whose whole sets are similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, GROUP, 200):
-            starts, shingles, sizes = group_starts(table, GROUP), [], []
-            for words in hash_words(iter(table.to_batches()), SPACED):
-                found, bounds = shingle_sets(words, length)
-                shingles.append(found)
-                sizes.append(np.diff(bounds))
-            sizes, shingles = np.concatenate(sizes), np.concatenate(shingles)
-            ends = np.concatenate(([0], np.cumsum(sizes)))
-            classes, stops = table["class"].to_numpy(), np.append(starts[1:], table.num_rows)
+            starts = np.append(group_starts(table, GROUP), table.num_rows)
+            ends = np.concatenate(([0], np.cumsum(table["n_shingles"].to_numpy())))[starts]
             at = 0
-            while at < len(starts):  # as many groups as a task can hold at a time
-                to = int(np.searchsorted(ends[stops], ends[starts[at]] + GROUP_SHINGLES, side="right"))
-                to = min(max(to, at + 1), len(starts))
-                a, b = starts[at], stops[to - 1]
-                own = starts[at:to] - a
-                bits = _exact_bitmaps(shingles[ends[a] : ends[b]], sizes[a:b], own)
-                yield _links(classes[a:b], link_groups(own, sizes[a:b], bits, np.zeros(b - a, np.int64), percent))
+            while at < len(starts) - 1:  # as many groups as a task can hold at a time
+                to = max(at + 1, int(np.searchsorted(ends, ends[at] + GROUP_SHINGLES, side="right")) - 1)
+                rows = table.slice(starts[at], starts[to] - starts[at])
+                found = [shingle_sets(words, length) for words in hash_words(iter(rows.to_batches()), SPACED)]
+                sizes = np.concatenate([np.diff(bounds) for _, bounds in found])
+                own = starts[at:to] - starts[at]
+                bits = _exact_bitmaps(np.concatenate([sets for sets, _ in found]), sizes, own)
+                yield _links(rows["class"].to_numpy(), link_groups(own, sizes, bits, np.zeros(len(sizes), np.int64), percent))
                 at = to
     return run
 
@@ -163,16 +183,30 @@ def _exact_bitmaps(shingles: np.ndarray, sizes: np.ndarray, starts: np.ndarray)
     return bits
 
 
-def _dealt(members: DataFrame, size: DataFrame | None = None) -> DataFrame:
-    """Rows with their group, a group of many classes dealt out as pairs of parts.
+def _dealt(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Rows with their group, a large group dealt out as pairs of parts.
 
-    Any two members of a group meet in one of its pairs of parts.
+    ``sizes`` has the classes and shingles of each group. Any two members of a
+    group meet in one of its pairs of parts.
     """
-    parts = F.ceil(F.col("members") / PART_CLASSES).cast("int")
+    parts = F.greatest(F.ceil(F.col("classes") / PART_CLASSES), F.ceil(F.col("shingles") / PART_SHINGLES)).cast("int")
     own = F.pmod(F.xxhash64("class"), parts).cast("int")
-    return (members.withColumn("own", own).withColumn("beside", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return (members.join(sizes, ["level", "grp"]).withColumn("own", own)
+            .withColumn("beside", F.explode(F.sequence(F.lit(0), parts - 1)))
             .withColumn("part", F.least("own", "beside")).withColumn("other", F.greatest("own", "beside"))
-            .drop("own", "beside", "members"))
+            .drop("own", "beside", "classes", "shingles"))
+
+
+def _joined(grouped: DataFrame, compare) -> DataFrame:
+    """The links that a comparison finds within groups."""
+    return (grouped.repartition(*GROUP).sortWithinPartitions(*GROUP)
+            .mapInArrow(compare, "class bigint, linked bigint").distinct())
+
+
+def _blocks(links: DataFrame) -> DataFrame:
+    """Every linked class with its component as a group."""
+    found = connected_components(links, "class", "linked").select(F.col("node").alias("class"), F.col("component").alias("grp"))
+    return found.unionByName(found.select(F.col("grp").alias("class"), "grp").distinct())
 
 
 def shingle_components(spark: SparkSession, docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -194,25 +228,28 @@ def shingle_components(spark: SparkSession, docs: DataFrame, length: int = 5, pe
 
     described = stored(docs.mapInArrow(
         _describe(length, percent, frequencies),
-        "doc_id bigint, n_shingles bigint, class bigint, bitmap binary, rare array<bigint>"), "shingles")
+        "doc_id bigint, n_shingles bigint, class bigint, bitmap binary, "
+        "large array<struct<level: int, bitmap: binary>>, rare array<bigint>"), "shingles")
     filled = described.where("n_shingles > 0")
     classes = filled.groupBy("class", "n_shingles").agg(F.min("doc_id").alias("first_id"))
 
     # One row a class: that of its first document.
     leaders = stored(filled.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), "classes")
-    rare = leaders.select("class", F.explode(F.array_distinct("rare")).alias("grp"))
-    shared = rare.groupBy("grp").agg(F.count("*").alias("members")).where("members > 1")
-    groups = _dealt(rare.join(shared, "grp")).join(leaders.select("class", "n_shingles", "bitmap"), "class")
-    near = (groups.repartition(*GROUP).sortWithinPartitions(*GROUP)
-            .mapInArrow(_may_be_similar(percent), "class bigint, linked bigint").distinct())
-    blocks = connected_components(near, "class", "linked").select(F.col("node").alias("class"), F.col("component").alias("grp"))
-    blocks = blocks.unionByName(blocks.select(F.col("grp").alias("class"), "grp").distinct())
-
-    sizes = blocks.groupBy("grp").agg(F.count("*").alias("members"))
-    members = leaders.select("doc_id", "class").join(blocks.join(sizes, "grp"), "class")
-    texts = _dealt(members).join(docs, "doc_id").select(*GROUP, "class", "text")
-    links = (texts.repartition(*GROUP).sortWithinPartitions(*GROUP)
-             .mapInArrow(_are_similar(length, percent), "class bigint, linked bigint").distinct())
+    total = [F.count("*").alias("classes"), F.lit(0).alias("shingles")]
+    rare = leaders.select("class", F.lit(0).alias("level"), F.explode(F.array_distinct("rare")).alias("grp"))
+    shared = rare.groupBy("level", "grp").agg(*total).where("classes > 1")
+    groups = _dealt(rare, shared).join(leaders.select("class", "n_shingles", "bitmap"), "class")
+    blocks = _blocks(_joined(groups, _may_be_similar(percent)))
+
+    large = (leaders.join(blocks, "class").select("class", "grp", "n_shingles", F.explode("large").alias("own"))
+             .select("class", "grp", "n_shingles", "own.*"))
+    groups = _dealt(large, large.groupBy("level", "grp").agg(*total).where("classes > 1"))
+    blocks = _blocks(_joined(groups, _may_be_similar(percent)))
+
+    members = leaders.select("doc_id", "class", "n_shingles", F.lit(0).alias("level")).join(blocks, "class")
+    sizes = members.groupBy("level", "grp").agg(total[0], F.sum("n_shingles").alias("shingles"))
+    texts = _dealt(members, sizes).join(docs, "doc_id").select(*GROUP, "class", "n_shingles", "text")
+    links = _joined(texts, _are_similar(length, percent))
     firsts = leaders.select("class", F.col("doc_id").alias("first_id"))
     links = (links.join(firsts, "class").withColumnRenamed("first_id", "one").drop("class")
              .join(firsts.withColumnRenamed("class", "linked"), "linked"))
