@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional minus sign, digits, optional point and digits.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DIGITS_PATTERN = r"^[0-9]+$"
+DECIMAL_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
+DIGITS_PATTERN = r"\A[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -30,7 +30,7 @@ def parse_decimal_comma(text: str | Column, strict: bool = False) -> Column:
     normalised = comma_to_point(text)
     if strict:
         return normalised.cast("double")
-    return F.when(normalised.rlike(DECIMAL_PATTERN), normalised.cast("double"))
+    return F.when(normalised.rlike(DECIMAL_PATTERN), normalised.try_cast("double"))
 
 
 def parse_integer(text: str | Column) -> Column:

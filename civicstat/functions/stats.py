@@ -1,8 +1,10 @@
 """Aggregate expressions for correlation and least squares.
 
 Spark's ``corr`` raises a division by zero on a constant column under ANSI
-mode, so Pearson's r is built from the ``regr_*`` central moments with a safe
-division: it is null for fewer than two complete pairs or a constant side.
+mode, so Pearson's r is built from the ``regr_*`` central moments: it is null
+for fewer than two complete pairs or a constant side. A side is constant when
+its minimum equals its maximum. Its moments don't tell, as merging partial
+averages leaves rounding errors in them.
 """
 
 from __future__ import annotations
@@ -15,10 +17,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def varies(value: str | Column, other: str | Column | None = None) -> Column:
+    """Whether a column has different values, over the rows where ``other`` is known too."""
+    value = _col(value)
+    if other is not None:
+        value = F.when(_col(other).isNotNull(), value)
+    return F.coalesce(F.min(value) < F.max(value), F.lit(False))
+
+
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson's r over rows where both x and y are non-null; null if undefined."""
     x, y = _col(x), _col(y)
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    return F.when(varies(x, y) & varies(y, x), r)
 
 
 def pair_count(x: str | Column, y: str | Column) -> Column:
@@ -29,7 +40,7 @@ def pair_count(x: str | Column, y: str | Column) -> Column:
 def ols_slope(x: str | Column, y: str | Column) -> Column:
     """Least-squares slope of y on x; 0 when x is constant over the pairs."""
     x, y = _col(x), _col(y)
-    return F.coalesce(F.try_divide(F.regr_sxy(y, x), F.regr_sxx(y, x)), F.lit(0.0))
+    return F.when(varies(x, y), F.try_divide(F.regr_sxy(y, x), F.regr_sxx(y, x))).otherwise(F.lit(0.0))
 
 
 def ols_intercept(x: str | Column, y: str | Column) -> Column:

@@ -37,13 +37,11 @@ def _dec(c: Column) -> Column:
 
 def replicate_moments(weighted: DataFrame, x: str, y: str) -> DataFrame:
     """Per replicate: exact weighted sums and the centred cross moments."""
-    # Long sums are exact and several times faster than decimal ones. Under ANSI mode an
-    # overflow raises instead of wrapping; it needs n * 8 * x^2 above 9.2e18, far beyond
-    # per-precinct counts.
+    # Sums of squares pass the range of a long on large tables; decimal ones stay exact.
     w, xv, yv = F.col("w"), F.col(x), F.col(y)
     sums = weighted.groupBy("b").agg(
         F.sum(w).alias("W"), F.sum(w * xv).alias("Sx"), F.sum(w * yv).alias("Sy"),
-        F.sum(w * xv * xv).alias("Sxx"), F.sum(w * xv * yv).alias("Sxy"), F.sum(w * yv * yv).alias("Syy"),
+        F.sum((w * xv * xv).cast("decimal(20,0)")).alias("Sxx"), F.sum((w * xv * yv).cast("decimal(20,0)")).alias("Sxy"), F.sum((w * yv * yv).cast("decimal(20,0)")).alias("Syy"),
     )
     return sums.select(
         "b", "W", "Sx", "Sy",
@@ -69,7 +67,7 @@ def bootstrap_pearson_interval(df: DataFrame, key: str, x: str, y: str,
     interval = exact_percentiles(r_b, "r_b", [tail, 1 - tail], ["lower", "upper"], count_name="replicates",
                                  bracketed=False)
     r = df.agg(pearson(x, y).alias("r"))
-    return r.select("r", interval.select("replicates").scalar().alias("replicates"),
+    return r.select("r", F.coalesce(interval.select("replicates").scalar(), F.lit(0).cast("bigint")).alias("replicates"),
                     interval.select("lower").scalar().alias("lower"),
                     interval.select("upper").scalar().alias("upper"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicstat.functions.hashing import DEFAULT_SEED, hex_prefix_value, seeded_hash
-from civicstat.functions.stats import ols_intercept, ols_slope
+from civicstat.functions.stats import ols_intercept, ols_slope, varies
 
 # Hash buckets used to number rows globally without a single-task window.
 POSITION_BUCKETS_HEX_DIGITS = 3
@@ -66,14 +66,18 @@ def fold_assignment(df: DataFrame, key: str, folds: int, seed: int = DEFAULT_SEE
             .drop("_position"))
 
 
+def _scale(x: str) -> F.Column:
+    """Population standard deviation, or 1 for a constant column; null without values."""
+    spread = F.stddev_pop(F.col(x).cast("double"))
+    return F.when(varies(x) | spread.isNull(), spread).otherwise(F.lit(1.0))
+
+
 def scaler_fit(train: DataFrame, x: str) -> DataFrame:
     """Mean and population standard deviation of x (scale 1 when it is 0)."""
     return train.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_train"),
         F.avg(F.col(x).cast("double")).alias("mean"),
-        F.stddev_pop(F.col(x).cast("double")).alias("_sd"),
-    ).select("n_train", "mean",
-             F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd")).alias("scale"))
+        _scale(x).alias("scale"))
 
 
 def scaler_transform(df: DataFrame, scaler: DataFrame, x: str, z: str = "z") -> DataFrame:
@@ -116,7 +120,7 @@ def r2_score_aggs(y: str, prediction: str) -> list:
     sse = F.sum(F.pow(F.col(y) - F.col(prediction), 2))
     sst = F.var_pop(F.col(y).cast("double")) * n
     r2 = (F.when(n < 2, F.lit(None).cast("double"))
-          .when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+          .when(~varies(y), F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
           .otherwise(1 - sse / sst))
     return [n.cast("bigint").alias("n_test"), r2.alias("r2")]
 
@@ -155,8 +159,7 @@ def kfold_r2(df: DataFrame, key: str, x: str, y: str, folds: int = 5,
     others = F.array(*[F.lit(k) for k in range(folds)])
     train = assigned.select(F.explode(F.filter(others, lambda k: k != F.col("fold"))).alias("k"), x, y)
     scalers = (train.groupBy("k").agg(F.avg(F.col(x).cast("double")).alias("mean"),
-                                      F.stddev_pop(F.col(x).cast("double")).alias("_sd"))
-               .select("k", "mean", F.when(F.col("_sd") == 0, 1.0).otherwise(F.col("_sd")).alias("scale")))
+                                      _scale(x).alias("scale")))
     # At most `folds` rows: a fixed bound.
     scalers = F.broadcast(scalers)
     zt = train.join(scalers, "k").withColumn("z", (F.col(x).cast("double") - F.col("mean")) / F.col("scale"))

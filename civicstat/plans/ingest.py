@@ -15,6 +15,7 @@ from civicstat.functions.text import charset_column
 from civicstat.operators.lines import (INCIDENTS, LAYOUTS, PAYMENTS, VOTES, amount_fields, classify_lines,
                                        quarantine_rows, typed_rows)
 from civicstat.operators.versions import path_exists
+from civicstat.schemas import RAW_CSV_LINES, SOURCE_FILES
 from civicstat.session import fresh_dir, output_dir
 from civicstat.tables import read_table
 
@@ -125,7 +126,9 @@ def load_manifest_files(spark: SparkSession, source_dir: str, out_dir: str | Non
     ledger_path = f"{out_dir}/_ledger"
     ledger = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path) if path_exists(spark, ledger_path)
               else spark.createDataFrame([], LEDGER_SCHEMA))
+    # A file whose lines have not arrived yet stays out of the ledger, and is looked at again next time.
     pending = (manifest.join(routes.filter(F.col("reader") == "csv").select("file_id"), "file_id", "left_semi")
+               .join(lines.select("file_id").distinct(), "file_id", "left_semi")
                .join(ledger.select("file_id"), "file_id", "left_anti")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if pending.limit(1).count():
@@ -151,11 +154,12 @@ def load_manifest_files(spark: SparkSession, source_dir: str, out_dir: str | Non
                 classified.unpersist()
     finally:
         pending.unpersist()
-    done = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+    recorded = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path) if path_exists(spark, ledger_path) else ledger
+    done = (recorded
             .groupBy("file_id").agg(F.first("status").alias("_status"), F.first("good").alias("_good"),
                                     F.first("bad").alias("_bad")))
     report = routes.join(done, "file_id", "left")
-    status = (F.when(F.col("reader") == "csv", F.col("_status"))
+    status = (F.when(F.col("reader") == "csv", F.coalesce("_status", F.lit("empty")))
               .when(F.col("reader") == "excel", "skipped").otherwise("unsupported"))
     return report.select("file_id", "dataset", status.alias("status"),
                          F.coalesce(F.col("_good"), F.lit(0)).cast("bigint").alias("good"),
@@ -174,11 +178,14 @@ def manifest_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir}/_ledger").filter(F.col("load").isNotNull())
     loads = sorted(r["load"] for r in ledger.select("load").distinct().collect())
     names = [TABLE_NAMES[d] for d in LAYOUTS] + ["quarantine"]
+    # Read with declared types: a load without rows of one kind leaves no file to tell them.
+    nothing = classify_lines(spark.createDataFrame([], RAW_CSV_LINES), spark.createDataFrame([], SOURCE_FILES))
+    schemas = {TABLE_NAMES[d]: typed_rows(nothing, d).schema for d in LAYOUTS} | {"quarantine": quarantine_rows(nothing).schema}
     out = {}
     for name in names:
         parts = []
         for load in loads:
-            rows = spark.read.parquet(f"{out_dir}/loads/{load}/{name}")
+            rows = spark.read.schema(schemas[name]).parquet(f"{out_dir}/loads/{load}/{name}")
             mine = ledger.filter(F.col("load") == load).select("file_id")
             parts.append(rows.join(mine, "file_id", "left_semi"))
         table = parts[0] if parts else None

@@ -148,11 +148,11 @@ def payment_concentration_by_state(spark: SparkSession, source_dir: str) -> Data
     totals = municipality_totals(payments(spark, source_dir)).select(TOWN, "total")
     towns = broadcast_if_small(read_table(spark, source_dir, "municipalities").select("cd_municipio", "sg_uf"))
     placed = totals.join(towns, totals[TOWN] == towns["cd_municipio"], "inner")
-    state_total = F.sum("total").over(Window.partitionBy("sg_uf"))
+    state_total = F.sum(F.col("total").cast("decimal(18,2)")).over(Window.partitionBy("sg_uf")).cast("double")
     shares = placed.withColumn("_share", F.when(state_total > 0, F.col("total") / state_total))
     return shares.groupBy("sg_uf").agg(
         F.count(F.lit(1)).cast("bigint").alias("municipalities"),
-        F.sum("total").alias("total"),
+        exact_sum_to_cent("total").alias("total"),
         F.max("_share").alias("top_share"),
         F.sum(F.col("_share") * F.col("_share")).alias("herfindahl"))
 

@@ -105,6 +105,8 @@ def as_local_path(path: str) -> str:
         return path[len("file://"):]
     if path.startswith("file:"):
         return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"{path} can't be opened as a local file; name a folder that every executor has mounted")
     return path
 
 

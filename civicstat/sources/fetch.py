@@ -42,6 +42,9 @@ def _fetch_one(url: str, dest: str) -> int:
     return size
 
 
+MOST_TASKS = 10_000
+
+
 def fetch_to_shared(urls: DataFrame, dest_dir: str) -> DataFrame:
     """Copy every (file_id, url) to ``dest_dir/<file_id>/<name>`` and list the copies.
 
@@ -64,8 +67,8 @@ def fetch_to_shared(urls: DataFrame, dest_dir: str) -> DataFrame:
                 out.append((int(file_id), url, dest, size))
             yield pd.DataFrame(out, columns=["file_id", "url", "path", "bytes"])
 
-    n = max(1, urls.rdd.getNumPartitions())
-    spread = urls.select("file_id", "url").repartition(max(n, 8), "file_id")
+    # A task for each file, up to a number that any cluster keeps busy.
+    spread = urls.select("file_id", "url").repartition(min(max(urls.count(), 1), MOST_TASKS))
     return spread.mapInPandas(fetch, FETCHED_SCHEMA)
 
 
