@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstat.functions.text import charset_column
+from civicstat.functions.text import LATIN1, UTF8, charset_column
 from civicstat.operators.lines import (INCIDENTS, LAYOUTS, PAYMENTS, VOTES, amount_fields, classify_lines,
                                        quarantine_rows, typed_rows)
 from civicstat.operators.versions import path_exists
@@ -83,6 +83,41 @@ def parse_decimal_comma(spark: SparkSession, source_dir: str) -> DataFrame:
     return amount_fields(classify_lines(lines, manifest, (PAYMENTS,)))
 
 
+# The spellings of each charset that publishers are asked to use, in any case.
+DECLARED_SPELLINGS = {LATIN1: ("latin 1", "latin1", "iso-8859-1"), UTF8: ("utf-8", "utf8")}
+
+
+def audit_file_charsets(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The charset that each published file is really in, next to the declared one.
+
+    A file is UTF-8 if all its lines are valid in it, Latin-1 if one is not,
+    and ``ascii`` if it reads the same either way. The manifest with the
+    charsets put right is written as a table.
+    """
+    out_dir = out_dir or fresh_dir(output_dir(spark, "manifest_charsets", source_dir))
+    lines, manifest = raw_inputs(spark, source_dir)
+    text = F.col("line").cast("string")
+    valid = F.is_valid_utf8(text)
+    # Only ASCII text has as many bytes as characters; invalid bytes have no sure length.
+    plain = valid & (F.octet_length(text) == F.char_length(text))
+    found = lines.groupBy("file_id").agg(F.count_if(~plain).alias("non_ascii_lines"), F.every(valid).alias("valid"))
+    named = F.lower("charset")
+    declared = F.when(named.isNull(), UTF8)
+    for charset, spellings in DECLARED_SPELLINGS.items():
+        declared = declared.when(named.isin(*spellings), charset)
+    detected = F.when(F.col("non_ascii_lines") == 0, "ascii").when(F.col("valid"), UTF8).otherwise(LATIN1)
+    audit = manifest.join(found, "file_id").select("file_id", "dataset", declared.alias("declared"),
+                                                   detected.alias("detected"), "non_ascii_lines")
+    audit = audit.withColumn("misdeclared", (F.col("detected") != "ascii") &
+                             ~F.col("detected").eqNullSafe(F.col("declared")))
+    audit.write.parquet(f"{out_dir}/audit")
+    audit = spark.read.schema(audit.schema).parquet(f"{out_dir}/audit")
+    wrong = audit.filter("misdeclared").select("file_id", "detected")
+    (manifest.join(wrong, "file_id", "left").withColumn("charset", F.coalesce("detected", "charset"))
+     .select(*manifest.columns).write.parquet(f"{out_dir}/source_files"))
+    return audit
+
+
 def manifest_routes(manifest: DataFrame) -> DataFrame:
     """Route each manifest file to a reader by its normalised format name.
 

@@ -204,6 +204,29 @@ SELECT grid.g, grid.x_g, quantile_cont(intercept + slope * grid.x_g, 0.025) AS l
 FROM grid, lines GROUP BY grid.g, grid.x_g
 """
 
+def _monthly(measure: str) -> str:
+    return f"""
+    SELECT cisp, ano, mes, '{measure}' AS measure, max({measure}) AS value
+    FROM (SELECT *, rank() OVER (PARTITION BY cisp, ano, mes ORDER BY atualizado_em DESC) AS age
+          FROM precinct_monthly WHERE cisp IS NOT NULL) p
+    WHERE age = 1 GROUP BY cisp, ano, mes HAVING max({measure}) IS NOT NULL"""
+
+
+PRECINCT_OUTLIERS = f"""
+WITH counts AS ({_monthly('roubo_veiculo')} UNION ALL {_monthly('recuperacao_veiculos')}),
+near AS (SELECT a.cisp, a.ano, a.mes, a.measure, a.value, list(b.value) AS near, median(b.value) AS m
+         FROM counts a JOIN counts b ON a.cisp = b.cisp AND a.measure = b.measure
+          AND abs(12 * (a.ano - b.ano) + a.mes - b.mes) <= 6
+         GROUP BY ALL),
+spread AS (SELECT *, list_median([abs(v - m) for v in near]) AS d FROM near),
+first_cut AS (SELECT cisp FROM ({TOTALS_T0}) t WHERE cisp NOT IN (SELECT cisp FROM ({T1}) k)),
+second_cut AS (SELECT cisp FROM ({T1}) t
+               WHERE y >= (SELECT quantile_cont(CAST(y AS DOUBLE), 0.99) FROM ({T1}) q))
+SELECT cisp, ano, mes, measure, value, m AS rolling_median, value - m AS deviation,
+       CASE WHEN cisp IN (SELECT cisp FROM first_cut) THEN 'first'
+            WHEN cisp IN (SELECT cisp FROM second_cut) THEN 'second' END AS removed_by
+FROM spread WHERE len(near) >= 7 AND abs(value - m) > 3 * greatest(1, 1.4826 * d)"""
+
 QUERIES: dict[str, str] = {
     "sum_by_key": STATE_TOTALS,
     "sum_by_keys": RUNOFF_TOTALS,
@@ -428,6 +451,46 @@ QUERIES: dict[str, str] = {
               FROM (SELECT codigo_municipio_siafi, {MONEY} AS total FROM benefit_payments GROUP BY 1) t
               JOIN municipalities m ON m.cd_municipio = t.codigo_municipio_siafi) s
         GROUP BY sg_uf""",
+    "vote_payment_correlation_per_capita": f"""
+        SELECT NM_VOTAVEL AS grp, CAST(count(*) AS BIGINT) AS n, {_r('v', 'p')} AS r
+        FROM (SELECT j.NM_VOTAVEL, j.QT_VOTOS / i.people AS v, j.valor_parcela / i.people AS p
+              FROM ({JOINED}) j
+              JOIN (SELECT sg_uf, sum(populacao) AS people
+                    FROM municipalities JOIN municipality_population USING (cd_municipio) GROUP BY sg_uf) i
+                ON i.sg_uf = j.SG_UF AND i.people > 0) s
+        GROUP BY NM_VOTAVEL""",
+    "payment_share_by_municipality_size": f"""
+        SELECT band, CAST(count(*) AS BIGINT) AS municipalities,
+               CAST(coalesce(sum(populacao), 0) AS BIGINT) AS inhabitants, coalesce(sum(total), 0) AS payments,
+               coalesce(sum(total), 0) / sum(sum(total)) OVER () AS payment_share,
+               coalesce(sum(populacao), 0) / sum(sum(populacao)) OVER () AS population_share
+        FROM (SELECT populacao, total,
+                     CASE WHEN populacao IS NULL THEN 'unknown' WHEN populacao <= 5000 THEN '0-5000'
+                          WHEN populacao <= 10000 THEN '5001-10000' WHEN populacao <= 20000 THEN '10001-20000'
+                          WHEN populacao <= 50000 THEN '20001-50000' WHEN populacao <= 100000 THEN '50001-100000'
+                          WHEN populacao <= 500000 THEN '100001-500000' ELSE '500001+' END AS band
+              FROM municipality_population m
+              FULL JOIN (SELECT codigo_municipio_siafi, {MONEY} AS total FROM benefit_payments GROUP BY 1) t
+                ON t.codigo_municipio_siafi = m.cd_municipio) s
+        GROUP BY band""",
+    "municipality_profile": f"""
+        SELECT m.cd_municipio, m.nm_municipio, m.sg_uf, i.populacao AS inhabitants,
+               coalesce(p.total, 0) AS payments, coalesce(p.people, 0) AS beneficiaries,
+               CASE WHEN i.populacao > 0 THEN coalesce(p.total, 0) / i.populacao END AS payments_per_inhabitant,
+               CAST(coalesce(v.votes, 0) AS BIGINT) AS runoff_votes,
+               CASE WHEN v.votes > 0 THEN coalesce(v.votes_13, 0) / v.votes END AS share_13,
+               CAST(r.robberies AS BIGINT) AS vehicle_robberies
+        FROM municipalities m
+        LEFT JOIN municipality_population i USING (cd_municipio)
+        LEFT JOIN (SELECT codigo_municipio_siafi AS cd_municipio, {MONEY} AS total,
+                          count(DISTINCT nis_favorecido) AS people
+                   FROM benefit_payments GROUP BY 1) p USING (cd_municipio)
+        LEFT JOIN (SELECT CD_MUNICIPIO AS cd_municipio, sum(QT_VOTOS) AS votes,
+                          sum(QT_VOTOS) FILTER (NR_VOTAVEL = 13) AS votes_13
+                   FROM vote_tallies WHERE {RUNOFF} GROUP BY 1) v USING (cd_municipio)
+        LEFT JOIN (SELECT mcirc AS cd_municipio, coalesce(sum(roubo_veiculo), 0) AS robberies
+                   FROM precinct_monthly GROUP BY 1) r USING (cd_municipio)""",
+    "precinct_outlier_flags": PRECINCT_OUTLIERS,
     "kfold_r2": KFOLD,
     "bootstrap_pearson_interval": BOOTSTRAP_INTERVAL,
     "trend_band": TREND_BAND,

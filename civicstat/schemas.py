@@ -40,6 +40,8 @@ RAW_CSV_LINES = _struct(("file_id", L), ("line_no", L), ("line", B))
 
 MUNICIPALITIES = _struct(("cd_municipio", L), ("nm_municipio", S), ("sg_uf", S))
 
+MUNICIPALITY_POPULATION = _struct(("cd_municipio", L), ("populacao", L))
+
 CANDIDATES = _struct(
     ("SQ_CANDIDATO", L), ("ANO_ELEICAO", L), ("DS_CARGO", S), ("NR_VOTAVEL", L),
     ("NM_CANDIDATO", S), ("NM_VOTAVEL", S), ("SG_PARTIDO", S),
@@ -52,6 +54,7 @@ TABLES: dict[str, T.StructType] = {
     "source_files": SOURCE_FILES,
     "raw_csv_lines": RAW_CSV_LINES,
     "municipalities": MUNICIPALITIES,
+    "municipality_population": MUNICIPALITY_POPULATION,
     "candidates": CANDIDATES,
 }
 

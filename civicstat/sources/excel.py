@@ -19,6 +19,7 @@ from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicstat.session import ship_package
@@ -81,11 +82,56 @@ def first_sheet_rows(data: bytes) -> list[list[object]]:
     return rows
 
 
-def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType,
+def _opened(path: str, content: bytes) -> list[list[object]]:
+    try:
+        return first_sheet_rows(bytes(content))
+    except Exception as exc:
+        raise RuntimeError(f"cannot read workbook {path}: {exc}") from exc
+
+
+# What a column may hold, from the narrowest type to the widest.
+EMPTY, WHOLE, FRACTION, TEXT = range(4)
+COLUMN_TYPES = {EMPTY: T.StringType(), WHOLE: T.LongType(), FRACTION: T.DoubleType(), TEXT: T.StringType()}
+
+
+def _cell_kind(value: object) -> int:
+    if value is None:
+        return EMPTY
+    if isinstance(value, (str, bool)):
+        return TEXT
+    return WHOLE if isinstance(value, int) else FRACTION
+
+
+def infer_schema(files: DataFrame) -> T.StructType:
+    """Column names from the header rows, and the widest type that any workbook needs.
+
+    Text cells make a string column even where they look like numbers.
+    Numeric cells make whole numbers unless one has a fraction.
+    """
+    def kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                header, *rows = _opened(path, content) or [[]]
+                widest = [max((_cell_kind(r[i]) for r in rows if i < len(r)), default=EMPTY)
+                          for i in range(len(header))]
+                yield pd.DataFrame({"name": [str(h) if h is not None else "" for h in header],
+                                    "position": range(len(header)), "kind": widest})
+
+    found = (files.select("path", "content").mapInPandas(kinds, "name string, position int, kind int")
+             .groupBy("name").agg(F.min("position").alias("position"), F.max("kind").alias("kind"))
+             .orderBy("position", "name").collect())
+    return T.StructType([T.StructField(c["name"], COLUMN_TYPES[c["kind"]]) for c in found])
+
+
+def read_workbooks(spark: SparkSession, folder: str | list[str], schema: T.StructType | None = None,
                    pattern: str = "*.xlsx") -> DataFrame:
-    """One table from the first sheet of every workbook in ``folder``."""
+    """One table from the first sheet of every workbook in ``folder``.
+
+    Without a schema, the workbooks are read once more for names and types.
+    """
     ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    schema = schema or infer_schema(files)
     names = [f.name for f in schema.fields]
     kinds = {f.name: f.dataType for f in schema.fields}
 
@@ -103,10 +149,7 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType,
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                try:
-                    rows = first_sheet_rows(bytes(content))
-                except Exception as exc:
-                    raise RuntimeError(f"cannot read workbook {path}: {exc}") from exc
+                rows = _opened(path, content)
                 if not rows:
                     continue
                 header = [str(h) if h is not None else "" for h in rows[0]]
@@ -121,7 +164,7 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType,
                     for n in names:
                         i = position[n]
                         out[n].append(convert(r[i] if i < len(r) else None, kinds[n]))
-                frame = pd.DataFrame(out, columns=names)
+                frame = pd.DataFrame(out, columns=names, dtype=object)
                 for n in names:
                     if isinstance(kinds[n], (T.LongType, T.IntegerType)):
                         frame[n] = frame[n].astype("Int64")

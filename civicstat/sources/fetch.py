@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import os
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from civicstat.session import as_local_path, ship_package
+from civicstat.session import as_local_path, run_dir, ship_package
 
 CHUNK = 1 << 20
 LINE_BATCH = 10_000
@@ -30,7 +30,8 @@ LINE_SCHEMA = "file_id long, line_no long, line binary"
 def _fetch_one(url: str, dest: str) -> int:
     os.makedirs(os.path.dirname(dest), exist_ok=True)
     size = 0
-    part = dest + ".part"
+    # Spark ignores hidden files, so a copy that was never finished is not read.
+    part = os.path.join(os.path.dirname(dest), f".{os.path.basename(dest)}.part")
     with urllib.request.urlopen(url, timeout=120) as src, open(part, "wb") as out:
         while True:
             chunk = src.read(CHUNK)
@@ -72,6 +73,14 @@ def fetch_to_shared(urls: DataFrame, dest_dir: str) -> DataFrame:
     return spread.mapInPandas(fetch, FETCHED_SCHEMA)
 
 
+def fetch_files(spark: SparkSession, urls: Sequence[str]) -> str:
+    """Fetch files now and return the pattern of the folders that hold the copies."""
+    work = run_dir(spark, "fetched")
+    listed = spark.createDataFrame(list(enumerate(urls)), "file_id long, url string")
+    fetch_to_shared(listed, f"{work}/files").write.parquet(f"{work}/listing")
+    return f"{work}/files/*"
+
+
 def file_lines(fetched: DataFrame) -> DataFrame:
     """Physical lines of fetched files as (file_id, line_no, bytes without the newline).
 

@@ -1,4 +1,4 @@
-"""Read one published file by its format name, as a loader of published data does.
+"""Read published files by their format name, as a loader of published data does.
 
 ``csv`` goes to the CSV reader with the given separator and charset (types
 inferred and widened unless a schema is given), ``excel`` to the workbook
@@ -9,12 +9,17 @@ a silent empty result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from civicstat.sources.excel import read_workbooks
+from civicstat.sources.fetch import fetch_files
 from civicstat.sources.files import read_csv, read_parquet
 
+# Addresses that are fetched. Spark reads all others, such as hdfs:// or s3a://, by itself.
+URL_STARTS = ("http://", "https://", "ftp://", "file://")
 FORMATS = ("csv", "excel", "parquet")
 
 
@@ -25,14 +30,21 @@ def normalise_format(name: str | None) -> str:
     return key
 
 
-def load_file(spark: SparkSession, path: str, fmt: str, separator: str = ";", charset: str | None = "utf-8",
-              schema: T.StructType | None = None, null_token: str | None = None) -> DataFrame:
-    """Read ``path`` (a file or folder) by its format name."""
+def load_file(spark: SparkSession, path: str | Sequence[str], fmt: str, separator: str = ";",
+              charset: str | None = "utf-8", schema: T.StructType | None = None,
+              null_token: str | None = "NA") -> DataFrame:
+    """Read files, folders or URLs by their format name.
+
+    URLs are fetched to the shared folder first, and one that can't be read
+    fails the job. Without a schema, names come from the header and types
+    from all files together.
+    """
     kind = normalise_format(fmt)
+    paths = [path] if isinstance(path, str) else list(path)
+    if all(p.lower().startswith(URL_STARTS) for p in paths):
+        paths = [fetch_files(spark, paths)]
     if kind == "csv":
-        return read_csv(spark, path, charset=charset, separator=separator, schema=schema, null_token=null_token)
+        return read_csv(spark, paths, charset=charset, separator=separator, schema=schema, null_token=null_token)
     if kind == "excel":
-        if schema is None:
-            raise ValueError("reading workbooks needs a schema naming the header columns")
-        return read_workbooks(spark, path, schema)
-    return read_parquet(spark, path, schema)
+        return read_workbooks(spark, paths, schema)
+    return read_parquet(spark, paths, schema)

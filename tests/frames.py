@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("benefit_payments", "vote_tallies", "precinct_monthly", "source_files", "raw_csv_lines",
-          "municipalities", "candidates")
+          "municipalities", "municipality_population", "candidates")
 
 
 def data_root() -> str:

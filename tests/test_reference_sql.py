@@ -9,7 +9,7 @@ import os
 import pytest
 
 import frames
-from civicstat.plans import ingest, payments, precincts, reference_sql, studies, votes
+from civicstat.plans import ingest, monthly, municipal, payments, precincts, reference_sql, studies, votes
 
 JOBS = {
     "sum_by_key": payments.sum_by_key,
@@ -57,6 +57,10 @@ JOBS = {
     "vote_share_payment_correlation": studies.vote_share_payment_correlation,
     "payment_concentration_by_state": payments.payment_concentration_by_state,
     "vote_payment_rank_correlation": studies.vote_payment_rank_correlation,
+    "vote_payment_correlation_per_capita": municipal.vote_payment_correlation_per_capita,
+    "payment_share_by_municipality_size": municipal.payment_share_by_municipality_size,
+    "municipality_profile": municipal.municipality_profile,
+    "precinct_outlier_flags": monthly.precinct_outlier_flags,
     "load_table": ingest.load_table,
     "kfold_r2": precincts.kfold_r2,
     "bootstrap_pearson_interval": precincts.bootstrap_pearson_interval,
