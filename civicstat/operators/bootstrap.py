@@ -65,7 +65,7 @@ def bootstrap_pearson_interval(df: DataFrame, key: str, x: str, y: str,
     tail = (1 - level) / 2
     # One value per replicate: a bounded set, resolved directly.
     interval = exact_percentiles(r_b, "r_b", [tail, 1 - tail], ["lower", "upper"], count_name="replicates",
-                                 bracketed=False)
+                                 sliced=False)
     r = df.agg(pearson(x, y).alias("r"))
     return r.select("r", F.coalesce(interval.select("replicates").scalar(), F.lit(0).cast("bigint")).alias("replicates"),
                     interval.select("lower").scalar().alias("lower"),
@@ -107,5 +107,5 @@ def trend_band(df: DataFrame, key: str, x: str, y: str, points: int = 100,
     tail = (1 - level) / 2
     # One prediction per replicate and grid point: at most `replicates` values per point.
     band = exact_percentiles(preds, "y_b", [tail, 1 - tail], ["lower", "upper"], groups=["g"],
-                             count_name=None, bracketed=False)
+                             count_name=None, sliced=False)
     return grid.join(band, "g", "left").select("g", "x_g", "lower", "upper")

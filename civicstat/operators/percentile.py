@@ -13,24 +13,13 @@ then reads only those distinct values with their frequencies.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Groups with at most this many values are resolved from all their distinct values at once.
-SMALL_GROUP_VALUES = 100_000
-# Rank accuracy of the approximate pass that brackets the order statistics of larger groups.
-BRACKET_ACCURACY = 10_000
-
-
-def keys_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def _from_all_values(df: DataFrame, value: str, probabilities: Sequence[float], names: Sequence[str],
                      keys: Sequence[str]) -> DataFrame:
     """Percentiles from (group, value) counts: memory per group is its number of distinct values."""
@@ -41,126 +30,89 @@ def _from_all_values(df: DataFrame, value: str, probabilities: Sequence[float],
     return counted.groupBy(*keys).agg(used.alias("_n"), *aggs)
 
 
-def _from_brackets(rows: DataFrame, stats: DataFrame, probabilities: Sequence[float], names: Sequence[str],
-                   keys: Sequence[str]) -> DataFrame:
-    """Exact percentiles of large groups from the values inside approximate brackets.
+def _value_slice(value: Column) -> Column:
+    """A whole number that never falls as the value grows: about 16 slices each time it doubles."""
+    return (F.signum(value) * F.floor(F.log2(F.abs(value) + 1) * 16)).cast("bigint")
+
+
+def _from_slices(df: DataFrame, value: str, probabilities: Sequence[float], names: Sequence[str],
+                 keys: Sequence[str]) -> DataFrame:
+    """Percentiles from (group, value) counts, with a group's values dealt out by value slice.
 
-    For each percentile i the approximate pass gives a value bracket
-    [lo_i, hi_i] around the two order statistics needed. One pass counts the
-    rows below every lo_i; a second keeps only rows inside some bracket,
-    tagged with its index, and counts them per distinct value. Running counts
-    over those few values give each value's rank range, from which the order
-    statistics are read. A percentile whose order statistics fall outside
-    its bracket comes out null, and ``_ok`` is false for that group.
+    The totals of the slices tell which of them hold the order statistics.
+    Only their values are ranked, each slice on its own.
     """
-    p_count = len(probabilities)
-    joined = rows.join(stats, keys_on(rows, stats, keys), "inner").select(
-        *[rows[k] for k in keys], "_v", "_q")
-    # _q holds [lo_0, hi_0, lo_1, hi_1, ...]: the bracket of percentile i is _q[2i] .. _q[2i + 1].
-    below = joined.groupBy(*keys).agg(*[F.sum(F.when(F.col("_v") < F.col("_q")[2 * i], 1).otherwise(0))
-                                        .alias(f"_below{i}") for i in range(p_count)])
-    hits = F.filter(F.array(*[F.lit(i) for i in range(p_count)]),
-                    lambda i: (F.col("_v") >= F.col("_q")[2 * i]) & (F.col("_v") <= F.col("_q")[2 * i + 1]))
-    inside = (joined.select(*keys, "_v", F.explode(hits).alias("_i"))
-              .groupBy(*keys, "_i", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    context = below.join(stats.select(*keys, "_n"), keys_on(below, stats, keys), "inner").select(
-        *[below[k] for k in keys], "_n", *[f"_below{i}" for i in range(p_count)])
-    below_i = F.element_at(F.array(*[F.col(f"_below{i}") for i in range(p_count)]), F.col("_i") + 1)
-    w = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (inside.join(context, keys_on(inside, context, keys), "inner")
-              .select(*[inside[k] for k in keys], "_i", "_v", "_c", "_n", below_i.alias("_below"))
-              .withColumn("_end", F.col("_below") + F.sum("_c").over(w) - 1)
-              .withColumn("_start", F.col("_end") - F.col("_c") + 1))
-    prob = F.element_at(F.array(*[F.lit(float(p)) for p in probabilities]), F.col("_i") + 1)
-    h = (F.col("_n") - 1).cast("double") * prob
-    k0, k1 = F.floor(h).cast("bigint"), F.ceil(h).cast("bigint")
-
-    def covers(k):
-        return (F.col("_start") <= k) & (k <= F.col("_end"))
-
-    picked = ranked.groupBy(*keys, "_i").agg(
-        F.max(F.when(covers(k0), F.col("_v"))).alias("_v0"),
-        F.max(F.when(covers(k1), F.col("_v"))).alias("_v1"),
-        F.first(h).alias("_h"))
-    # The same interpolation as Spark's percentile aggregate, so both paths agree to the bit.
-    lower, higher = F.floor("_h"), F.ceil("_h")
-    value = (F.when(lower == higher, F.col("_v0"))
-             .otherwise((higher - F.col("_h")) * F.col("_v0") + (F.col("_h") - lower) * F.col("_v1")))
-    found = picked.select(*keys, "_i", F.when(F.col("_v0").isNotNull() & F.col("_v1").isNotNull(), value)
-                          .alias("_value"))
-    wide = found.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, F.col("_value"))).alias(names[i])
-                                      for i in range(p_count)])
-    out = stats.select(*keys, "_n").join(wide, keys_on(stats, wide, keys), "left").select(
-        *[stats[k] for k in keys], "_n", *[wide[n] for n in names])
-    ok = F.lit(True)
-    for name in names:
-        ok = ok & F.col(name).isNotNull()
-    return out.withColumn("_ok", ok)
+    counted = (df.groupBy(*keys, value).agg(F.count(value).alias("_c"))
+               .withColumn("_slice", _value_slice(F.col(value))))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = counted.groupBy(*keys, "_slice").agg(F.sum("_c").alias("_in_slice")).select(
+        *keys, "_slice", "_in_slice", F.sum("_in_slice").over(group).alias("_n"),
+        F.coalesce(F.sum("_in_slice").over(earlier), F.lit(0)).alias("_before"))
+
+    def rank(p: float) -> Column:
+        return (F.col("_n") - 1).cast("double") * float(p)
+
+    def covers(first: Column, count: Column, k: Column) -> Column:
+        return (first <= k) & (k < first + count)
+
+    # The slice of the nulls stays, so that a group without values keeps its row.
+    needed = F.col("_slice").isNull()
+    for p in probabilities:
+        for k in (F.floor(rank(p)), F.ceil(rank(p))):
+            needed = needed | covers(F.col("_before"), F.col("_in_slice"), k)
+    needed = slices.filter(needed).select(*[F.col(k).alias(f"_of_{k}") for k in [*keys, "_slice"]], "_n", "_before")
+    within = Window.partitionBy(*keys, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    same_slice = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in [*keys, "_slice"]])
+    ranked = (counted.join(needed, same_slice)
+              .withColumn("_first", F.col("_before") + F.coalesce(F.sum("_c").over(within), F.lit(0))))
+    order_statistics = []
+    for p, name in zip(probabilities, names):
+        for side, k in (("_low", F.floor(rank(p))), ("_high", F.ceil(rank(p)))):
+            found = F.when(covers(F.col("_first"), F.col("_c"), k), F.col(value))
+            order_statistics.append(F.max(found).alias(name + side))
+    picked = ranked.groupBy(*keys).agg(F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias("_n"), *order_statistics)
+
+    def interpolated(p: float, name: str) -> Column:
+        h, low, high = rank(p), F.col(name + "_low"), F.col(name + "_high")
+        between = (F.ceil(h) - h) * low + (h - F.floor(h)) * high
+        return F.when(F.floor(h) == F.ceil(h), low).otherwise(between).alias(name)
+
+    return picked.select(*keys, "_n", *[interpolated(p, name) for p, name in zip(probabilities, names)])
 
 
 def exact_percentiles(df: DataFrame, value: str, probabilities: Sequence[float],
                       names: Sequence[str], groups: Sequence[str] = (),
-                      count_name: str | None = "n", small_group: int = SMALL_GROUP_VALUES,
-                      accuracy: int = BRACKET_ACCURACY, bracketed: bool = True) -> DataFrame:
+                      count_name: str | None = "n", sliced: bool = True) -> DataFrame:
     """Exact interpolated percentiles of a column, per group (or overall).
 
     Null values are skipped; a group without values keeps its row with null
     percentiles. ``count_name`` adds the number of values used.
 
-    No group's values are ever gathered in one task beyond ``small_group``
-    distinct values: groups up to that many values are resolved from their
-    (value, count) pairs; larger groups from narrow brackets found by an
-    approximate pass (see ``_from_brackets``), and any group whose bracket
-    misses falls back to its (value, count) pairs, so the result is exact.
-
-    ``bracketed=False`` skips the approximate pass and resolves every group
-    from its (value, count) pairs: for inputs whose distinct values are
-    bounded by nature (one total per precinct, one statistic per replicate).
+    The rows are read once and counted per value. ``sliced=False`` then leaves
+    all distinct values of a group to one task, for inputs that have few by
+    nature (one total per precinct, one statistic per replicate).
     """
-    keys = list(groups) or ["_all"]
-    rows = df.select(*[F.col(g) for g in groups], *([] if groups else [F.lit(0).alias("_all")]),
-                     F.col(value).cast("double").alias("_v"))
-    if not bracketed:
-        out = _from_all_values(rows, "_v", probabilities, names, keys)
-        cols = [F.col(g) for g in groups] + ([F.col("_n").alias(count_name)] if count_name else [])
-        return out.select(*cols, *[F.col(n) for n in names])
-    margin = 2.0 / accuracy
-    qs = []
-    for p in probabilities:
-        qs += [max(0.0, p - margin), min(1.0, p + margin)]
-    stats = rows.groupBy(*keys).agg(F.count("_v").cast("bigint").alias("_n"),
-                                    F.percentile_approx("_v", qs, accuracy).alias("_q"))
-    small = stats.filter(F.col("_n") <= small_group).select(*keys)
-    large = stats.filter(F.col("_n") > small_group)
-    small_rows = rows.join(small, keys_on(rows, small, keys), "left_semi")
-    by_values = _from_all_values(small_rows, "_v", probabilities, names, keys)
-    bracketed = _from_brackets(rows.join(large.select(*keys), keys_on(rows, large, keys), "left_semi"),
-                               large, probabilities, names, keys)
-    missed = bracketed.filter(~F.col("_ok")).select(*keys)
-    fallback = _from_all_values(rows.join(missed, keys_on(rows, missed, keys), "left_semi"),
-                                "_v", probabilities, names, keys)
-    result = (by_values.unionByName(bracketed.filter(F.col("_ok")).drop("_ok"))
-              .unionByName(fallback))
-    cols = [F.col(g) for g in groups]
-    if count_name:
-        cols.append(F.col("_n").alias(count_name))
-    return result.select(*cols, *[F.col(n) for n in names])
-
-
-def percentile_cut(df: DataFrame, value: str, probability: float, bracketed: bool = False) -> Column:
+    keys = list(groups)
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v"))
+    out = (_from_slices if sliced else _from_all_values)(rows, "_v", probabilities, names, keys)
+    return out.select(*keys, *([F.col("_n").alias(count_name)] if count_name else []), *names)
+
+
+def percentile_cut(df: DataFrame, value: str, probability: float, sliced: bool = False) -> Column:
     """The exact percentile of a column as a scalar subquery column.
 
     Cuts are taken over per-key totals (one value per precinct), so by
-    default all distinct values are used directly; pass ``bracketed=True``
+    default all distinct values are used directly; pass ``sliced=True``
     for a cut over raw facts.
     """
-    return exact_percentiles(df, value, [probability], ["_cut"], count_name=None, bracketed=bracketed).scalar()
+    return exact_percentiles(df, value, [probability], ["_cut"], count_name=None, sliced=sliced).scalar()
 
 
 def filter_below_percentile(df: DataFrame, value: str, probability: float,
-                            bracketed: bool = False) -> DataFrame:
+                            sliced: bool = False) -> DataFrame:
     """Rows strictly below the column's own percentile; ties at the cutoff go."""
-    return df.filter(F.col(value) < percentile_cut(df, value, probability, bracketed))
+    return df.filter(F.col(value) < percentile_cut(df, value, probability, sliced))
 
 
 def trim_sequential(df: DataFrame, cuts: Sequence[tuple[str, float]]) -> DataFrame:

@@ -71,7 +71,7 @@ def sum_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 def percentile_exact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact 95th percentile of precinct robbery totals, with the number of totals."""
     t0 = precinct_totals(precincts(spark, source_dir))
-    return exact_percentiles(t0, "x", [FIRST_CUT], ["p95_x"], bracketed=False).select("n", "p95_x")
+    return exact_percentiles(t0, "x", [FIRST_CUT], ["p95_x"], sliced=False).select("n", "p95_x")
 
 
 def filter_below_percentile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -136,17 +136,17 @@ def test_codes_apply_with_null_kept(spark):
     assert got == [(1, 1), (2, None), (3, 0)]
 
 
-@pytest.mark.parametrize("accuracy", [50, 1_000_000])
-def test_bracketed_percentiles_equal_the_full_method(spark, accuracy):
-    import os
-    import frames
-    from civicstat.tables import read_table
-    rows = read_table(spark, os.path.join(frames.data_root(), "odd"), "benefit_payments").select("uf", "valor_parcela")
-    probs, names = [0.5, 0.9, 0.99], ["p50", "p90", "p99"]
-    full = {tuple(r) for r in exact_percentiles(rows, "valor_parcela", probs, names, ["uf"]).collect()}
-    # Every group takes the bracket path; a very fine accuracy makes brackets miss and fall back.
-    forced = exact_percentiles(rows, "valor_parcela", probs, names, ["uf"], small_group=0, accuracy=accuracy)
-    assert {tuple(r) for r in forced.collect()} == full
+def test_sliced_percentiles_equal_the_full_method(spark):
+    draws = [(g, v * 1.37 ** g - 40.0) for g in range(6) for v in range(7 ** g % 900 + 1)]
+    draws += [(1, None), (7, None), (None, 2.0), (8, -3.5), (8, -3.5), (8, 1e12)]
+    rows = spark.createDataFrame(draws, "g long, v double").repartition(7)
+    probs, names = [0.0, 0.5, 0.9, 0.99, 1.0], ["a", "b", "c", "d", "e"]
+    for groups in (["g"], []):
+        full = {tuple(r) for r in exact_percentiles(rows, "v", probs, names, groups, sliced=False).collect()}
+        sliced = [tuple(r) for r in exact_percentiles(rows, "v", probs, names, groups).collect()]
+        assert len(sliced) == len(full) and set(sliced) == full
+    none = exact_percentiles(rows.limit(0), "v", [0.5], ["p"])
+    assert [tuple(r) for r in none.collect()] == [(0, None)]
 
 
 def test_spearman_uses_average_ranks(spark):
