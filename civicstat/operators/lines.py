@@ -6,7 +6,8 @@ work is Spark SQL: each line is decoded by its file's charset, loses one
 trailing carriage return, is split on its file's separator outside double
 quotes, and is checked against its dataset's layout. Line 1, blank lines and
 repeats of a file's header are skipped; every other line is either good
-(typed row) or bad (quarantined with a reason).
+(typed row) or bad (quarantined with a reason). Both kinds are written in one
+pass over the lines.
 
 The manifest and the per-file header lines have one row per file, so they
 are broadcast after a size check and the line table is never shuffled by
@@ -15,8 +16,11 @@ file, which would put a large file in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicstat.functions.numbers import (DECIMAL_PATTERN, DIGITS_PATTERN, INTEGER_PATTERN, comma_to_point,
                                          parse_decimal_comma)
@@ -29,6 +33,12 @@ INCIDENTS, PAYMENTS, VOTES = "ocorrencias", "pagamentos", "votacao"
 LAYOUTS = {INCIDENTS: INCIDENT_LINE, PAYMENTS: PAYMENT_LINE, VOTES: VOTE_LINE}
 FIELD_COUNTS = {d: len(s.fields) for d, s in LAYOUTS.items()}
 
+QUARANTINE = "quarantine"
+_PLACE = [T.StructField("file_id", T.LongType()), T.StructField("line_no", T.LongType())]
+#: What is written of the lines: typed rows of each dataset, and bad lines.
+OUTCOMES = {d: T.StructType(_PLACE + layout.fields) for d, layout in LAYOUTS.items()} | {
+    QUARANTINE: T.StructType(_PLACE + [T.StructField(c, T.StringType()) for c in ("dataset", "reason", "text")])}
+
 
 def csv_files(manifest: DataFrame) -> DataFrame:
     """Manifest rows of csv files of a known dataset, with normalised charset and separator."""
@@ -40,7 +50,7 @@ def csv_files(manifest: DataFrame) -> DataFrame:
 
 
 def _field(i: int) -> Column:
-    return F.element_at(F.col("fields"), i + 1)
+    return F.get(F.col("fields"), i)
 
 
 def _int_ok(f: Column, allow_na: bool) -> Column:
@@ -72,7 +82,8 @@ def classify_lines(lines: DataFrame, manifest: DataFrame, datasets: tuple[str, .
     """One row per line of the chosen datasets' csv files with its outcome.
 
     Columns: file_id, line_no, dataset, text, fields, status ('skip', 'good'
-    or 'bad') and reason ('field_count' or 'bad_value' for bad lines).
+    or 'bad') and reason ('field_count' or 'bad_value' for bad lines, and
+    'unknown_charset' for those of a file whose charset can't be told).
     ``broadcast_files`` says whether the manifest is known to be small; by
     default its size is checked here.
     """
@@ -93,20 +104,21 @@ def classify_lines(lines: DataFrame, manifest: DataFrame, datasets: tuple[str, .
                  .otherwise(_values_ok(VOTES)))
     skip = ((F.col("line_no") == 1) | (F.trim(F.col("text")) == "") |
             F.col("text").eqNullSafe(F.col("_header")))
+    unknown = F.col("charset").isNull()
     return (with_header
             .withColumn("fields", split_csv_fields("text", F.col("separator")))
-            .withColumn("status", F.when(skip, "skip").when(count != expected_count, "bad")
+            .withColumn("status", F.when(skip, "skip").when(unknown | (count != expected_count), "bad")
                         .when(values_ok, "good").otherwise("bad"))
             .withColumn("reason", F.when(F.col("status") != "bad", F.lit(None).cast("string"))
-                        .when(count != expected_count, "field_count").otherwise("bad_value"))
+                        .when(unknown, "unknown_charset").when(count != expected_count, "field_count").otherwise("bad_value"))
             .select("file_id", "line_no", "dataset", "text", "fields", "status", "reason"))
 
 
-def typed_rows(classified: DataFrame, dataset: str) -> DataFrame:
-    """Good lines of one dataset as typed rows in its layout order, after file_id and line_no."""
-    layout = LAYOUTS[dataset]
+def _typed_values(dataset: str) -> list[Column]:
+    """The fields of a good line in its dataset's types; null on all other lines."""
+    mine = (F.col("status") == "good") & (F.col("dataset") == dataset)
     cols = []
-    for i, field in enumerate(layout.fields):
+    for i, field in enumerate(LAYOUTS[dataset].fields):
         f = _field(i)
         if dataset == PAYMENTS and field.name == "valor_parcela":
             value = F.when((f == "") | (f == "NA"), F.lit(None).cast("double")) \
@@ -115,14 +127,41 @@ def typed_rows(classified: DataFrame, dataset: str) -> DataFrame:
             value = _int_value(f)
         else:
             value = f
-        cols.append(value.cast(field.dataType).alias(field.name))
-    good = classified.filter((F.col("status") == "good") & (F.col("dataset") == dataset))
-    return good.select("file_id", "line_no", *cols)
+        cols.append(F.when(mine, value).cast(field.dataType).alias(field.name))
+    return cols
+
 
+def write_lines(classified: DataFrame, datasets: Sequence[str], out_dir: str, partition_by: str | None = None) -> None:
+    """Write good lines, typed, and bad lines with their reason in one pass.
 
-def quarantine_rows(classified: DataFrame) -> DataFrame:
-    return (classified.filter(F.col("status") == "bad")
-            .select("file_id", "line_no", "dataset", "reason", "text"))
+    Each line goes to the ``outcome`` partition of its dataset or of the
+    quarantine, and there to that of ``partition_by``, if given. Columns of
+    other datasets are null in a partition and take no room. ``read_lines``
+    reads one outcome.
+    """
+    good = F.col("status") == "good"
+    rows = classified.filter(F.col("status") != "skip").select(
+        "file_id", "line_no", *[value for d in datasets for value in _typed_values(d)], "dataset", "reason",
+        F.when(~good, F.col("text")).alias("text"), F.when(good, F.col("dataset")).otherwise(QUARANTINE).alias("outcome"))
+    parts = ["outcome", partition_by] if partition_by else ["outcome"]
+    if partition_by:
+        # Each partition gets a few files instead of one from every task; AQE splits a large one.
+        rows = rows.hint("rebalance", *parts)
+    rows.write.partitionBy(*parts).parquet(out_dir)
+
+
+def read_lines(spark: SparkSession, outcome: str, *folders: str, base: str | None = None) -> DataFrame:
+    """The typed rows of a dataset, or the quarantine, from folders of ``write_lines``.
+
+    Several folders are partitions of ``base``.
+    """
+    schema = OUTCOMES[outcome]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(T.StructType([*schema.fields, T.StructField("outcome", T.StringType())]))
+    if base:
+        reader = reader.option("basePath", base)
+    return reader.parquet(*folders).filter(F.col("outcome") == outcome).select(*schema.names)
 
 
 def amount_fields(classified: DataFrame) -> DataFrame:

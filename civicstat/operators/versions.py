@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def latest_version_rows(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -80,12 +81,6 @@ def new_attempt(table_dir: str, prefix: str, number: int) -> str:
     return f"{table_dir.rstrip('/')}/{prefix}={number:012d}-{uuid.uuid4().hex[:12]}"
 
 
-def mark_done(spark: SparkSession, folder: str, marker: str = "_DONE") -> None:
-    """Create an empty marker file, last, to show every table of an attempt is written."""
-    fs, path, jvm = _jvm_fs(spark, f"{folder.rstrip('/')}/{marker}")
-    fs.create(path, False).close()
-
-
 def list_snapshots(spark: SparkSession, table_dir: str) -> list[int]:
     """Numbers of the complete snapshots of a keyed table, ascending."""
     return list(numbered_attempts(spark, table_dir, "snapshot", "_SUCCESS"))
@@ -112,6 +107,15 @@ def read_before(spark: SparkSession, table_dir: str, number: int, schema) -> Dat
     return spark.read.schema(schema).parquet(snaps[max(snaps)])
 
 
+def read_appended(spark: SparkSession, table_dir: str, below: int, schema: T.StructType) -> DataFrame:
+    """Rows of all snapshots numbered under ``below``, for tables where each adds rows of its own."""
+    paths = [p for n, p in numbered_attempts(spark, table_dir, "snapshot", "_SUCCESS").items() if n < below]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    named = T.StructType([*schema.fields, T.StructField("snapshot", T.StringType())])
+    return spark.read.option("basePath", table_dir).schema(named).parquet(*paths).select(*schema.names)
+
+
 def write_snapshot(df: DataFrame, table_dir: str, number: int, partition_by: Sequence[str] = ()) -> str:
     """Write snapshot ``number`` into a new attempt folder and return its path.
 

@@ -1,58 +1,41 @@
 """Jobs that turn the published CSV files (as raw lines) into typed tables.
 
-Each job classifies the lines of its files once, persists that
-classification, and writes the good rows and the quarantined lines from it,
-so the raw lines are read and decoded a single time per job.
+Each job reads and decodes the lines of its files once and writes good rows
+and quarantined lines in the same pass.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.functions.text import LATIN1, UTF8, charset_column
-from civicstat.operators.lines import (INCIDENTS, LAYOUTS, PAYMENTS, VOTES, amount_fields, classify_lines,
-                                       quarantine_rows, typed_rows)
+from civicstat.operators.lines import (INCIDENTS, LAYOUTS, PAYMENTS, QUARANTINE, VOTES, amount_fields,
+                                       classify_lines, read_lines, write_lines)
 from civicstat.operators.versions import path_exists
-from civicstat.schemas import RAW_CSV_LINES, SOURCE_FILES
 from civicstat.session import fresh_dir, output_dir
 from civicstat.tables import read_table
 
-PARTITIONS = {INCIDENTS: "ano", PAYMENTS: None, VOTES: None}
-TABLE_NAMES = {INCIDENTS: "incidents", PAYMENTS: "payments", VOTES: "votes"}
+TABLE_NAMES = {INCIDENTS: "incidents", PAYMENTS: "payments", VOTES: "votes", QUARANTINE: "quarantine"}
 
 
 def raw_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, source_dir, "raw_csv_lines"), read_table(spark, source_dir, "source_files")
 
 
-def write_parsed(spark: SparkSession, classified: DataFrame, datasets: tuple[str, ...],
-                 out_dir: str) -> dict[str, DataFrame]:
-    """Write each dataset's good rows and the quarantine from one classification."""
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = {}
-        for d in datasets:
-            rows = typed_rows(classified, d)
-            writer = rows.write
-            if PARTITIONS[d]:
-                writer = rows.hint("rebalance", PARTITIONS[d]).write.partitionBy(PARTITIONS[d])
-            path = f"{out_dir}/{TABLE_NAMES[d]}"
-            writer.parquet(path)
-            out[d] = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
-        bad = quarantine_rows(classified)
-        bad.write.parquet(f"{out_dir}/quarantine")
-        out["quarantine"] = spark.read.schema(bad.schema).parquet(f"{out_dir}/quarantine")
-    finally:
-        classified.unpersist()
-    return out
+def parse_datasets(spark: SparkSession, source_dir: str, datasets: tuple[str, ...], out_dir: str) -> None:
+    """Write the good rows and the quarantine of some datasets' files; precinct rows by year."""
+    lines, manifest = raw_inputs(spark, source_dir)
+    write_lines(classify_lines(lines, manifest, datasets), datasets, out_dir, "ano" if INCIDENTS in datasets else None)
 
 
 def parse_dataset(spark: SparkSession, source_dir: str, dataset: str, out_dir: str | None) -> DataFrame:
     out_dir = out_dir or fresh_dir(output_dir(spark, f"parsed_{TABLE_NAMES[dataset]}", source_dir))
-    lines, manifest = raw_inputs(spark, source_dir)
-    return write_parsed(spark, classify_lines(lines, manifest, (dataset,)), (dataset,), out_dir)[dataset]
+    parse_datasets(spark, source_dir, (dataset,), out_dir)
+    return read_lines(spark, dataset, out_dir)
 
 
 def parse_incident_lines(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,8 +56,8 @@ def parse_vote_lines(spark: SparkSession, source_dir: str, out_dir: str | None =
 def quarantine_bad_lines(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every data line of the three datasets' csv files that fails parsing, with the reason."""
     out_dir = out_dir or fresh_dir(output_dir(spark, "parsed_all", source_dir))
-    lines, manifest = raw_inputs(spark, source_dir)
-    return write_parsed(spark, classify_lines(lines, manifest), tuple(LAYOUTS), out_dir)["quarantine"]
+    parse_datasets(spark, source_dir, tuple(LAYOUTS), out_dir)
+    return read_lines(spark, QUARANTINE, out_dir)
 
 
 def parse_decimal_comma(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,13 +104,14 @@ def audit_file_charsets(spark: SparkSession, source_dir: str, out_dir: str | Non
 def manifest_routes(manifest: DataFrame) -> DataFrame:
     """Route each manifest file to a reader by its normalised format name.
 
-    csv and excel files get a reader; any other format, null included, is
-    'unsupported' and is reported per file, never read. csv files also get a
-    normalised charset (null is UTF-8) and separator (',' when null).
+    csv and excel files get a reader; any other format, null included, and a
+    csv file of an unknown charset are 'unsupported' and are reported per
+    file, never read. csv files also get a normalised charset (null is UTF-8)
+    and separator (',' when null).
     """
     fmt = F.lower(F.trim(F.col("format")))
-    reader = F.when(fmt.isin("csv", "excel"), fmt)
     is_csv = fmt == "csv"
+    reader = F.when((fmt == "excel") | (is_csv & charset_column("charset").isNotNull()), fmt)
     return manifest.select(
         "file_id", "dataset", reader.alias("reader"),
         F.when(is_csv, charset_column("charset")).alias("charset"),
@@ -148,7 +132,7 @@ def load_manifest_files(spark: SparkSession, source_dir: str, out_dir: str | Non
 
     csv files not yet in the ledger are parsed from their raw lines in one
     job; their rows go to a new load folder (three parsed tables and the
-    quarantine, each partitioned by file_id). Only then is each file
+    quarantine, each partitioned by file_id) in one pass. Only then is each file
     appended to the ledger with its counts and load folder, so a rerun or a
     restart after a stop skips ledger files, and rows of a load that stopped
     before its ledger entry are never read (``manifest_tables`` reads only
@@ -168,25 +152,17 @@ def load_manifest_files(spark: SparkSession, source_dir: str, out_dir: str | Non
     try:
         if pending.limit(1).count():
             load = fresh_dir(f"{out_dir}/loads")
-            classified = classify_lines(lines, pending).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                for d in LAYOUTS:
-                    typed_rows(classified, d).write.partitionBy("file_id").parquet(f"{load}/{TABLE_NAMES[d]}")
-                quarantine_rows(classified).write.partitionBy("file_id").parquet(f"{load}/quarantine")
-                counts = classified.groupBy("file_id").agg(
-                    F.count(F.lit(1)).alias("lines"),
-                    F.count(F.when(F.col("status") == "good", 1)).alias("good"),
-                    F.count(F.when(F.col("status") == "bad", 1)).alias("bad"))
-                entries = (pending.select("file_id", "dataset").join(counts, "file_id", "left")
-                           .select("file_id", "dataset",
-                                   F.when(F.coalesce(F.col("lines"), F.lit(0)) > 0, "loaded").otherwise("empty")
-                                   .alias("status"),
-                                   F.coalesce(F.col("good"), F.lit(0)).cast("bigint").alias("good"),
-                                   F.coalesce(F.col("bad"), F.lit(0)).cast("bigint").alias("bad"),
-                                   F.lit(load.rsplit("/", 1)[1]).alias("load")))
-                entries.write.mode("append").parquet(ledger_path)
-            finally:
-                classified.unpersist()
+            write_lines(classify_lines(lines, pending), tuple(LAYOUTS), load, "file_id")
+            # Both columns are partitions, so only the files' row counts are read.
+            written = spark.read.schema("outcome string, file_id long").parquet(load)
+            counts = written.groupBy("file_id").agg(F.count_if(F.col("outcome") != QUARANTINE).alias("good"),
+                                                    F.count_if(F.col("outcome") == QUARANTINE).alias("bad"))
+            entries = (pending.select("file_id", "dataset").join(counts, "file_id", "left")
+                       .select("file_id", "dataset", F.lit("loaded").alias("status"),
+                               F.coalesce("good", F.lit(0)).cast("bigint").alias("good"),
+                               F.coalesce("bad", F.lit(0)).cast("bigint").alias("bad"),
+                               F.lit(load.rsplit("/", 1)[1]).alias("load")))
+            entries.write.mode("append").parquet(ledger_path)
     finally:
         pending.unpersist()
     recorded = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path) if path_exists(spark, ledger_path) else ledger
@@ -212,19 +188,9 @@ def manifest_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
         raise ValueError(f"no manifest load has been recorded under {out_dir}")
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir}/_ledger").filter(F.col("load").isNotNull())
     loads = sorted(r["load"] for r in ledger.select("load").distinct().collect())
-    names = [TABLE_NAMES[d] for d in LAYOUTS] + ["quarantine"]
-    # Read with declared types: a load without rows of one kind leaves no file to tell them.
-    nothing = classify_lines(spark.createDataFrame([], RAW_CSV_LINES), spark.createDataFrame([], SOURCE_FILES))
-    schemas = {TABLE_NAMES[d]: typed_rows(nothing, d).schema for d in LAYOUTS} | {"quarantine": quarantine_rows(nothing).schema}
     out = {}
-    for name in names:
-        parts = []
-        for load in loads:
-            rows = spark.read.schema(schemas[name]).parquet(f"{out_dir}/loads/{load}/{name}")
-            mine = ledger.filter(F.col("load") == load).select("file_id")
-            parts.append(rows.join(mine, "file_id", "left_semi"))
-        table = parts[0] if parts else None
-        for p in parts[1:]:
-            table = table.unionByName(p)
-        out[name] = table
+    for outcome, name in TABLE_NAMES.items():
+        parts = [read_lines(spark, outcome, f"{out_dir}/loads/{load}")
+                 .join(ledger.filter(F.col("load") == load).select("file_id"), "file_id", "left_semi") for load in loads]
+        out[name] = reduce(DataFrame.unionByName, parts)
     return out

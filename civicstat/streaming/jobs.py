@@ -10,35 +10,30 @@ point neither loses nor double-counts rows.
 - Additive totals (payments per month and state, run-off votes per state and
   name) are Spark's own streaming aggregations in complete mode: their
   result has one row per group, bounded by months x states or states x names.
-- Vote totals over the *current* version of each section use
-  ``applyInPandasWithState`` keyed by section-round: the state holds that
-  section's current rows, and each change emits the retraction of the old
-  version and the addition of the new one, which the sink adds to the
-  totals. A re-totalised section's earlier version therefore never stays
-  in the totals, and late or out-of-order versions are handled.
+- Vote totals over the *current* version of each section keep the rows of
+  every section-round, with the time of the batch that brought them, in an
+  ordinary streaming aggregation. A batch gets the sections that it touches:
+  their version before it is taken off the totals and the one after it is
+  added. A re-totalised section's earlier version therefore never stays in
+  the totals, and late or out-of-order versions are handled.
 - Precinct publications are merged batch by batch into a keyed table.
 - Raw CSV lines are parsed as they land; a line waits until its file's
   header (line 1) has arrived, since repeats of the header are skipped.
+  Each batch adds its new headers and waiting lines; none is written twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from civicstat.functions.stats import exact_sum_to_cent
 from civicstat.operators.correlation import pearson_by_group
-from civicstat.operators.lines import LAYOUTS, classify_lines, quarantine_rows, typed_rows
+from civicstat.operators.lines import LAYOUTS, OUTCOMES, QUARANTINE, classify_lines, read_lines, write_lines
 from civicstat.operators.relational import BROADCAST_MAX_ROWS, join_inner
-from civicstat.operators.versions import (mark_done, merge_latest, new_attempt, numbered_attempts, read_before,
-                                         write_snapshot)
+from civicstat.operators.versions import merge_latest, new_attempt, numbered_attempts, read_appended, write_snapshot
 from civicstat.schemas import BENEFIT_PAYMENTS, PRECINCT_MONTHLY, RAW_CSV_LINES, VOTE_TALLIES
-from civicstat.session import fresh_dir, ship_package
+from civicstat.session import fresh_dir
 from civicstat.streaming.sinks import add_deltas, current, replace_snapshot
 
 RUNOFF_ROUND, RUNOFF_BALLOTS = 2, (13, 22)
@@ -104,72 +99,42 @@ def stream_regional_correlation(spark: SparkSession, source: str, payments: Data
 
 # ---------------------------------------------------------------- current section versions
 
-DELTA_SCHEMA = ("NR_TURNO long, SG_UF string, NR_VOTAVEL long, dt long, votes long, "
-                "group_sections long, version_sections long")
-STATE_SCHEMA = "dt long, sigs array<string>, ufs array<string>, ballots array<long>, votes array<long>"
+def section_rows(rows: DataFrame) -> DataFrame:
+    """All rows so far of every section-round that a batch of a vote stream touches.
+
+    Each row carries the time of the batch that brought it, and ``batch_time``
+    is that of the current one. Spark keeps both in the checkpoint, so a
+    replayed batch has the same.
+    """
+    row = F.struct(F.col("DT_GERACAO").alias("dt"), "SG_UF", "NR_VOTAVEL", "QT_VOTOS",
+                   F.md5(F.to_json(F.struct(*rows.columns))).alias("sig"))
+    return (rows.withColumn("arrived", F.current_timestamp()).groupBy(*SECTION_ROUND)
+            .agg(F.collect_set(F.struct(row.alias("row"), "arrived")).alias("rows"))
+            .withColumn("batch_time", F.current_timestamp()))
 
 
-def _version_rows(turno, dt, sigs, ufs, ballots, votes, sign: int) -> list[tuple]:
-    """Signed delta rows of one section version: one row per (state, ballot) group."""
-    groups: dict[tuple, int] = {}
-    for uf, b, v in zip(ufs, ballots, votes):
-        k = (uf, b)
-        groups[k] = groups.get(k, 0) + (0 if v is None else int(v))
-    out = []
-    for i, ((uf, b), v) in enumerate(sorted(groups.items(), key=lambda kv: (str(kv[0][0]), kv[0][1]))):
-        out.append((turno, uf, b, dt, sign * v, sign, sign if i == 0 else 0))
-    return out
+def _current_rows(rows: Column) -> Column:
+    """The distinct rows of a section-round's latest version."""
+    found = F.array_distinct(F.transform(rows, lambda r: r["row"]))
+    latest = F.array_max(F.transform(found, lambda r: r["dt"]))
+    return F.filter(found, lambda r: r["dt"] == latest)
 
 
-def track_current_version(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep a section-round's latest version; emit its change as signed deltas.
+def version_changes(sections: DataFrame) -> DataFrame:
+    """What a batch changes: rows of current versions with ``sign`` 1, and of those before the batch with -1."""
+    before = _current_rows(F.filter("rows", lambda r: r["arrived"] != F.col("batch_time")))
+    signed = lambda rows, sign: F.transform(rows, lambda r: F.struct(F.lit(sign).alias("sign"), r.alias("row")))
+    return (sections.select(*SECTION_ROUND, F.explode(F.concat(signed(before, -1), signed(_current_rows(F.col("rows")), 1))).alias("change"))
+            .select(*SECTION_ROUND, "change.sign", "change.row.*"))
 
-    The version is the set of distinct rows (by a signature of all columns)
-    with the greatest generation time seen so far. Older versions arriving
-    late change nothing. Plain lists keep the per-section work small.
-    """
-    dts, sigs, ufs, ballots, votes = [], [], [], [], []
-    for pdf in batches:
-        dts += pdf["dt"].tolist()
-        sigs += pdf["sig"].tolist()
-        ufs += pdf["SG_UF"].tolist()
-        ballots += pdf["NR_VOTAVEL"].tolist()
-        votes += pdf["QT_VOTOS"].tolist()
-    old = state.get if state.exists else None
-    latest = max(dts)
-    if old is not None and old[0] > latest:
-        return
-    version: dict[str, tuple] = {}
-    if old is not None and old[0] == latest:
-        for sig, uf, b, v in zip(old[1], old[2], old[3], old[4]):
-            version[sig] = (uf, b, v)
-    for dt, sig, uf, b, v in zip(dts, sigs, ufs, ballots, votes):
-        if dt == latest and sig not in version:
-            version[sig] = (uf, int(b), None if v is None or v != v else int(v))
-    keys = sorted(version)
-    new = (latest, keys, [version[k][0] for k in keys], [version[k][1] for k in keys],
-           [version[k][2] for k in keys])
-    if old is not None and old[0] == new[0] and list(old[1]) == keys:
-        return
-    turno = int(key[3])
-    out = []
-    if old is not None:
-        out += _version_rows(turno, old[0], old[1], old[2], old[3], old[4], -1)
-    out += _version_rows(turno, *new, 1)
-    state.update(new)
-    yield pd.DataFrame(out, columns=["NR_TURNO", "SG_UF", "NR_VOTAVEL", "dt", "votes",
-                                     "group_sections", "version_sections"])
-
-
-def section_version_deltas(rows: DataFrame) -> DataFrame:
-    """Signed deltas of each section-round's current version, from a stream of vote rows."""
-    ship_package(rows.sparkSession)
-    signed = rows.select(
-        *SECTION_ROUND, F.unix_micros("DT_GERACAO").alias("dt"),
-        F.md5(F.to_json(F.struct(*[F.col(c) for c in rows.columns]))).alias("sig"),
-        "SG_UF", "NR_VOTAVEL", "QT_VOTOS")
-    return signed.groupBy(*SECTION_ROUND).applyInPandasWithState(
-        track_current_version, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+def _summed_changes(sections: DataFrame, keys: list[str]) -> DataFrame:
+    """Changes of votes and of contributing sections by round and further keys."""
+    votes = F.coalesce(F.sum("QT_VOTOS"), F.lit(0))
+    return (version_changes(sections).withColumn("hour", F.date_trunc("hour", "dt"))
+            .groupBy(*SECTION_ROUND, "sign", *keys).agg(votes.alias("votes"))
+            .groupBy("NR_TURNO", *keys).agg(F.sum(F.col("sign") * F.col("votes")).alias("votes"),
+                                            F.sum("sign").alias("sections")))
 
 
 VOTE_TOTALS = "NR_TURNO bigint, SG_UF string, NR_VOTAVEL bigint, votes bigint, sections bigint"
@@ -178,15 +143,13 @@ VOTE_TOTALS = "NR_TURNO bigint, SG_UF string, NR_VOTAVEL bigint, votes bigint, s
 def stream_vote_totals(spark: SparkSession, source: str, checkpoint: str, out_dir: str,
                        files_per_batch: int = 1) -> DataFrame:
     """Vote totals per round, state and ballot over the current version of every section."""
-    deltas = section_version_deltas(file_stream(spark, source, VOTE_TALLIES, files_per_batch))
+    sections = section_rows(file_stream(spark, source, VOTE_TALLIES, files_per_batch))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        d = batch.groupBy("NR_TURNO", "SG_UF", "NR_VOTAVEL").agg(
-            F.sum("votes").alias("votes"), F.sum("group_sections").alias("sections"))
-        add_deltas(batch.sparkSession, out_dir, d, ["NR_TURNO", "SG_UF", "NR_VOTAVEL"],
-                   ["votes", "sections"], batch_id, live="sections")
+        add_deltas(batch.sparkSession, out_dir, _summed_changes(batch, ["SG_UF", "NR_VOTAVEL"]),
+                   ["NR_TURNO", "SG_UF", "NR_VOTAVEL"], ["votes", "sections"], batch_id, live="sections")
 
-    _run(deltas.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    _run(sections.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
     return current(spark, out_dir, VOTE_TOTALS)
 
 
@@ -196,16 +159,13 @@ HOURLY = "NR_TURNO bigint, hour timestamp, sections bigint, votes bigint"
 def stream_hourly_vote_progress(spark: SparkSession, source: str, checkpoint: str, out_dir: str,
                                 files_per_batch: int = 1) -> DataFrame:
     """Sections counted and votes per round and hour of generation, current versions only."""
-    deltas = section_version_deltas(file_stream(spark, source, VOTE_TALLIES, files_per_batch))
+    sections = section_rows(file_stream(spark, source, VOTE_TALLIES, files_per_batch))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        d = (batch.withColumn("hour", F.date_trunc("hour", F.timestamp_micros("dt")))
-             .groupBy("NR_TURNO", "hour")
-             .agg(F.sum("version_sections").alias("sections"), F.sum("votes").alias("votes")))
-        add_deltas(batch.sparkSession, out_dir, d, ["NR_TURNO", "hour"], ["sections", "votes"], batch_id,
-                   live="sections")
+        add_deltas(batch.sparkSession, out_dir, _summed_changes(batch, ["hour"]), ["NR_TURNO", "hour"],
+                   ["sections", "votes"], batch_id, live="sections")
 
-    _run(deltas.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
+    _run(sections.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
     return current(spark, out_dir, HOURLY)
 
 
@@ -230,11 +190,12 @@ def stream_ingest_raw_lines(spark: SparkSession, source: str, manifest: DataFram
                             out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Parse raw CSV lines as they land into the three parsed tables and the quarantine.
 
-    Each batch writes its four tables into a new attempt folder under
-    ``batches`` and marks it done last; a replayed batch writes another
-    attempt and readers take one complete attempt per batch, so no line is
-    lost or counted twice. Lines whose file header has not arrived yet wait
-    in a pending snapshot. Returns the quarantine table.
+    Each batch writes good and bad lines in one pass into a new attempt folder
+    under ``batches``; a replayed batch writes another attempt and readers
+    take one complete attempt per batch, so no line is lost or counted twice.
+    Lines whose file header has not arrived yet are set aside by file, and
+    read again in the batch that brings the header. Returns the quarantine
+    table.
     """
     rows = file_stream(spark, source, RAW_CSV_LINES, files_per_batch)
     state_dir = f"{out_dir}/_state"
@@ -243,43 +204,25 @@ def stream_ingest_raw_lines(spark: SparkSession, source: str, manifest: DataFram
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        headers_prev = read_before(s, f"{state_dir}/headers", batch_id, RAW_CSV_LINES)
-        pending_prev = read_before(s, f"{state_dir}/pending", batch_id, RAW_CSV_LINES)
-        new_headers = batch.filter(F.col("line_no") == 1)
-        headers = new_headers if headers_prev is None else headers_prev.unionByName(new_headers)
-        headers = s.read.schema(RAW_CSV_LINES).parquet(write_snapshot(headers, f"{state_dir}/headers", batch_id))
-        candidates = batch if pending_prev is None else pending_prev.unionByName(batch)
-        known = headers.select("file_id").distinct()
-        ready = candidates.join(known, "file_id", "left_semi").filter(F.col("line_no") != 1)
-        waiting = candidates.join(known, "file_id", "left_anti")
-        write_snapshot(waiting, f"{state_dir}/pending", batch_id)
-        classified = classify_lines(ready.unionByName(headers), manifest, broadcast_files=small_manifest)
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        attempt = new_attempt(f"{out_dir}/batches", "batch", batch_id)
-        try:
-            for d in LAYOUTS:
-                typed_rows(classified, d).write.parquet(f"{attempt}/{d}")
-            quarantine_rows(classified).write.parquet(f"{attempt}/quarantine")
-            mark_done(s, attempt)
-        finally:
-            classified.unpersist()
+        headers_dir, waiting_dir = f"{state_dir}/headers", f"{state_dir}/waiting"
+        earlier = read_appended(s, headers_dir, batch_id, RAW_CSV_LINES)
+        arrived = batch.filter(F.col("line_no") == 1).join(earlier.select("file_id"), "file_id", "left_anti")
+        arrived = s.read.schema(RAW_CSV_LINES).parquet(write_snapshot(arrived, headers_dir, batch_id))
+        headers = earlier.unionByName(arrived)
+        lines = batch.filter(F.col("line_no") != 1)
+        write_snapshot(lines.join(headers.select("file_id"), "file_id", "left_anti"), waiting_dir, batch_id, ["file_id"])
+        released = (read_appended(s, waiting_dir, batch_id, RAW_CSV_LINES)
+                    .join(arrived.select("file_id"), "file_id", "left_semi"))
+        ready = lines.join(headers.select("file_id"), "file_id", "left_semi").unionByName(released)
+        write_lines(classify_lines(ready.unionByName(headers), manifest, broadcast_files=small_manifest), tuple(LAYOUTS),
+                    new_attempt(f"{out_dir}/batches", "batch", batch_id))
 
     _run(rows.writeStream.foreachBatch(sink), checkpoint)
-    return ingested_tables(spark, out_dir)["quarantine"]
-
-
-QUARANTINE = "file_id long, line_no long, dataset string, reason string, text string"
+    return ingested_tables(spark, out_dir)[QUARANTINE]
 
 
 def ingested_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The three parsed tables and the quarantine written by ``stream_ingest_raw_lines``."""
-    schemas = {d: "file_id long, line_no long, " + ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                                                            for f in layout.fields)
-               for d, layout in LAYOUTS.items()}
-    schemas["quarantine"] = QUARANTINE
-    attempts = list(numbered_attempts(spark, f"{out_dir}/batches", "batch", "_DONE").values())
-    out = {}
-    for name, schema in schemas.items():
-        paths = [f"{a}/{name}" for a in attempts]
-        out[name] = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-    return out
+    base = f"{out_dir}/batches"
+    attempts = numbered_attempts(spark, base, "batch", "_SUCCESS").values()
+    return {outcome: read_lines(spark, outcome, *attempts, base=base) for outcome in OUTCOMES}
