@@ -79,10 +79,9 @@ def _values_ok(dataset: str) -> Column:
 
 def classify_lines(lines: DataFrame, manifest: DataFrame, datasets: tuple[str, ...] = tuple(LAYOUTS),
                    broadcast_files: bool | None = None) -> DataFrame:
-    """One row per line of the chosen datasets' csv files with its outcome.
+    """One row per data line of the chosen datasets' csv files with its outcome.
 
-    Columns: file_id, line_no, dataset, text, fields, status ('skip', 'good'
-    or 'bad') and reason ('field_count' or 'bad_value' for bad lines, and
+    Columns: file_id, line_no, dataset, text, fields, status ('good' or 'bad') and reason ('field_count' or 'bad_value' for bad lines, and
     'unknown_charset' for those of a file whose charset can't be told).
     ``broadcast_files`` says whether the manifest is known to be small; by
     default its size is checked here.
@@ -105,9 +104,10 @@ def classify_lines(lines: DataFrame, manifest: DataFrame, datasets: tuple[str, .
     skip = ((F.col("line_no") == 1) | (F.trim(F.col("text")) == "") |
             F.col("text").eqNullSafe(F.col("_header")))
     unknown = F.col("charset").isNull()
-    return (with_header
+    # Skipped lines go before any line is split; a filter on the outcome would repeat the split for every field.
+    return (with_header.filter(~F.coalesce(skip, F.lit(False)))
             .withColumn("fields", split_csv_fields("text", F.col("separator")))
-            .withColumn("status", F.when(skip, "skip").when(unknown | (count != expected_count), "bad")
+            .withColumn("status", F.when(unknown | (count != expected_count), "bad")
                         .when(values_ok, "good").otherwise("bad"))
             .withColumn("reason", F.when(F.col("status") != "bad", F.lit(None).cast("string"))
                         .when(unknown, "unknown_charset").when(count != expected_count, "field_count").otherwise("bad_value"))
@@ -140,7 +140,7 @@ def write_lines(classified: DataFrame, datasets: Sequence[str], out_dir: str, pa
     reads one outcome.
     """
     good = F.col("status") == "good"
-    rows = classified.filter(F.col("status") != "skip").select(
+    rows = classified.select(
         "file_id", "line_no", *[value for d in datasets for value in _typed_values(d)], "dataset", "reason",
         F.when(~good, F.col("text")).alias("text"), F.when(good, F.col("dataset")).otherwise(QUARANTINE).alias("outcome"))
     parts = ["outcome", partition_by] if partition_by else ["outcome"]
@@ -166,7 +166,7 @@ def read_lines(spark: SparkSession, outcome: str, *folders: str, base: str | Non
 
 def amount_fields(classified: DataFrame) -> DataFrame:
     """The amount field of every payment data line with exactly nine fields, parsed leniently."""
-    rows = classified.filter((F.col("dataset") == PAYMENTS) & (F.col("status") != "skip") &
+    rows = classified.filter((F.col("dataset") == PAYMENTS) &
                              (F.size("fields") == FIELD_COUNTS[PAYMENTS]))
     return rows.select("file_id", "line_no", _field(8).alias("amount_text"),
                        parse_decimal_comma(_field(8)).alias("amount"))

@@ -9,6 +9,7 @@ import pytest
 
 import frames
 from civicstat.plans import ingest
+from fixtures import write_tables
 
 LATIN1 = {"latin 1", "latin1", "latin-1", "iso-8859-1", "iso8859-1", "iso_8859_1"}
 INT = re.compile(r"-?[0-9]+")
@@ -85,12 +86,25 @@ def parsed(request):
                                           ("votacao", ingest.parse_vote_lines)])
 def test_good_rows(spark, parsed, dataset, job, workdir):
     source, (good, _) = parsed
-    rows = {(r[0], r[1]): tuple(r[2:]) for r in job(spark, source, f"{workdir}/out").collect()}
-    assert rows == good[dataset]
+    found = job(spark, source, f"{workdir}/out").collect()
+    assert {(r[0], r[1]): tuple(r[2:]) for r in found} == good[dataset]
+    assert len(found) == len(good[dataset])
 
 
 def test_quarantine(spark, parsed, workdir):
     source, (_, bad) = parsed
-    rows = {(r.file_id, r.line_no): (r.dataset, r.reason, r.text)
-            for r in ingest.quarantine_bad_lines(spark, source, f"{workdir}/out").collect()}
-    assert rows == bad
+    found = ingest.quarantine_bad_lines(spark, source, f"{workdir}/out").collect()
+    assert {(r.file_id, r.line_no): (r.dataset, r.reason, r.text) for r in found} == bad
+    assert len(found) == len(bad)
+
+
+def test_unknown_charset_is_reported(spark, workdir):
+    """Made-up file in a charset that isn't known: no line of it counts as good, and no load reads it."""
+    files = spark.createDataFrame([(1, "votacao", "csv", ",", "koi8-r")],
+                                  "file_id long, dataset string, format string, separator string, charset string")
+    lines = spark.createDataFrame([(1, 1, "h"), (1, 2, "2,SP,1,A,1,1,13,B,5")], "file_id long, line_no long, line string")
+    source = write_tables(spark, f"{workdir}/in", source_files=files, raw_csv_lines=lines)
+    assert [(r.line_no, r.reason) for r in ingest.quarantine_bad_lines(spark, source, f"{workdir}/bad").collect()] == [
+        (2, "unknown_charset")]
+    assert ingest.parse_vote_lines(spark, source, f"{workdir}/good").count() == 0
+    assert [r.status for r in ingest.load_manifest_files(spark, source, f"{workdir}/load").collect()] == ["unsupported"]
