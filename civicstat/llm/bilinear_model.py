@@ -1,9 +1,11 @@
 """Language-model scores from a log-bilinear model trained by noise-contrastive estimation.
 
-The neural model predicts the class of a token from the two before it. Each of
-the most frequent words is a class of its own, and so is the end of a text; all
-other words share one class and are told apart by their frequencies. Both parts
-add up to 1 over all words, known or not, so the scores are true probabilities.
+The neural model predicts a token from the two before it. Every word that is
+not rare has a vector of its own, and so has the end of a text; the vocabulary
+grows with the corpus. Rare words share one vector and are told apart by their
+frequencies. A word's probability is that of its group times its share in the
+group, so normalising takes two short sums instead of one over all words. All
+adds up to 1 over all words, known or not, so the scores are true probabilities.
 """
 
 from __future__ import annotations
@@ -15,19 +17,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstat.llm.counters import SCHEMA, sliced, summed
 from civicstat.llm.storage import documents_only, stored
 from civicstat.llm.words import SPACED, Words, hash_words
 from civicstat.session import ship_package
 
-#: Classes of the neural model: frequent words, the end of a text and the rest.
-CLASSES, END, OTHER = 128, 0, 127
+#: Vector of the end of a text; the words follow by frequency, and the rare ones' vector is the last.
+END = 0
+#: Words found less often than this are rare, and in large corpora those below
+#: the root of its tokens by ``RARE_ROOT``, so that the model's size grows slower than the corpus.
+RARE, RARE_ROOT = 10, 200
 #: The token at the end of every text; no word has this hash but by chance.
 END_HASH = 1
 #: Most words whose counts travel to every executor; the counts of others are joined.
 SHARED_WORDS = 300_000
 #: Distinct words that a task gathers before it sends their counts on.
 HELD_WORDS = 1_000_000
+WIDTH, BATCH, NOISE, RATE = 24, 2_048, 64, 0.05
+#: Shares of the corpus that are learned between two exchanges of what the tasks have learned.
+ROUNDS = (1 / 15, 2 / 15, 4 / 15, 8 / 15)
+#: Smaller corpora are learned repeatedly until the model has seen this many tokens, or so many times.
+LEAST_EXAMPLES, MOST_REPEATS = 3_000_000, 500
+#: Parts of the model that are merged apart.
+SLICES = 64
+#: Tokens whose probabilities are computed at once.
+CHUNK = 4_096
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -64,71 +77,167 @@ def _lookup(keys: np.ndarray, values: np.ndarray, tokens: np.ndarray, missing: i
     return np.where(keys[at] == tokens, values[at], missing)
 
 
-def _contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The classes of the two tokens before each; before a text stand ends."""
-    one, two = np.full(len(classes), END, np.int64), np.full(len(classes), END, np.int64)
-    one[1:], two[2:] = classes[:-1], classes[:-2]
+def _contexts(leaves: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The second and the first token before each; before a text stand ends."""
+    one, two = np.full(len(leaves), END, np.int64), np.full(len(leaves), END, np.int64)
+    one[1:], two[2:] = leaves[:-1], leaves[:-2]
     second = first[:-1][np.diff(first) > 1] + 1
     one[first[:-1]], two[first[:-1]], two[second] = END, END, END
-    return two * CLASSES + one
+    return two, one
 
 
-def _count_triples(vocabulary):
+def group_borders(words: int) -> np.ndarray:
+    """First vector of every group, and the end of the last.
+
+    The end of a text and the rare words are groups of their own. The words
+    between them, by falling frequency, are in groups that grow with the rank,
+    as most tokens are frequent words.
+    """
+    groups = max(1, int(np.sqrt(words / 2)))
+    group = (groups * np.sqrt(np.arange(words) / max(words, 1))).astype(np.int64)
+    return np.concatenate([[0], 1 + np.flatnonzero(np.diff(group, prepend=-1)), [words + 1, words + 2]])
+
+
+def _query(table: np.ndarray, two: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """What the context expects, with a 1 for the bias."""
+    places = table[-2 * WIDTH :, :WIDTH]
+    query = np.ones((len(one), WIDTH + 1), np.float32)
+    query[:, :WIDTH] = table[two, :WIDTH] @ places[:WIDTH] + table[one, :WIDTH] @ places[WIDTH:]
+    return query
+
+
+def first_table(counts: np.ndarray, borders: np.ndarray, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
+    """An untrained model, and the logarithm of each row's share of the tokens.
+
+    Rows are the vectors of words and groups with their bias in the last
+    column, then a matrix for each of the two places of the context.
+    """
+    share = (counts + 0.5) / (counts + 0.5).sum()
+    logs = np.log(np.append(share, np.add.reduceat(share, borders[:-1]))).astype(np.float32)
+    table = np.zeros((len(logs) + 2 * WIDTH, WIDTH + 1), np.float32)
+    table[: len(logs), :WIDTH] = np.random.default_rng(seed).normal(0, 0.05, (len(logs), WIDTH))
+    table[: len(logs), WIDTH] = logs
+    table[len(logs) :, :WIDTH] = np.concatenate([np.eye(WIDTH)] * 2) * 0.5
+    return table, logs
+
+
+def _learn(table: np.ndarray, past: np.ndarray, logs: np.ndarray, borders: np.ndarray, right: np.ndarray, two: np.ndarray,
+           one: np.ndarray, false: np.ndarray) -> None:
+    """One step of noise-contrastive estimation: tell the tokens ``right``, and their groups, from those of ``false``."""
+    query, places = _query(table, two, one), table[-2 * WIDTH :, :WIDTH].copy()
+    rows, slopes, towards = [], [], np.zeros_like(query)
+    group = lambda leaves: borders[-1] + np.searchsorted(borders, leaves, side="right") - 1
+    for own, others in ((right, false), (group(right), group(false))):
+        own_rows, other_rows = table[own], table[others]
+        sure = (own_rows * query).sum(axis=1) - logs[own] - np.float32(np.log(NOISE))
+        fooled = query @ other_rows.T - logs[others] - np.float32(np.log(NOISE))
+        missed, taken = (np.tanh(sure / 2) - 1) / 2, (np.tanh(fooled / 2) + 1) / 2
+        rows += [own, others]
+        slopes += [missed[:, None] * query, taken.T @ query]
+        towards += missed[:, None] * own_rows + taken @ other_rows
+    towards[:, WIDTH] = 0
+    for k, before in enumerate((two, one)):
+        place = slice(k * WIDTH, (k + 1) * WIDTH)
+        back = np.zeros_like(towards)
+        back[:, :WIDTH] = towards[:, :WIDTH] @ places[place].T
+        rows += [before, np.arange(len(table) - 2 * WIDTH, len(table))[place]]
+        slopes += [back, table[before, :WIDTH].T @ towards]
+    row = np.concatenate(rows)
+    order = np.argsort(row, kind="stable")
+    row = row[order]
+    start = np.flatnonzero(np.diff(row, prepend=-1))
+    slope, row = np.add.reduceat(np.concatenate(slopes)[order], start), row[start]
+    past[row] += (slope**2).mean(axis=1)
+    table[row] -= RATE * slope / np.sqrt(past[row])[:, None]
+
+
+PART = "slice int, learned binary"
+
+
+def _train(vocabulary, model, repeats: int):
+    """Learns from the texts of a task; its rows are weighted by how much they had to learn."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**3, np.int64)
+        hashes, numbers, borders, logs = vocabulary.value
+        table, past = (x.copy() for x in model.value)
+        rng = np.random.default_rng(7)
+        upto = np.cumsum(np.exp(logs[: borders[-1]].astype(np.float64)))
         for words in hash_words(batches, SPACED):
             tokens, first = _tokens(words)
-            classes = _lookup(*vocabulary.value, tokens, OTHER)
-            total += np.bincount(_contexts(classes, first) * CLASSES + classes, minlength=CLASSES**3)
-        yield sliced(total)
+            leaves = _lookup(hashes, numbers, tokens, borders[-1] - 1)
+            two, one = _contexts(leaves, first)
+            for _ in range(repeats):
+                mixed = rng.permutation(len(leaves))
+                for at in range(0, len(mixed), BATCH):
+                    chosen = mixed[at : at + BATCH]
+                    false = np.minimum(np.searchsorted(upto, rng.random(NOISE) * upto[-1], side="right"), len(upto) - 1)
+                    _learn(table, past, logs, borders, leaves[chosen], two[chosen], one[chosen], false)
+        gained = (past - model.value[1])[:, None]
+        if gained.any():
+            parts = np.array_split(np.hstack([table * gained, gained, gained**2]), SLICES)
+            yield pa.record_batch({"slice": pa.array(range(SLICES), pa.int32()), "learned": pa.array([p.tobytes() for p in parts], pa.binary())})
     return run
 
 
-def train_bilinear(triples: np.ndarray, width: int = 24, steps: int = 1_500, batch: int = 2_048, noise: int = 64,
-                   rate: float = 0.05, seed: int = 11) -> np.ndarray:
-    """Normalised log10 probabilities of each class after each pair of classes.
+def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for key, learned in zip(batch["slice"].to_pylist(), batch["learned"], strict=True):
+            part = np.frombuffer(learned.as_buffer(), np.float32)
+            totals[key] = totals[key] + part if key in totals else part.astype(np.float64)
+    yield pa.record_batch({"slice": pa.array(list(totals), pa.int32()),
+                           "learned": pa.array([t.astype(np.float32).tobytes() for t in totals.values()], pa.binary())})
+
 
-    Learns word vectors, a matrix for each of the two places of the context and
-    a bias for each class from the counts ``triples`` (two before, one before,
-    the class). Noise-contrastive estimation tells drawn tokens from ``noise``
-    others, drawn by frequency, and needs no normalising while it trains.
+def train_bilinear(spark: SparkSession, learned: DataFrame, vocabulary, table: np.ndarray, tokens: int) -> np.ndarray:
+    """The model after every text of ``learned`` has been seen.
+
+    Each task trains a copy on the texts that it holds. After each round the
+    copies are merged, every row by how much each task had to learn about it.
     """
-    rng = np.random.default_rng(seed)
-    counts = triples.reshape(-1, CLASSES).astype(np.float64)
-    share = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * CLASSES)
-    bias, vectors = np.log(share), rng.normal(0, 0.05, (CLASSES, width))
-    places = np.stack([np.eye(width)] * 2) * 0.5
-    seen = np.flatnonzero(counts.ravel())
-    if len(seen):
-        upto = np.cumsum(counts.ravel()[seen])
-        noise_upto = np.cumsum(share)
-        memory = [np.full_like(x, 1e-8) for x in (bias, vectors, places)]
-        rows = np.eye(CLASSES)
-        for _ in range(steps):
-            drawn = seen[np.minimum(np.searchsorted(upto, rng.random(batch) * upto[-1], side="right"), len(seen) - 1)]
-            context, right = np.divmod(drawn, CLASSES)
-            before = np.divmod(context, CLASSES)
-            false = np.minimum(np.searchsorted(noise_upto, rng.random(noise)), CLASSES - 1)
-            expected = vectors[before[0]] @ places[0] + vectors[before[1]] @ places[1]
-            own = (vectors[right] * expected).sum(axis=1) + bias[right] - np.log(noise * share[right])
-            others = expected @ vectors[false].T + bias[false] - np.log(noise * share[false])
-            missed, taken = -1 / (1 + np.exp(own)) / batch, 1 / (1 + np.exp(-others)) / batch
-            towards = missed[:, None] * vectors[right] + taken @ vectors[false]
-            g_bias = np.bincount(right, missed, CLASSES) + np.bincount(false, taken.sum(axis=0), CLASSES)
-            g_vectors = rows[right].T @ (missed[:, None] * expected) + rows[false].T @ (taken.T @ expected)
-            for k in range(2):
-                g_vectors += rows[before[k]].T @ (towards @ places[k].T)
-            g_places = np.stack([vectors[before[k]].T @ towards for k in range(2)])
-            for value, slope, past in zip((bias, vectors, places), (g_bias, g_vectors, g_places), memory, strict=True):
-                past += slope**2
-                value -= rate * slope / np.sqrt(past)
-    both = [vectors @ place for place in places]
-    logits = (both[0][:, None] + both[1][None]).reshape(-1, width) @ vectors.T + bias
-    highest = logits.max(axis=1, keepdims=True)
-    return (logits - highest - np.log(np.exp(logits - highest).sum(axis=1, keepdims=True))) / np.log(10)
-
-
-SCORED = ("row bigint, doc_id bigint, n_tokens bigint, n_known bigint, class_score double, frequent double, "
+    past, begin = np.full(len(table), 1e-6, np.float32), 0.0
+    for share in ROUNDS:
+        wanted = share * max(1.0, LEAST_EXAMPLES / max(tokens, 1))
+        place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+        texts = learned if wanted >= 1 else learned.where((place >= begin % 1) & (place < begin % 1 + wanted) | (place < begin % 1 + wanted - 1))
+        begin += wanted
+        model = spark.sparkContext.broadcast((table, past))
+        trained = texts.mapInArrow(_train(vocabulary, model, min(MOST_REPEATS, max(1, round(wanted)))), PART)
+        parts = {r["slice"]: r["learned"] for r in trained.repartition("slice").mapInArrow(_add, PART).collect()}
+        model.unpersist()
+        if parts:
+            merged = np.frombuffer(b"".join(parts[k] for k in range(SLICES)), np.float32).reshape(len(table), -1)
+            gained = merged[:, -2]
+            seen = gained > 0
+            table[seen] = merged[seen, :-2] / gained[seen, None]
+            past[seen] += merged[seen, -1] / gained[seen]
+    return table
+
+
+def _log_softmax(query: np.ndarray, rows: np.ndarray, right: np.ndarray) -> np.ndarray:
+    logits = query @ rows.T
+    logits -= logits.max(axis=1, keepdims=True)
+    own = logits[np.arange(len(right)), right]
+    return own - np.log(np.exp(logits, out=logits).sum(axis=1))
+
+
+def log_probabilities(table: np.ndarray, borders: np.ndarray, leaves: np.ndarray, two: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Log10 probabilities of tokens after the two before them."""
+    query, groups = _query(table, two, one), table[borders[-1] : borders[-1] + len(borders) - 1]
+    group = np.searchsorted(borders, leaves, side="right") - 1
+    found = np.zeros(len(leaves))
+    for at in range(0, len(leaves), CHUNK):
+        part = slice(at, at + CHUNK)
+        found[part] = _log_softmax(query[part], groups, group[part])
+    order = np.argsort(group, kind="stable")
+    cuts = np.searchsorted(group[order], np.arange(len(borders)))
+    for k in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(borders) > 1)):
+        for at in range(cuts[k], cuts[k + 1], CHUNK):
+            mine = order[at : min(at + CHUNK, cuts[k + 1])]
+            found[mine] += _log_softmax(query[mine], table[borders[k] : borders[k + 1]], leaves[mine] - borders[k])
+    return found / np.log(10)
+
+
+SCORED = ("row bigint, doc_id bigint, n_tokens bigint, n_known bigint, model_score double, frequent double, "
           "other double, n_other bigint, rest array<bigint>")
 
 
@@ -137,33 +246,36 @@ def _score(vocabulary, known, table):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in hash_words(batches, SPACED):
             tokens, first = _tokens(words)
-            classes, count = _lookup(*vocabulary.value, tokens, OTHER), _lookup(*known.value, tokens, 0)
+            hashes, numbers, borders, _ = vocabulary.value
+            leaves, count = _lookup(hashes, numbers, tokens, borders[-1] - 1), _lookup(*known.value, tokens, 0)
             doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
             total = lambda values: np.bincount(doc, values, minlength=len(first) - 1)
-            common, at_hand = classes != OTHER, count > 0
+            common, at_hand = leaves != borders[-1] - 1, count > 0
             logs = np.log10(count + 1)
             rest = np.flatnonzero(~at_hand)
             yield pa.record_batch({
                 "row": words.rows["row"], "doc_id": words.rows["doc_id"], "n_tokens": pa.array(np.diff(first), pa.int64()),
                 "n_known": pa.array(total(at_hand).astype(np.int64)),
-                "class_score": pa.array(total(table.value[_contexts(classes, first), classes])),
+                "model_score": pa.array(total(log_probabilities(table.value, borders, leaves, *_contexts(leaves, first)))),
                 "frequent": pa.array(total(logs * common)), "other": pa.array(total(logs * ~common)),
                 "n_other": pa.array(total(~common).astype(np.int64)),
                 "rest": pa.ListArray.from_arrays(np.searchsorted(rest, first).astype(np.int32), pa.array(tokens[rest].view(np.int64)))})
     return run
 
 
-def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and counts of the most frequent words, ``most`` at the limit, in the order of the hashes."""
+def _most_frequent(counts: DataFrame, most: int, always: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of the most frequent words in the order of the hashes.
+
+    They are ``most`` at the limit, but all that were found ``always`` times or more.
+    """
     level = F.floor(F.log2("n") * 16)
     least, room = None, most
     for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
         if row["words"] > room:
             break
         least, room = row["level"], room - row["words"]
-    if least is None:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    found = counts.where(level >= least).toPandas()
+    chosen = F.col("n") >= always
+    found = counts.where(chosen if least is None else chosen | (level >= least)).toPandas()
     words, n = found["word"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
     order = np.argsort(words)
     return words[order], n[order]
@@ -174,8 +286,8 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column | Non
 
     ``docs`` has ``doc_id`` and ``text``. Tokens are the words between white
     space, lower-cased in A-Z, and one end for each text, so a null or empty
-    text has a single token. Word counts and the counts that the neural model
-    trains on cover all training rows.
+    text has a single token. Word counts cover all training rows, and the neural
+    model trains on all of them.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens found in the training
     rows), ``train_tokens``, ``base_score`` (by word frequencies with one added
@@ -185,22 +297,26 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column | Non
     learned = documents_only(docs if training is None else docs.where(training), "text")
     counts = stored(learned.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-    words, n = _most_frequent(counts, SHARED_WORDS)
-    top = [k for k in np.argsort(-n, kind="stable")[: CLASSES - 1] if words[k] != END_HASH][: CLASSES - 2]
+    rare = max(RARE, int(np.sqrt(totals["tokens"]) / RARE_ROOT))
+    words, n = _most_frequent(counts, SHARED_WORDS, rare)
+    top = np.flatnonzero((n >= rare) & (words != END_HASH))
+    top = top[np.argsort(-n[top], kind="stable")]
     hashes, numbers = np.append(words[top], np.uint64(END_HASH)), np.append(np.arange(1, len(top) + 1), END)
-    order = np.argsort(hashes)
+    order, borders = np.argsort(hashes), group_borders(len(top))
+    ends = int(_lookup(words, n, np.array([END_HASH], np.uint64), 0)[0])
+    top_tokens = int(n[top].sum()) + ends
+    first, logs = first_table(np.concatenate([[ends], n[top], [totals["tokens"] - top_tokens]]), borders)
     share = spark.sparkContext.broadcast
-    vocabulary = share((hashes[order], numbers[order]))
+    vocabulary = share((hashes[order], numbers[order], borders, logs))
     known = share((words, n))
-    table = share(train_bilinear(summed(learned.mapInArrow(_count_triples(vocabulary), SCHEMA), CLASSES**3)))
+    table = share(train_bilinear(spark, learned, vocabulary, first, totals["tokens"]))
 
     numbered = documents_only(docs, "doc_id", "text").withColumn("row", F.monotonically_increasing_id())
     scored = stored(numbered.mapInArrow(_score(vocabulary, known, table), SCORED), "scores")
     rest = (scored.select("row", F.explode("rest").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
             .join(counts, "word").groupBy("row")
             .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more")))
-    # Words of the shared class, their tokens, and one more for all unknown words.
-    top_tokens = int(n[top].sum()) + int(_lookup(words, n, np.array([END_HASH], np.uint64), 0)[0])
+    # Rare words, their tokens, and one more for all unknown words.
     top_words = len(top) + (totals["tokens"] > 0)
     every = float(np.log10(totals["tokens"] + totals["words"] + 1))
     others = float(np.log10(totals["tokens"] - top_tokens + totals["words"] - top_words + 1))
@@ -209,4 +325,4 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column | Non
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(totals["tokens"]).cast("bigint").alias("train_tokens"),
         (F.col("frequent") + other - F.col("n_tokens") * every).alias("base_score"),
-        (F.col("class_score") + other - F.col("n_other") * others).alias("score"))
+        (F.col("model_score") + other - F.col("n_other") * others).alias("score"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civicstat.llm.bilinear_model import score_documents
+from civicstat.llm.bilinear_model import first_table, group_borders, log_probabilities, score_documents
 from civicstat.llm.chat_format import format_chats
 from civicstat.llm.components import connected_components
 from civicstat.llm.hamming_search import nearest_codes, sign_codes
@@ -152,6 +152,23 @@ def test_scores_are_right_and_beat_word_frequencies(spark):
     assert sum(r["score"] for r in held) > 0.6 * sum(r["base_score"] for r in held)
 
 
+def test_scores_tell_what_follows_each_of_many_words(spark):
+    rng = random.Random(4)
+    rows = [(k, " ".join(f"a{n} b{n}" for n in rng.choices(range(300), k=40))) for k in range(250)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held = score_documents(spark, docs, F.col("doc_id") >= 50).where("doc_id < 50").agg(F.sum("score"), F.sum("base_score")).first()
+    assert held[0] > 0.75 * held[1]
+
+
+@pytest.mark.parametrize("words", [0, 1, 7, 500])
+def test_token_probabilities_add_up_to_one(words):
+    borders, leaves = group_borders(words), np.arange(words + 2)
+    table, _ = first_table(1000 / (leaves + 1), borders)
+    table += np.random.default_rng(2).normal(0, 0.5, table.shape).astype("float32")
+    before = np.full(words + 2, words // 2)
+    assert (10 ** log_probabilities(table, borders, leaves, before, before[::-1])).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_resampling_prefers_good_documents(spark):
     rng = random.Random(9)
     rows = [(k, " ".join(words(rng, 40) + (["junk"] * 10 if k % 4 == 0 else []))) for k in range(400)] + [(1000, None)]
