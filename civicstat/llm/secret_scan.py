@@ -1,16 +1,15 @@
 """Secrets in texts: known patterns, and strings that look as random as a key.
 
 Random strings are told from words by a battery of tests on the alphabet that
-a string seems to use. How often plain words of the same length pass the
-battery is counted over all texts, and sets the level from which a string
-counts as a secret at a limited share of false alarms.
+a string seems to use. Its p-value depends on the string alone, so a string is
+judged alike in every text and in a corpus of any size.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from math import erfc, exp, log, log10, sqrt
+from math import erfc, exp, log, sqrt
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -29,13 +28,16 @@ LONG = re.compile(r"[A-Za-z0-9+_=-]{20,}")
 NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 #: Kinds of finds in the order of those that start together.
 KINDS = ("assign", "access", "hex", "random")
-#: Shortest length of each band of strings that are judged together.
-BANDS = (20, 26, 32, 40, 64, 128)
+#: Length from which strings are tested, and the p-value from which they count as random.
+#: Short names and paths reach higher values; under 1 % of those in program texts reach these.
+LEAST_LENGTH, LONGER = 20, 26
+LEAST_P, LEAST_P_LONGER = 0.05, 0.01
 #: Encodings from the smallest alphabet to the largest.
 ALPHABETS = tuple({c: k for k, c in enumerate(letters)} for letters in (
     digits, digits + "abcdef", digits + "ABCDEF", ascii_uppercase + "234567", digits + ascii_lowercase,
     digits + ascii_uppercase, ascii_uppercase + ascii_lowercase + digits, ascii_uppercase + ascii_lowercase + digits + "+_-="))
-STEPS, STEPS_A_POWER = 200, 10
+#: Kinds of characters; random strings change between them far more often than names made of words.
+CHARACTER_KINDS = {c: k for k, letters in enumerate((ascii_lowercase, ascii_uppercase, digits)) for c in letters}
 
 _LONG_BYTES = np.zeros(256, bool)
 _LONG_BYTES[list((ascii_lowercase + ascii_uppercase + digits + "+_=-").encode())] = True
@@ -45,7 +47,9 @@ def randomness(value: str) -> float:
     """How well a string fits independent uniform draws from its encoding's alphabet: a p-value.
 
     Combines a chi-squared test of uniform characters, the number of runs
-    above and below the middle, and the correlation of neighbours.
+    above and below the middle, and the correlation of neighbours. Neighbours
+    of one kind (small, capital, digit, other) are tested apart, as too many
+    of them alone give away a name that joins words.
     """
     alphabet = next(a for a in ALPHABETS if all(c in a for c in value))
     x = np.array([alphabet[c] for c in value], float)
@@ -64,16 +68,16 @@ def randomness(value: str) -> float:
     centred = x - (size - 1) / 2
     serial = (centred[1:] * centred[:-1]).sum() / ((size * size - 1) / 12) / sqrt(n - 1)
     total = -sum(log(max(p, 1e-300)) for p in (uniform, runs, erfc(abs(serial) / sqrt(2))))
-    return exp(-total) * (1 + total + total * total / 2)  # Fisher's sum of three
+    fisher = exp(-total) * (1 + total + total * total / 2)
+    kinds = [CHARACTER_KINDS.get(c, 3) for c in value]
+    alike = sum((np.bincount([CHARACTER_KINDS.get(c, 3) for c in alphabet]) / size) ** 2)
+    more = sum(a == b for a, b in zip(kinds, kinds[1:])) - alike * (n - 1)
+    joined = erfc(more / sqrt(2 * (n - 1) * alike * (1 - alike))) / 2 if alike < 1 else 1.0
+    return min(1.0, 2 * min(fisher, joined))
 
 
-def _step(value: str) -> int:
-    """The p-value on a logarithmic scale, 0 for the least random."""
-    return STEPS - min(STEPS, int(-STEPS_A_POWER * log10(max(randomness(value), 1e-300))))
-
-
-def _band(length: int) -> int:
-    return sum(length >= least for least in BANDS) - 1
+def _is_random(value: str) -> bool:
+    return not _is_plain(value) and randomness(value) >= (LEAST_P if len(value) < LONGER else LEAST_P_LONGER)
 
 
 def _is_plain(value: str) -> bool:
@@ -85,79 +89,36 @@ def _candidates(rows, offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[i
     """Documents that can hold any find, with their text; others come without."""
     starts, ends = split_words(offsets, data, _LONG_BYTES)
     long = np.zeros(rows.num_rows, bool)
-    long[np.searchsorted(offsets, starts[ends - starts >= BANDS[0]], side="right") - 1] = True
+    long[np.searchsorted(offsets, starts[ends - starts >= LEAST_LENGTH], side="right") - 1] = True
     for d in range(rows.num_rows):
         raw = data[offsets[d] : offsets[d + 1]].tobytes()
         lowered = raw.lower()
         yield d, raw.decode() if long[d] or any(name in lowered for name in NAMES) else None
 
 
-def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Plain words and other strings by length band and randomness."""
-    counts = np.zeros((2, len(BANDS), STEPS + 1), np.int64)
-    for rows, offsets, data in text_runs(batches):
-        starts, ends = split_words(offsets, data, _LONG_BYTES)
-        for k in np.flatnonzero(ends - starts >= BANDS[0]):
-            value = data[starts[k] : ends[k]].tobytes().decode()
-            counts[int(_is_plain(value)), _band(len(value)), _step(value)] += 1
-    plain, band, step = np.nonzero(counts)
-    yield pa.record_batch({"plain": pa.array(plain, pa.int32()), "band": pa.array(band, pa.int32()),
-                           "step": pa.array(step, pa.int32()), "n": pa.array(counts[plain, band, step])})
-
-
-def random_levels(counts: np.ndarray, false_share: float) -> list[int]:
-    """For each length band, the lowest step from which strings count as random.
-
-    ``counts`` has other strings and plain words by band and step. The share
-    of plain words at or above a step, carried over to the other strings,
-    estimates the false alarms among them. Words of shorter bands count too,
-    as long words are few and even easier to tell.
-    """
-    above = counts[..., ::-1].cumsum(axis=-1)[..., ::-1]
-    above[1] = above[1].cumsum(axis=0)
-    levels = []
-    for others, plain in zip(above[0], above[1], strict=True):
-        false = others[0] * (plain + 1) / (plain[0] + 1)
-        fine = np.flatnonzero((false <= false_share * others) & (others > 0))
-        levels.append(int(fine[0]) if len(fine) else STEPS + 1)
-    return levels
-
-
-def find_secrets(text: str, levels: list[int]) -> list[tuple[int, str, int]]:
+def find_secrets(text: str) -> list[tuple[int, str, int]]:
     """Start, kind and end of every find; random strings only where no pattern has matched."""
     found = [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
     known = list(found)
     for m in LONG.finditer(text):
-        if any(a < m.end() and m.start() < b for a, _, b in known) or _is_plain(m[0]):
+        if any(a < m.end() and m.start() < b for a, _, b in known):
             continue
-        if _step(m[0]) >= levels[_band(len(m[0]))]:
+        if _is_random(m[0]):
             found.append((m.start(), "random", m.end()))
     return sorted(found, key=lambda f: (f[0], KINDS.index(f[1])))
 
 
-def _scan(levels: list[int]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, offsets, data in text_runs(batches):
-            found = [[{"kind": k, "start": a, "end": b} for a, k, b in find_secrets(text, levels)] if text else []
-                     for _, text in _candidates(rows, offsets, data)]
-            kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.record_batch({"doc_id": rows["doc_id"], "finds": pa.array(found, kind)})
-    return run
-
-
-def _levels(docs: DataFrame, false_share: float) -> list[int]:
-    """The levels for these documents, from counts over all of them."""
-    counts = np.zeros((2, len(BANDS), STEPS + 1))
-    steps = (docs.select("text").mapInArrow(_count_steps, "plain int, band int, step int, n bigint")
-             .groupBy("plain", "band", "step").agg(F.sum("n").alias("n")).collect())
-    for plain, band, step, n in steps:
-        counts[plain, band, step] = n
-    return random_levels(counts, false_share)
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, offsets, data in text_runs(batches):
+        found = [[{"kind": k, "start": a, "end": b} for a, k, b in find_secrets(text)] if text else []
+                 for _, text in _candidates(rows, offsets, data)]
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+        yield pa.record_batch({"doc_id": rows["doc_id"], "finds": pa.array(found, kind)})
 
 
-def scan_secrets(spark: SparkSession, docs: DataFrame, false_share: float = 0.01) -> DataFrame:
+def scan_secrets(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``finds`` (kind, start and end in characters) of every document.
 
     Kinds are ``assign`` (a password, secret, token or key given a value),
@@ -167,7 +128,7 @@ def scan_secrets(spark: SparkSession, docs: DataFrame, false_share: float = 0.01
     """
     ship_package(spark)
     docs = documents_only(docs, "doc_id", "text")
-    return docs.mapInArrow(_scan(_levels(docs, false_share)),
+    return docs.mapInArrow(_scan,
                            "doc_id bigint, finds array<struct<kind: string, start: bigint, end: bigint>>")
 
 
@@ -181,16 +142,15 @@ def redact(text: str, finds: list[tuple[int, str, int]], mark: str = "[secret]")
     return "".join((*parts, text[upto:]))
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, false_share: float = 0.01) -> DataFrame:
+def redact_secrets(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The same documents with secrets replaced by ``[secret]`` in ``text``, and ``n_chars`` to match if there is one."""
     ship_package(spark)
-    levels = _levels(docs, false_share)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, offsets, data in text_runs(batches):
             clean, changed = rows["text"].to_pylist(), False
             for d, text in _candidates(rows, offsets, data):
-                finds = find_secrets(text, levels) if text else []
+                finds = find_secrets(text) if text else []
                 if finds:
                     clean[d], changed = redact(text, finds), True
             if changed:

@@ -117,7 +117,7 @@ def test_secrets(spark):
     """The credentials here are made up for the test."""
     key = "Zk3vQ9xT1mB7nL5cR8wY2hJ6"
     text = f"ä password = 'hunter22' AKIA{'Q7' * 9} {'0a1b' * 7} token: ab {key} antidisestablishmentarianism"
-    spans = [(kind, text[a:b]) for a, kind, b in find_secrets(text, [120] * 6)]
+    spans = [(kind, text[a:b]) for a, kind, b in find_secrets(text)]
     assert spans == [("assign", "password = 'hunter22"), ("access", "AKIA" + "Q7" * 9), ("hex", "0a1b" * 7), ("random", key)]
     assert randomness(key) > 0.01 > randomness("thethethethethethethethe")
     docs = spark.createDataFrame([(1, text, 5), (2, None, 0), (3, "", 0)], "doc_id long, text string, n_chars long")
@@ -126,6 +126,14 @@ def test_secrets(spark):
     assert "hunter22" not in first["text"] and first["n_chars"] == len(first["text"])
 
 
+def test_random_strings_are_found_in_a_single_text(spark):
+    """The key is made up for the test."""
+    key = "7C1E09B4D25FA8366E0B9DC417F2A35880DE61CB"
+    docs = spark.createDataFrame([(1, f"see {key} and someLongVariableNameHere or other_name_with_words")], "doc_id long, text string")
+    assert [(f["kind"], f["start"], f["end"]) for f in scan_secrets(spark, docs).first()["finds"]] == [("random", 4, 44)]
+    assert redact_secrets(spark, docs).first()["text"].startswith("see [secret] and some")
+
+
 def test_languages_are_told_on_held_out_rows(spark):
     rng = random.Random(5)
     rows = [(k, " ".join(words(rng, 30, "abcdef" if k % 2 else "defghi")), "odd" if k % 2 else "even", k % 3 == 0) for k in range(120)]
