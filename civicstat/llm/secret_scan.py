@@ -24,7 +24,8 @@ from civicstat.session import ship_package
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-LONG = re.compile(r"[A-Za-z0-9+_=-]{20,}")
+LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+PART = re.compile(r"[^/]{20,}")
 NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 #: Kinds of finds in the order of those that start together.
 KINDS = ("assign", "access", "hex", "random")
@@ -35,12 +36,12 @@ LEAST_P, LEAST_P_LONGER = 0.05, 0.01
 #: Encodings from the smallest alphabet to the largest.
 ALPHABETS = tuple({c: k for k, c in enumerate(letters)} for letters in (
     digits, digits + "abcdef", digits + "ABCDEF", ascii_uppercase + "234567", digits + ascii_lowercase,
-    digits + ascii_uppercase, ascii_uppercase + ascii_lowercase + digits, ascii_uppercase + ascii_lowercase + digits + "+_-="))
+    digits + ascii_uppercase, *(ascii_uppercase + ascii_lowercase + digits + others for others in ("", "+/", "-_", "+/-_="))))
 #: Kinds of characters; random strings change between them far more often than names made of words.
 CHARACTER_KINDS = {c: k for k, letters in enumerate((ascii_lowercase, ascii_uppercase, digits)) for c in letters}
 
 _LONG_BYTES = np.zeros(256, bool)
-_LONG_BYTES[list((ascii_lowercase + ascii_uppercase + digits + "+_=-").encode())] = True
+_LONG_BYTES[list((ascii_lowercase + ascii_uppercase + digits + "+/_=-").encode())] = True
 
 
 def randomness(value: str) -> float:
@@ -51,6 +52,7 @@ def randomness(value: str) -> float:
     of one kind (small, capital, digit, other) are tested apart, as too many
     of them alone give away a name that joins words.
     """
+    value = value.rstrip("=") or value  # Base64 is padded
     alphabet = next(a for a in ALPHABETS if all(c in a for c in value))
     x = np.array([alphabet[c] for c in value], float)
     n, size = len(x), len(alphabet)
@@ -102,11 +104,13 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
     found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
     known = list(found)
+    free = lambda start, end: not any(a < end and start < b for a, _, b in known)
     for m in LONG.finditer(text):
-        if any(a < m.end() and m.start() < b for a, _, b in known):
-            continue
-        if _is_random(m[0]):
+        if free(*m.span()) and _is_random(m[0]):
             found.append((m.start(), "random", m.end()))
+        elif "/" in m[0]:  # a path, of which a part may be a key
+            parts = (p.span() for p in PART.finditer(text, *m.span()))
+            found += [(a, "random", b) for a, b in parts if free(a, b) and _is_random(text[a:b])]
     return sorted(found, key=lambda f: (f[0], KINDS.index(f[1])))
 
 

@@ -134,6 +134,13 @@ def test_random_strings_are_found_in_a_single_text(spark):
     assert redact_secrets(spark, docs).first()["text"].startswith("see [secret] and some")
 
 
+def test_keys_with_slashes_are_found_and_paths_are_not():
+    """The keys are made up for the test."""
+    key, plain = "h7Qd/V2mXz9Lk4Tb/Rw8Ys1Nf+Gc6Jp3Ae/Uo5Hi", "Zk3vQ9xT1mB7nL5cR8wY2hJ6"
+    text = f"{key} https://example.org/articles/statistics/population {plain}/reports/municipal/payments/monthly/of/all/states"
+    assert [text[a:b] for a, _, b in find_secrets(text)] == [key, plain]
+
+
 def test_languages_are_told_on_held_out_rows(spark):
     rng = random.Random(5)
     rows = [(k, " ".join(words(rng, 30, "abcdef" if k % 2 else "defghi")), "odd" if k % 2 else "even", k % 3 == 0) for k in range(120)]
