@@ -2,6 +2,8 @@
 
 A text is a TF-IDF vector of hashed byte trigrams. Document frequencies cover
 all labelled texts; the centroids come from a bounded sample of each language.
+Beginnings of the same texts show how near texts of a length come to their
+centroids, and so from where on a text is in none of the languages.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from civicstat.session import ship_package
 DIMENSIONS = 4096
 #: Language of texts that have no letter.
 UNDETERMINED = "und"
+#: Lengths in bytes at which the least score of a language is measured, each twice the one before.
+LENGTHS = tuple(2**k for k in range(3, 14))
 
 _LETTERS = np.where(((LOWER >= 97) & (LOWER <= 122)) | (LOWER >= 128), LOWER, 32).astype(np.uint32)
 
@@ -69,6 +73,28 @@ def _sample_vectors(weights: np.ndarray):
     return run
 
 
+def _sample_scores(model):
+    """Scores of the labelled texts' beginnings, by length."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, centres, weights = model.value
+        for rows, offsets, data in _small_runs(batches):
+            for length in LENGTHS:
+                long = np.flatnonzero(np.diff(offsets) >= length)
+                if len(long):
+                    begun = data[(offsets[long][:, None] + np.arange(length)).ravel()]
+                    vectors = _vectors(trigram_counts(np.arange(len(long) + 1) * length, begun), weights)
+                    yield pa.record_batch({"lang": rows["lang"].take(pa.array(long)), "length": pa.array([length] * len(long), pa.int32()),
+                                           "score": pa.array((vectors @ centres.T).max(axis=1).astype(np.float64))})
+    return run
+
+
+def _least_scores(least: np.ndarray, best: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The least score for each text's nearest centroid and length, between the measured lengths in proportion."""
+    place = np.clip(np.log2(np.maximum(lengths, 1) / LENGTHS[0]), 0, len(LENGTHS) - 1)
+    below = np.minimum(place.astype(np.int64), len(LENGTHS) - 2)
+    return least[best, below] + (place - below) * (least[best, below + 1] - least[best, below])
+
+
 def _cluster(clusters: int):
     """Spherical k-means over the sampled vectors of one language, from spread-out starting points."""
     def run(sample: pd.DataFrame) -> pd.DataFrame:
@@ -88,25 +114,26 @@ def _cluster(clusters: int):
     return run
 
 
-def _predict(model):
+def _predict(model, least: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, centres, weights, least = model.value
+        languages, centres, weights = model.value
         for rows, offsets, data in _small_runs(batches):
             letters = rows["has_letter"].to_numpy(zero_copy_only=False)
             if len(languages):
                 likeness = _vectors(trigram_counts(offsets, data), weights) @ centres.T
                 best = likeness.argmax(axis=1)
                 score = np.where(letters, np.clip(likeness.max(axis=1), 0, 1), 0).astype(np.float64)
+                far = likeness.max(axis=1) < _least_scores(least, best, np.diff(offsets))
                 named = [languages[k] if ok else UNDETERMINED for k, ok in zip(best.tolist(), letters, strict=True)]
             else:
-                score, named = np.zeros(rows.num_rows), [UNDETERMINED] * rows.num_rows
+                score, named, far = np.zeros(rows.num_rows), [UNDETERMINED] * rows.num_rows, np.ones(rows.num_rows, bool)
             yield pa.record_batch({"doc_id": rows["doc_id"], "lang_pred": pa.array(named, pa.string()), "score": pa.array(score),
-                                   "rejected": pa.array((score < least) | ~letters | (not len(languages)))})
+                                   "rejected": pa.array(far | ~letters)})
     return run
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, training: Column | None = None, clusters: int = 4,
-                       sample_per_language: int = 1_000, min_score: float = 0.02) -> DataFrame:
+                       sample_per_language: int = 1_000, rejected_share: float = 0.005) -> DataFrame:
     """The language of every text, learned from the labelled rows that ``training`` selects (all by default).
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``. Document frequencies come
@@ -115,8 +142,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, training: Column |
     teach nothing.
 
     Returns ``doc_id``, ``lang_pred``, ``score`` (the cosine to the nearest
-    centroid, 0 to 1) and ``rejected``: true if the nearest centroid is too
-    far away (a score under ``min_score``). A text that is null or without a
+    centroid, 0 to 1) and ``rejected``: true if the nearest centroid is further
+    away than from all but ``rejected_share`` of its language's labelled texts
+    when cut to the same length. A text that is null or without a
     letter is ``und`` with score 0 and rejected, as is all if nothing could be learned.
     """
     ship_package(spark)
@@ -138,9 +166,17 @@ def identify_languages(spark: SparkSession, docs: DataFrame, training: Column |
                .orderBy("lang", "centre").collect())
     model = spark.sparkContext.broadcast((
         [row["lang"] for row in centres],
-        np.frombuffer(b"".join(row["centre"] for row in centres), np.float32).reshape(-1, DIMENSIONS), weights, min_score))
+        np.frombuffer(b"".join(row["centre"] for row in centres), np.float32).reshape(-1, DIMENSIONS), weights))
+    least = np.zeros((len(centres), len(LENGTHS)))
+    if centres:
+        scores = (sample.mapInArrow(_sample_scores(model), "lang string, length int, score double").groupBy("lang", "length")
+                  .agg(F.percentile_approx("score", F.lit(rejected_share), F.lit(10_000)).alias("least")).orderBy("length").collect())
+        for k, centre in enumerate(centres):
+            own = [(row["length"], row["least"]) for row in scores if row["lang"] == centre["lang"]]
+            if own:
+                least[k] = np.interp(np.log2(LENGTHS), np.log2([length for length, _ in own]), [score for _, score in own])
     texts = documents_only(docs, "doc_id", "text").withColumn("has_letter", F.coalesce(F.expr(r"text rlike '\\p{L}'"), F.lit(False)))
-    return texts.mapInArrow(_predict(model), "doc_id bigint, lang_pred string, score double, rejected boolean")
+    return texts.mapInArrow(_predict(model, least), "doc_id bigint, lang_pred string, score double, rejected boolean")
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame) -> DataFrame:

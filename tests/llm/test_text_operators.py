@@ -152,6 +152,16 @@ def test_languages_are_told_on_held_out_rows(spark):
     assert found[200]["lang_pred"] == found[201]["lang_pred"] == "und" and found[201]["rejected"] and not found[1]["rejected"]
 
 
+def test_unknown_languages_are_rejected_and_short_texts_are_not(spark):
+    rng = random.Random(6)
+    text = lambda n, letters: " ".join(words(rng, n, letters))
+    rows = [(k, text(60, "abcdef" if k % 2 else "defghi"), "odd" if k % 2 else "even") for k in range(400)]
+    rows += [(1000 + k, text(60, "fghijklm"), None) for k in range(20)] + [(2000 + k, text(4 + k, "abcdef"), None) for k in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    rejected = [r["doc_id"] for r in identify_languages(spark, docs).where("rejected").collect()]
+    assert sum(1000 <= k < 2000 for k in rejected) == 20 and sum(k >= 2000 for k in rejected) <= 2 and len(rejected) <= 30
+
+
 def test_scores_are_right_and_beat_word_frequencies(spark):
     rng = random.Random(8)
     rows = [(k, " ".join("a b c d".split() * rng.randint(3, 20)) + f" Ä{k % 50}") for k in range(200)] + [(900, None)]
