@@ -14,7 +14,9 @@ from civicstat.llm.language_centroids import identify_languages
 from civicstat.llm.secret_scan import scan_secrets
 from civicstat.llm.sequence_packing import pack_documents
 from civicstat.llm.shingle_join import shingle_components
+from civicstat.llm.source_divergence import source_divergence
 from civicstat.llm.suffix_arrays import benchmark_matches
+from civicstat.llm.text_density import extract_articles
 
 #: Which sites are allowed or blocked whatever their reputation.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -98,3 +100,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
                         "longest_match", "longest_at")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their use of words, and the words that set each apart."""
+    return source_divergence(spark, _table(spark, folder, "documents"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_articles(spark, _table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
