@@ -37,6 +37,9 @@ WIDTH, BATCH, NOISE, RATE = 24, 2_048, 64, 0.05
 ROUNDS = (1 / 15, 2 / 15, 4 / 15, 8 / 15)
 #: Smaller corpora are learned repeatedly until the model has seen this many tokens, or so many times.
 LEAST_EXAMPLES, MOST_REPEATS = 3_000_000, 500
+#: Tokens that a task learns from for each row of the model, and at least. Tasks exchange whole models, so this
+#: keeps the exchange in proportion to the corpus, and the same texts meet in a task however the files are split.
+SHARD_TOKENS_A_ROW, LEAST_SHARD_TOKENS = 40, 200_000
 #: Parts of the model that are merged apart.
 SLICES = 64
 #: Tokens whose probabilities are computed at once.
@@ -102,7 +105,7 @@ def _query(table: np.ndarray, two: np.ndarray, one: np.ndarray) -> np.ndarray:
     """What the context expects, with a 1 for the bias."""
     places = table[-2 * WIDTH :, :WIDTH]
     query = np.ones((len(one), WIDTH + 1), np.float32)
-    query[:, :WIDTH] = table[two, :WIDTH] @ places[:WIDTH] + table[one, :WIDTH] @ places[WIDTH:]
+    query[:, :WIDTH] = table.take(two, axis=0)[:, :WIDTH] @ places[:WIDTH] + table.take(one, axis=0)[:, :WIDTH] @ places[WIDTH:]
     return query
 
 
@@ -128,25 +131,29 @@ def _learn(table: np.ndarray, past: np.ndarray, logs: np.ndarray, borders: np.nd
     rows, slopes, towards = [], [], np.zeros_like(query)
     group = lambda leaves: borders[-1] + np.searchsorted(borders, leaves, side="right") - 1
     for own, others in ((right, false), (group(right), group(false))):
-        own_rows, other_rows = table[own], table[others]
-        sure = (own_rows * query).sum(axis=1) - logs[own] - np.float32(np.log(NOISE))
-        fooled = query @ other_rows.T - logs[others] - np.float32(np.log(NOISE))
-        missed, taken = (np.tanh(sure / 2) - 1) / 2, (np.tanh(fooled / 2) + 1) / 2
+        own_rows, other_rows = table.take(own, axis=0), table.take(others, axis=0)
+        sure = np.einsum("ij,ij->i", own_rows, query) - logs[own] - np.float32(np.log(NOISE))
+        fooled = query @ other_rows.T
+        fooled -= logs[others] + np.float32(np.log(NOISE))
+        missed, taken = (np.tanh(sure / 2) - 1) / 2, np.tanh(np.multiply(fooled, 0.5, out=fooled), out=fooled)
+        taken += 1
+        taken *= 0.5
         rows += [own, others]
         slopes += [missed[:, None] * query, taken.T @ query]
-        towards += missed[:, None] * own_rows + taken @ other_rows
+        towards += missed[:, None] * own_rows
+        towards += taken @ other_rows
     towards[:, WIDTH] = 0
     for k, before in enumerate((two, one)):
         place = slice(k * WIDTH, (k + 1) * WIDTH)
         back = np.zeros_like(towards)
         back[:, :WIDTH] = towards[:, :WIDTH] @ places[place].T
         rows += [before, np.arange(len(table) - 2 * WIDTH, len(table))[place]]
-        slopes += [back, table[before, :WIDTH].T @ towards]
+        slopes += [back, table.take(before, axis=0)[:, :WIDTH].T @ towards]
     row = np.concatenate(rows)
     order = np.argsort(row, kind="stable")
     row = row[order]
     start = np.flatnonzero(np.diff(row, prepend=-1))
-    slope, row = np.add.reduceat(np.concatenate(slopes)[order], start), row[start]
+    slope, row = np.add.reduceat(np.concatenate(slopes).take(order, axis=0), start), row[start]
     past[row] += (slope**2).mean(axis=1)
     table[row] -= RATE * slope / np.sqrt(past[row])[:, None]
 
@@ -195,10 +202,13 @@ def train_bilinear(spark: SparkSession, learned: DataFrame, vocabulary, table: n
     copies are merged, every row by how much each task had to learn about it.
     """
     past, begin = np.full(len(table), 1e-6, np.float32), 0.0
+    learned = learned.withColumn("key", F.xxhash64("doc_id", "text"))
+    shard = max(LEAST_SHARD_TOKENS, SHARD_TOKENS_A_ROW * len(table))
     for share in ROUNDS:
         wanted = share * max(1.0, LEAST_EXAMPLES / max(tokens, 1))
-        place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+        place = F.pmod("key", F.lit(1_000_000)) / 1_000_000
         texts = learned if wanted >= 1 else learned.where((place >= begin % 1) & (place < begin % 1 + wanted) | (place < begin % 1 + wanted - 1))
+        texts = texts.repartition(int(tokens * min(wanted, 1) / shard) + 1, "key").sortWithinPartitions("key").select("text")
         begin += wanted
         model = spark.sparkContext.broadcast((table, past))
         trained = texts.mapInArrow(_train(vocabulary, model, min(MOST_REPEATS, max(1, round(wanted)))), PART)
@@ -213,27 +223,39 @@ def train_bilinear(spark: SparkSession, learned: DataFrame, vocabulary, table: n
     return table
 
 
-def _log_softmax(query: np.ndarray, rows: np.ndarray, right: np.ndarray) -> np.ndarray:
-    logits = query @ rows.T
-    logits -= logits.max(axis=1, keepdims=True)
-    own = logits[np.arange(len(right)), right]
-    return own - np.log(np.exp(logits, out=logits).sum(axis=1))
+def _log_sums(query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Logarithm of the summed exponentials that make the probabilities of ``rows`` add up to 1."""
+    ones, found = np.ones(len(rows), np.float32), np.empty(len(query), np.float32)
+    for at in range(0, len(query), CHUNK):
+        logits = query[at : at + CHUNK] @ rows.T
+        with np.errstate(over="ignore", divide="ignore"):
+            sums = np.log(np.exp(logits, out=logits) @ ones)
+        far = np.flatnonzero(~np.isfinite(sums))
+        if len(far):
+            logits = query[at + far] @ rows.T
+            most = logits.max(axis=1)
+            sums[far] = most + np.log(np.exp(logits - most[:, None]).sum(axis=1))
+        found[at : at + CHUNK] = sums
+    return found
 
 
 def log_probabilities(table: np.ndarray, borders: np.ndarray, leaves: np.ndarray, two: np.ndarray, one: np.ndarray) -> np.ndarray:
-    """Log10 probabilities of tokens after the two before them."""
-    query, groups = _query(table, two, one), table[borders[-1] : borders[-1] + len(borders) - 1]
+    """Log10 probabilities of tokens after the two before them.
+
+    The groups' sum depends on the context alone and is worked out once for each that occurs.
+    """
+    known, first, context = np.unique(two * len(table) + one, return_index=True, return_inverse=True)
+    query, groups = _query(table, two[first], one[first]), table[borders[-1] : borders[-1] + len(borders) - 1]
     group = np.searchsorted(borders, leaves, side="right") - 1
-    found = np.zeros(len(leaves))
-    for at in range(0, len(leaves), CHUNK):
-        part = slice(at, at + CHUNK)
-        found[part] = _log_softmax(query[part], groups, group[part])
+    found = -_log_sums(query, groups)[context].astype(np.float64)
+    query = query.take(context, axis=0)
+    found += np.einsum("ij,ij->i", query, groups.take(group, axis=0))
     order = np.argsort(group, kind="stable")
     cuts = np.searchsorted(group[order], np.arange(len(borders)))
     for k in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(borders) > 1)):
-        for at in range(cuts[k], cuts[k + 1], CHUNK):
-            mine = order[at : min(at + CHUNK, cuts[k + 1])]
-            found[mine] += _log_softmax(query[mine], table[borders[k] : borders[k + 1]], leaves[mine] - borders[k])
+        mine = order[cuts[k] : cuts[k + 1]]
+        own = query.take(mine, axis=0)
+        found[mine] += np.einsum("ij,ij->i", own, table.take(leaves[mine], axis=0)) - _log_sums(own, table[borders[k] : borders[k + 1]])
     return found / np.log(10)
 
 
@@ -294,8 +316,8 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column | Non
     to each count) and ``score`` (the neural model's).
     """
     ship_package(spark)
-    learned = documents_only(docs if training is None else docs.where(training), "text")
-    counts = stored(learned.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    learned = documents_only(docs if training is None else docs.where(training), "doc_id", "text")
+    counts = stored(learned.select("text").mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     rare = max(RARE, int(np.sqrt(totals["tokens"]) / RARE_ROOT))
     words, n = _most_frequent(counts, SHARED_WORDS, rare)

@@ -252,3 +252,11 @@ def test_empty_tables(spark, docs):
         assert found.count() == 0
     assert benchmark_matches(spark, some, benchmark).where("n_hit = 0").count() == 3
     assert resample_documents(spark, some, labels).count() == 3
+
+
+def test_scores_do_not_depend_on_how_files_are_split(spark):
+    rng = random.Random(12)
+    rows = [(k, " ".join(f"a{n} b{n}" for n in rng.choices(range(40), k=30))) for k in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = ({r["doc_id"]: r["score"] for r in score_documents(spark, docs.repartition(n)).collect()} for n in (1, 16))
+    assert one == pytest.approx(many, rel=1e-3)
