@@ -37,8 +37,8 @@ WIDTH, BATCH, NOISE, RATE = 24, 2_048, 64, 0.05
 ROUNDS = (1 / 15, 2 / 15, 4 / 15, 8 / 15)
 #: Smaller corpora are learned repeatedly until the model has seen this many tokens, or so many times.
 LEAST_EXAMPLES, MOST_REPEATS = 3_000_000, 500
-#: Tokens that a task learns from for each row of the model, and at least. Tasks exchange whole models, so this
-#: keeps the exchange in proportion to the corpus, and the same texts meet in a task however the files are split.
+#: Tokens that a task learns from for each row of the model, and at least. Tasks exchange the rows that they changed, so
+#: this keeps the exchange small beside the corpus, and the same texts meet in a task however the files are split.
 SHARD_TOKENS_A_ROW, LEAST_SHARD_TOKENS = 40, 200_000
 #: Parts of the model that are merged apart.
 SLICES = 64
@@ -158,11 +158,16 @@ def _learn(table: np.ndarray, past: np.ndarray, logs: np.ndarray, borders: np.nd
     table[row] -= RATE * slope / np.sqrt(past[row])[:, None]
 
 
-PART = "slice int, learned binary"
+PART = "slice int, rows binary, learned binary"
+
+
+def _slice_rows(table: np.ndarray) -> int:
+    """Rows of the model in each of its slices; the last ones may have fewer."""
+    return -(-len(table) // SLICES)
 
 
 def _train(vocabulary, model, repeats: int):
-    """Learns from the texts of a task; its rows are weighted by how much they had to learn."""
+    """Learns from the texts of a task and yields the changed rows, weighted by how much they had to learn."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, numbers, borders, logs = vocabulary.value
         table, past = (x.copy() for x in model.value)
@@ -178,21 +183,28 @@ def _train(vocabulary, model, repeats: int):
                     chosen = mixed[at : at + BATCH]
                     false = np.minimum(np.searchsorted(upto, rng.random(NOISE) * upto[-1], side="right"), len(upto) - 1)
                     _learn(table, past, logs, borders, leaves[chosen], two[chosen], one[chosen], false)
-        gained = (past - model.value[1])[:, None]
-        if gained.any():
-            parts = np.array_split(np.hstack([table * gained, gained, gained**2]), SLICES)
-            yield pa.record_batch({"slice": pa.array(range(SLICES), pa.int32()), "learned": pa.array([p.tobytes() for p in parts], pa.binary())})
+        gained, height = past - model.value[1], _slice_rows(table)
+        changed = np.flatnonzero(gained)
+        weight = gained[changed, None]
+        learned = np.hstack([table[changed] * weight, weight, weight**2])
+        cuts = np.searchsorted(changed, np.arange(1, SLICES) * height)
+        yield pa.record_batch({"slice": pa.array(range(SLICES), pa.int32()),
+                               "rows": pa.array([(x % height).astype(np.int32).tobytes() for x in np.split(changed, cuts)], pa.binary()),
+                               "learned": pa.array([x.tobytes() for x in np.split(learned, cuts)], pa.binary())})
     return run
 
 
-def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for key, learned in zip(batch["slice"].to_pylist(), batch["learned"], strict=True):
-            part = np.frombuffer(learned.as_buffer(), np.float32)
-            totals[key] = totals[key] + part if key in totals else part.astype(np.float64)
-    yield pa.record_batch({"slice": pa.array(list(totals), pa.int32()),
-                           "learned": pa.array([t.astype(np.float32).tobytes() for t in totals.values()], pa.binary())})
+def _add(height: int):
+    """Sums what all tasks learned, slice by slice."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for key, rows, learned in zip(batch["slice"].to_pylist(), batch["rows"], batch["learned"], strict=True):
+                total = totals.setdefault(key, np.zeros((height, WIDTH + 3)))
+                total[np.frombuffer(rows.as_buffer(), np.int32)] += np.frombuffer(learned.as_buffer(), np.float32).reshape(-1, WIDTH + 3)
+        yield pa.record_batch({"slice": pa.array(list(totals), pa.int32()),
+                               "learned": pa.array([t.astype(np.float32).tobytes() for t in totals.values()], pa.binary())})
+    return run
 
 
 def train_bilinear(spark: SparkSession, learned: DataFrame, vocabulary, table: np.ndarray, tokens: int) -> np.ndarray:
@@ -203,7 +215,7 @@ def train_bilinear(spark: SparkSession, learned: DataFrame, vocabulary, table: n
     """
     past, begin = np.full(len(table), 1e-6, np.float32), 0.0
     learned = learned.withColumn("key", F.xxhash64("doc_id", "text"))
-    shard = max(LEAST_SHARD_TOKENS, SHARD_TOKENS_A_ROW * len(table))
+    add, shard = _add(_slice_rows(table)), max(LEAST_SHARD_TOKENS, SHARD_TOKENS_A_ROW * len(table))
     for share in ROUNDS:
         wanted = share * max(1.0, LEAST_EXAMPLES / max(tokens, 1))
         place = F.pmod("key", F.lit(1_000_000)) / 1_000_000
@@ -212,10 +224,10 @@ def train_bilinear(spark: SparkSession, learned: DataFrame, vocabulary, table: n
         begin += wanted
         model = spark.sparkContext.broadcast((table, past))
         trained = texts.mapInArrow(_train(vocabulary, model, min(MOST_REPEATS, max(1, round(wanted)))), PART)
-        parts = {r["slice"]: r["learned"] for r in trained.repartition("slice").mapInArrow(_add, PART).collect()}
+        parts = {r["slice"]: r["learned"] for r in trained.repartition("slice").mapInArrow(add, "slice int, learned binary").collect()}
         model.unpersist()
         if parts:
-            merged = np.frombuffer(b"".join(parts[k] for k in range(SLICES)), np.float32).reshape(len(table), -1)
+            merged = np.frombuffer(b"".join(parts[k] for k in range(SLICES)), np.float32).reshape(-1, WIDTH + 3)[: len(table)]
             gained = merged[:, -2]
             seen = gained > 0
             table[seen] = merged[seen, :-2] / gained[seen, None]
