@@ -1,12 +1,16 @@
-"""Jobs over the monthly history of each precinct: outlying months and a forecast."""
+"""Jobs over the monthly history of each precinct: outlying months, lasting changes, revisions and a forecast."""
 
 from __future__ import annotations
 
+from math import log
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicstat.plans.precincts import KEY, X, Y, precincts, trimmed_out_precincts
-from civicstat.session import fresh_dir, output_dir
+from civicstat.session import fresh_dir, output_dir, ship_package
 
 # Months are numbered through the years, so that neighbours differ by 1.
 MONTH = "ano * 12 + mes - 1"
@@ -55,6 +59,80 @@ def precinct_outlier_flags(spark: SparkSession, source_dir: str) -> DataFrame:
                                                  "rolling_median", deviation.alias("deviation"), "removed_by")
 
 
+# ---------------------------------------------------------------- revisions
+
+def precinct_counts_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Robberies and recoveries of every month as they were known at each past month end (UTC).
+
+    Each publication changes what is known by its difference from the one
+    before it. The changes are summed by month of publication, and their
+    running total is the state at each month end; no precinct is repeated for
+    the months in which nothing was published.
+    """
+    published = F.expr("date_from_unix_date(cast(floor(unix_micros(atualizado_em) / 86400000000) as int))")
+    measures = ("preliminary", X, Y)
+    versions = precincts(spark, source_dir).where(F.col(KEY).isNotNull()).groupBy(KEY, "ano", "mes", "atualizado_em").agg(
+        F.max((F.col("fase") == 2).cast("bigint")).alias("preliminary"), *(F.coalesce(F.max(m), F.lit(0)).alias(m) for m in (X, Y)))
+    earlier = Window.partitionBy(KEY, "ano", "mes").orderBy("atualizado_em")
+    change = {m: F.col(m) - F.coalesce(F.lag(m).over(earlier), F.lit(0)) for m in measures}
+    change["precincts"] = (F.row_number().over(earlier) == 1).cast("bigint")
+    changes = (versions.select("ano", "mes", F.last_day(published).alias("known_on"), *(c.alias(m) for m, c in change.items()))
+               .groupBy("ano", "mes", "known_on").agg(*(F.sum(m).alias(m) for m in change)))
+    # From here on, there is at most one row for each pair of months.
+    last = changes.agg(F.max("known_on")).scalar()
+    ends = changes.groupBy("ano", "mes").agg(F.trunc(F.min("known_on"), "month").alias("first")).select(
+        "ano", "mes", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("start"))
+    up_to = Window.partitionBy("ano", "mes").orderBy("known_on")
+    known = ends.select("ano", "mes", F.last_day("start").alias("known_on")).join(changes, ["ano", "mes", "known_on"], "left")
+    return known.select("ano", "mes", "known_on", *(F.sum(m).over(up_to).alias(m) for m in ("precincts", *measures)))
+
+
+# ---------------------------------------------------------------- lasting changes
+
+LEAST_SEGMENT, PENALTY = 12, 3
+CHANGES = "cisp bigint, measure string, ano bigint, mes bigint, level_before double, level_after double"
+
+
+def segment_starts(values: np.ndarray, least: int, penalty: float) -> list[int]:
+    """First places of the segments that fit best: least squared distance from their means, plus a penalty for each cut."""
+    n = len(values)
+    sums, squares = (np.concatenate([[0.0], np.cumsum(v)]) for v in (values, values**2))
+    best, cut = np.full(n + 1, np.inf), np.zeros(n + 1, int)
+    best[0] = -penalty
+    for end in range(least, n + 1):
+        start = np.arange(end - least + 1)
+        cost = best[start] + penalty + squares[end] - squares[start] - (sums[end] - sums[start]) ** 2 / (end - start)
+        cut[end] = np.argmin(cost)
+        best[end] = cost[cut[end]]
+    starts, end = [], n
+    while end:
+        end = int(cut[end])
+        starts.append(end)
+    return starts[::-1]
+
+
+def _changes(series: pd.DataFrame) -> pd.DataFrame:
+    series = series.sort_values("month")
+    values, n = series["value"].to_numpy(float), len(series)
+    starts = segment_starts(2 * np.sqrt(values), LEAST_SEGMENT, PENALTY * log(n)) if n >= 2 * LEAST_SEGMENT else [0]
+    levels = [part.mean() for part in np.split(values, starts[1:])]
+    month = series["month"].to_numpy()[starts[1:]]
+    return pd.DataFrame({"cisp": series[KEY].iloc[0], "measure": series["measure"].iloc[0], "ano": month // 12, "mes": month % 12 + 1,
+                         "level_before": levels[:-1], "level_after": levels[1:]})
+
+
+def precinct_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which a precinct's level of vehicle robberies or recoveries changed lastingly.
+
+    Each series, one value a month, is cut where that lowers its squared
+    distance from the segments' means by more than the penalty for a cut. Roots
+    make months with large and small counts vary alike.
+    """
+    ship_package(spark)
+    counts = current_counts(precincts(spark, source_dir), (X, Y)).where("value >= 0")
+    return counts.groupBy(KEY, "measure").applyInPandas(_changes, CHANGES)
+
+
 # ---------------------------------------------------------------- forecast
 
 HORIZON, LEVEL_MONTHS, SEASON_MONTHS = 3, 24, 36

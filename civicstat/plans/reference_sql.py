@@ -227,6 +227,84 @@ SELECT cisp, ano, mes, measure, value, m AS rolling_median, value - m AS deviati
             WHEN cisp IN (SELECT cisp FROM second_cut) THEN 'second' END AS removed_by
 FROM spread WHERE len(near) >= 7 AND abs(value - m) > 3 * greatest(1, 1.4826 * d)"""
 
+def _plain(text: str) -> str:
+    """Text without accents, in upper case, with single spaces and none at the ends."""
+    return f"trim(regexp_replace(upper(strip_accents({text})), '\\s+', ' ', 'g'))"
+
+
+NAME_MATCHES = f"""
+WITH written AS (
+  SELECT *, {_plain('state')} AS s, {_plain('name')} AS n FROM (
+    SELECT 'payments' AS source, uf AS state, nome_municipio AS name, count(*) AS rows FROM benefit_payments GROUP BY ALL
+    UNION ALL SELECT 'votes', SG_UF, NM_MUNICIPIO, count(*) FROM vote_tallies GROUP BY ALL)
+  WHERE state IS NOT NULL AND name IS NOT NULL),
+pairs AS (
+  SELECT w.s, w.n, levenshtein(w.n, {_plain('nm_municipio')}) AS distance, cd_municipio
+  FROM (SELECT DISTINCT s, n FROM written) w JOIN municipalities ON {_plain('sg_uf')} = w.s),
+best AS (SELECT s, n, min(distance) AS distance FROM pairs WHERE distance <= 2 GROUP BY ALL),
+found AS (SELECT s, n, distance, count(*) AS matches, CASE WHEN count(*) = 1 THEN min(cd_municipio) END AS cd_municipio
+          FROM best JOIN pairs USING (s, n, distance) GROUP BY ALL)
+SELECT source, state, name, rows, distance, coalesce(matches, 0) AS matches, cd_municipio
+FROM written LEFT JOIN found USING (s, n)
+"""
+
+# A month is in a spell if the one before it is covered; spells are numbered by their first months.
+PAYMENT_SPELLS = """
+WITH months AS (
+  SELECT nis_favorecido AS nis, mes_referencia AS name, CAST(mes_referencia[:4] AS BIGINT) * 12 + CAST(mes_referencia[5:] AS BIGINT) AS m,
+         coalesce(sum(CAST(valor_parcela AS DECIMAL(18,2))), 0) AS total
+  FROM benefit_payments WHERE regexp_full_match(mes_referencia, '[0-9]{4}(0[1-9]|1[0-2])') GROUP BY ALL),
+starts AS (SELECT *, m - lag(m) OVER (PARTITION BY nis ORDER BY m) - 1 AS gap FROM months),
+numbered AS (SELECT *, count(*) FILTER (gap IS NULL OR gap > 0) OVER (PARTITION BY nis ORDER BY m) AS spell FROM starts)
+SELECT nis AS nis_favorecido, min(name) AS first_month, max(name) AS last_month, count(*) AS months,
+       CAST(sum(total) AS DOUBLE) AS total, nullif(max(coalesce(gap, 0)), 0) AS gap_before
+FROM numbered GROUP BY nis, spell
+"""
+
+PAYMENT_GINI = """
+WITH totals AS (SELECT uf, nis_favorecido, CAST(sum(CAST(valor_parcela AS DECIMAL(18,2))) * 100 AS HUGEINT) AS v FROM benefit_payments GROUP BY ALL),
+sizes AS (SELECT uf, count(v) AS n, sum(v) AS total FROM totals GROUP BY uf),
+pairs AS (SELECT a.uf, sum(abs(a.v - b.v)) AS apart FROM totals a JOIN totals b ON a.uf IS NOT DISTINCT FROM b.uf GROUP BY a.uf)
+SELECT s.uf, n AS beneficiaries, CASE WHEN n > 0 THEN total / 100.0 / n END AS mean_total,
+       CASE WHEN total > 0 THEN CAST(apart AS DOUBLE) / (2.0 * n * total) END AS gini
+FROM sizes s LEFT JOIN pairs p ON s.uf IS NOT DISTINCT FROM p.uf
+"""
+
+_PLACE_COLUMNS = ("sg_uf", "CD_MUNICIPIO", "NR_ZONA", "NR_SECAO")
+
+
+def _results_at(level: str, depth: int) -> str:
+    """Results of the places that the first ``depth`` columns name."""
+    own = "".join(f", {c}" for c in _PLACE_COLUMNS[:depth])
+    columns = ", ".join(c if k < depth else f"NULL AS {c}" for k, c in enumerate(_PLACE_COLUMNS))
+    same = " AND ".join(["v.NR_TURNO = p.NR_TURNO", *(f"v.{c} IS NOT DISTINCT FROM p.{c}" for c in _PLACE_COLUMNS[:depth])])
+    return f"""
+SELECT '{level}' AS level, v.*, p.sections,
+       CASE WHEN NR_VOTAVEL NOT IN (95, 96) AND p.valid <> 0 THEN v.votes / p.valid END AS share
+FROM (SELECT NR_TURNO, {columns}, NR_VOTAVEL, CAST(coalesce(sum(QT_VOTOS), 0) AS BIGINT) AS votes FROM located
+      GROUP BY NR_TURNO, NR_VOTAVEL{own}) v
+JOIN (SELECT NR_TURNO{own}, count(DISTINCT (CD_MUNICIPIO, NR_ZONA, NR_SECAO)) AS sections,
+             coalesce(sum(QT_VOTOS) FILTER (NR_VOTAVEL NOT IN (95, 96)), 0) AS valid FROM located GROUP BY NR_TURNO{own}) p ON {same}"""
+
+
+RESULTS_ALL_LEVELS = (f"WITH located AS (SELECT c.* EXCLUDE (SG_UF), m.sg_uf FROM ({CURRENT_VOTES}) c LEFT JOIN municipalities m ON c.CD_MUNICIPIO = m.cd_municipio)"
+                      + " UNION ALL ".join(_results_at(*at) for at in (("nation", 0), ("state", 1), ("municipality", 2), ("zone", 3), ("section", 4))))
+
+COUNTS_AS_KNOWN = """
+WITH rows AS (SELECT *, last_day(CAST(atualizado_em AS TIMESTAMP)) AS published FROM precinct_monthly WHERE cisp IS NOT NULL),
+ends AS (SELECT last_day(CAST(m AS DATE)) AS known_on FROM range(
+           (SELECT CAST(date_trunc('month', min(published)) AS TIMESTAMP) FROM rows), (SELECT CAST(max(published) AS TIMESTAMP) FROM rows),
+           INTERVAL 1 MONTH) r(m)),
+known AS (SELECT r.*, e.known_on, max(atualizado_em) OVER (PARTITION BY cisp, ano, mes, e.known_on) AS latest
+          FROM rows r JOIN ends e ON r.published <= e.known_on),
+counts AS (SELECT cisp, ano, mes, known_on, max(CASE WHEN fase = 2 THEN 1 ELSE 0 END) AS preliminary, max(roubo_veiculo) AS x,
+                  max(recuperacao_veiculos) AS y FROM known WHERE atualizado_em = latest GROUP BY ALL)
+SELECT ano, mes, known_on, count(*) AS precincts, CAST(sum(preliminary) AS BIGINT) AS preliminary,
+       CAST(coalesce(sum(x), 0) AS BIGINT) AS roubo_veiculo, CAST(coalesce(sum(y), 0) AS BIGINT) AS recuperacao_veiculos
+FROM counts GROUP BY ALL
+"""
+
+
 QUERIES: dict[str, str] = {
     "sum_by_key": STATE_TOTALS,
     "sum_by_keys": RUNOFF_TOTALS,
@@ -505,4 +583,9 @@ QUERIES: dict[str, str] = {
                CASE WHEN lower(trim(format)) = 'csv' THEN coalesce(separator, ',') END AS separator,
                CASE WHEN lower(trim(format)) IN ('csv', 'excel') THEN 'ok' ELSE 'unsupported' END AS status
         FROM source_files""",
+    "municipality_name_matches": NAME_MATCHES,
+    "beneficiary_payment_spells": PAYMENT_SPELLS,
+    "payment_gini_by_state": PAYMENT_GINI,
+    "vote_results_all_levels": RESULTS_ALL_LEVELS,
+    "precinct_counts_as_known": COUNTS_AS_KNOWN,
 }

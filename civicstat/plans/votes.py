@@ -182,3 +182,33 @@ def validate_vote_tallies(spark: SparkSession, source_dir: str, out_dir: str | N
              ("ballot", ballot_ok)]
     clean, _ = write_validated(spark, tagged, rules, out_dir, "NR_TURNO", keep=rows.columns)
     return clean
+
+
+PLACES = ("sg_uf", "CD_MUNICIPIO", "NR_ZONA", "NR_SECAO")
+LEVELS = ("section", "zone", "municipality", "state", "nation")
+
+
+def vote_results_all_levels(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Votes, sections and shares of every ballot number from the nation down to each section, written as a table.
+
+    One rollup gives all levels. One row of each section-round carries its
+    count, so a place's sections are the sum over its ballot numbers.
+    """
+    out_dir = out_dir or fresh_dir(output_dir(spark, "vote_results_all_levels", source_dir))
+    register = broadcast_if_small(read_table(spark, source_dir, "municipalities").select(F.col("cd_municipio").alias("_code"), "sg_uf"))
+    sections = current_sections(votes(spark, source_dir)).groupBy(*SECTION_ROUND, "NR_VOTAVEL").agg(sum_or_zero("QT_VOTOS").alias("QT_VOTOS"))
+    first = F.min("NR_VOTAVEL").over(Window.partitionBy(*SECTION_ROUND)) == F.col("NR_VOTAVEL")
+    sections = sections.withColumn("_counts", first.cast("bigint")).join(register, F.col("CD_MUNICIPIO") == F.col("_code"), "left")
+    # The grouping id has a bit for each rolled-up column: 0, 1, 3, 7 and 15 from section to nation.
+    prefixes = [list(PLACES[:k]) for k in range(len(PLACES), -1, -1)]
+    sets = [[F.col(c) for c in ("NR_TURNO", "NR_VOTAVEL", *places)] for places in prefixes]
+    totals = (sections.groupingSets(sets, "NR_TURNO", "NR_VOTAVEL", *PLACES)
+              .agg(F.grouping_id().alias("_id"), F.sum("QT_VOTOS").alias("votes"), F.sum("_counts").alias("_counts")))
+    level = F.element_at(F.array(*map(F.lit, LEVELS)), F.bit_count("_id") + 1)
+    place = Window.partitionBy("_id", "NR_TURNO", *PLACES)
+    valid = ~F.col("NR_VOTAVEL").isin(BLANK, NULL_VOTE)
+    every = F.sum(F.when(valid, F.col("votes"))).over(place)
+    results = totals.select(level.alias("level"), "NR_TURNO", *PLACES, "NR_VOTAVEL", "votes", F.sum("_counts").over(place).alias("sections"),
+                            F.when(valid, F.try_divide(F.col("votes").cast("double"), every.cast("double"))).alias("share"))
+    results.write.partitionBy("level").parquet(out_dir)
+    return spark.read.schema(results.schema).parquet(out_dir).select(*results.columns)

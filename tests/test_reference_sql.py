@@ -9,7 +9,7 @@ import os
 import pytest
 
 import frames
-from civicstat.plans import ingest, monthly, municipal, payments, precincts, reference_sql, studies, votes
+from civicstat.plans import beneficiaries, ingest, monthly, municipal, names, payments, precincts, reference_sql, studies, votes
 
 JOBS = {
     "sum_by_key": payments.sum_by_key,
@@ -83,6 +83,11 @@ JOBS = {
     "validate_benefit_payments": payments.validate_benefit_payments,
     "validate_vote_tallies": votes.validate_vote_tallies,
     "trimmed_regression_study": precincts.trimmed_regression_study,
+    "municipality_name_matches": names.municipality_name_matches,
+    "beneficiary_payment_spells": beneficiaries.beneficiary_payment_spells,
+    "payment_gini_by_state": beneficiaries.payment_gini_by_state,
+    "vote_results_all_levels": votes.vote_results_all_levels,
+    "precinct_counts_as_known": monthly.precinct_counts_as_known,
 }
 
 SCALES = ["sf0.01", "odd"]
