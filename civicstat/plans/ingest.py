@@ -104,14 +104,14 @@ def audit_file_charsets(spark: SparkSession, source_dir: str, out_dir: str | Non
 def manifest_routes(manifest: DataFrame) -> DataFrame:
     """Route each manifest file to a reader by its normalised format name.
 
-    csv and excel files get a reader; any other format, null included, and a
-    csv file of an unknown charset are 'unsupported' and are reported per
-    file, never read. csv files also get a normalised charset (null is UTF-8)
-    and separator (',' when null).
+    csv and excel files get a reader; any other format, null included, is
+    'unsupported' and reported per file, never read. csv files also get a
+    normalised charset (UTF-8 if none is declared, null if it is unknown) and
+    separator (',' when null).
     """
     fmt = F.lower(F.trim(F.col("format")))
     is_csv = fmt == "csv"
-    reader = F.when((fmt == "excel") | (is_csv & charset_column("charset").isNotNull()), fmt)
+    reader = F.when(fmt.isin("csv", "excel"), fmt)
     return manifest.select(
         "file_id", "dataset", reader.alias("reader"),
         F.when(is_csv, charset_column("charset")).alias("charset"),
@@ -137,11 +137,12 @@ def load_manifest_files(spark: SparkSession, source_dir: str, out_dir: str | Non
     restart after a stop skips ledger files, and rows of a load that stopped
     before its ledger entry are never read (``manifest_tables`` reads only
     ledgered files). Excel files are 'skipped' (their bytes are not in the
-    line table) and other formats 'unsupported', one error row per file.
+    line table); other formats, and csv files of an unknown charset, are
+    'unsupported', one error row per file.
     """
     out_dir = out_dir or output_dir(spark, "manifest_load", source_dir)
     lines, manifest = raw_inputs(spark, source_dir)
-    routes = manifest_routes(manifest)
+    routes = manifest_routes(manifest).withColumn("reader", F.when((F.col("reader") == "excel") | F.col("charset").isNotNull(), F.col("reader")))
     ledger_path = f"{out_dir}/_ledger"
     ledger = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path) if path_exists(spark, ledger_path)
               else spark.createDataFrame([], LEDGER_SCHEMA))

@@ -11,12 +11,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicstat.functions.stats import exact_sum_to_cent, sum_or_zero
+from civicstat.functions.stats import exact_sum_to_cent, sum_or_zero, varies
 from civicstat.operators.correlation import pearson_by_group
 from civicstat.plans.payments import AMOUNT, BENEFICIARY, STATE, TOWN, payments, state_totals
 from civicstat.plans.precincts import X as ROBBERIES
 from civicstat.plans.precincts import precincts
-from civicstat.plans.votes import RUNOFF_BALLOTS, runoff_rows, runoff_totals, votes
+from civicstat.plans.votes import BLANK, NULL_VOTE, RUNOFF_BALLOTS, current_sections, runoff_rows, runoff_totals, votes
 from civicstat.session import fresh_dir, output_dir
 from civicstat.tables import read_table
 
@@ -151,3 +151,33 @@ def municipal_vote_regression(spark: SparkSession, source_dir: str) -> DataFrame
                  F.sqrt(variance * F.col("pp") / F.col("det")).alias("std_error")))
     return fit.select("n", "states", F.explode(terms).alias("t")).select(
         "t.term", "n", "states", "t.coefficient", "t.std_error")
+
+
+# ---------------------------------------------------------------- payments and the first-round vote
+
+def payment_change_by_first_round_vote(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether payments per inhabitant grew more where the first run-off candidate was strong in the first round.
+
+    For each month after the earliest, the change since then is set against
+    the candidate's share of valid votes, one point for each municipality.
+    """
+    valid = current_sections(votes(spark, source_dir)).where((F.col("NR_TURNO") == 1) & ~F.col("NR_VOTAVEL").isin(BLANK, NULL_VOTE))
+    first = F.when(F.col("NR_VOTAVEL") == RUNOFF_BALLOTS[0], F.col("QT_VOTOS"))
+    shares = (valid.groupBy(F.col("CD_MUNICIPIO").alias(CODE)).agg(sum_or_zero("QT_VOTOS").alias("valid"), sum_or_zero(first).alias("own"))
+              .where("valid > 0").join(municipalities(spark, source_dir).where(F.col(INHABITANTS) > 0), CODE)
+              .select(CODE, INHABITANTS, (F.col("own") / F.col("valid")).alias("s")))
+    rows = payments(spark, source_dir)
+    paid = rows.groupBy(F.col(TOWN).alias(CODE), "mes_competencia").agg(exact_sum_to_cent(AMOUNT).alias("paid"))
+    # A few dozen months, held in an array so that every municipality gets all of them.
+    months = rows.agg(F.sort_array(F.collect_set("mes_competencia"))).scalar()
+    points = (shares.withColumn("mes_competencia", F.explode(months)).join(paid, [CODE, "mes_competencia"], "left")
+              .withColumn("p", F.coalesce("paid", F.lit(0.0)) / F.col(INHABITANTS)))
+    start = F.first("p").over(Window.partitionBy(CODE).orderBy("mes_competencia"))
+    changes = points.withColumn("d", F.col("p") - start).where(F.col("mes_competencia") > F.get(months, F.lit(0)))
+    found = changes.groupBy("mes_competencia").agg(
+        F.count("*").alias("n"), F.avg("d").alias("mean_change"), varies("s").alias("varies"), F.regr_slope("d", "s").alias("slope"),
+        F.regr_sxx("d", "s").alias("sxx"), F.regr_sxy("d", "s").alias("sxy"), F.regr_syy("d", "s").alias("syy"))
+    found = found.withColumn("slope", F.when(F.col("varies"), F.col("slope")))
+    left = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))
+    error = F.when(F.col("varies") & (F.col("n") > 2), F.sqrt(left / (F.col("n") - 2) / F.col("sxx")))
+    return found.select("mes_competencia", "n", "mean_change", "slope", error.alias("std_error"))

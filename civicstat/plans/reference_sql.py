@@ -305,6 +305,23 @@ FROM counts GROUP BY ALL
 """
 
 
+PAYMENT_CHANGE = f"""
+WITH shares AS (
+  SELECT CD_MUNICIPIO AS cd_municipio, coalesce(sum(QT_VOTOS) FILTER (NR_VOTAVEL = 13), 0) / sum(QT_VOTOS) AS s
+  FROM ({CURRENT_VOTES}) c WHERE NR_TURNO = 1 AND NR_VOTAVEL NOT IN (95, 96) GROUP BY 1 HAVING sum(QT_VOTOS) > 0),
+used AS (SELECT s.*, populacao FROM shares s JOIN municipalities USING (cd_municipio) JOIN municipality_population USING (cd_municipio)
+         WHERE populacao > 0),
+paid AS (SELECT codigo_municipio_siafi AS cd_municipio, mes_competencia, {MONEY} AS total FROM benefit_payments GROUP BY ALL),
+months AS (SELECT DISTINCT mes_competencia FROM benefit_payments),
+p AS (SELECT u.*, m.mes_competencia, coalesce(total, 0) / populacao AS p
+      FROM used u CROSS JOIN months m LEFT JOIN paid USING (cd_municipio, mes_competencia)),
+d AS (SELECT a.mes_competencia, a.s, a.p - b.p AS d FROM p a JOIN p b USING (cd_municipio)
+      WHERE b.mes_competencia = (SELECT min(mes_competencia) FROM months) AND a.mes_competencia > b.mes_competencia)
+SELECT mes_competencia, count(*) AS n, avg(d) AS mean_change, regr_slope(d, s) AS slope,
+       CASE WHEN count(*) > 2 THEN sqrt((regr_syy(d, s) - regr_slope(d, s) * regr_sxy(d, s)) / (count(*) - 2) / regr_sxx(d, s)) END AS std_error
+FROM d GROUP BY mes_competencia
+"""
+
 QUERIES: dict[str, str] = {
     "sum_by_key": STATE_TOTALS,
     "sum_by_keys": RUNOFF_TOTALS,
@@ -588,4 +605,5 @@ QUERIES: dict[str, str] = {
     "payment_gini_by_state": PAYMENT_GINI,
     "vote_results_all_levels": RESULTS_ALL_LEVELS,
     "precinct_counts_as_known": COUNTS_AS_KNOWN,
+    "payment_change_by_first_round_vote": PAYMENT_CHANGE,
 }

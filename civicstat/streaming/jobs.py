@@ -31,7 +31,7 @@ from civicstat.functions.stats import exact_sum_to_cent
 from civicstat.operators.correlation import pearson_by_group
 from civicstat.operators.lines import LAYOUTS, OUTCOMES, QUARANTINE, classify_lines, read_lines, write_lines
 from civicstat.operators.relational import BROADCAST_MAX_ROWS, join_inner
-from civicstat.operators.versions import merge_latest, new_attempt, numbered_attempts, read_appended, write_snapshot
+from civicstat.operators.versions import merge_latest, new_attempt, numbered_attempts, read_appended, read_before, write_snapshot
 from civicstat.schemas import BENEFIT_PAYMENTS, PRECINCT_MONTHLY, RAW_CSV_LINES, VOTE_TALLIES
 from civicstat.session import fresh_dir
 from civicstat.streaming.sinks import add_deltas, current, replace_snapshot
@@ -169,6 +169,52 @@ def stream_hourly_vote_progress(spark: SparkSession, source: str, checkpoint: st
     return current(spark, out_dir, HOURLY)
 
 
+# ---------------------------------------------------------------- hours that close
+
+HOURS = "NR_TURNO bigint, hour timestamp, votes bigint, results bigint"
+#: How long resent copies of a result are recognised; results that come even later than that are dropped.
+REMEMBERED = "30 days"
+
+
+def stream_hourly_votes_with_limit(spark: SparkSession, source: str, checkpoint: str, out_dir: str, limit_hours: int = 6,
+                                   files_per_batch: int = 1) -> DataFrame:
+    """Votes per round and hour of generation, each hour closed once results ``limit_hours`` newer have arrived.
+
+    A closed hour never changes again: rows that come for it later go to a
+    table of their own (``late_votes``), and none is counted in both. Spark's
+    own limit would drop them without a trace, so it only bounds how long
+    resent copies are recognised. ``results`` is the number of rows counted.
+    """
+    rows = file_stream(spark, source, VOTE_TALLIES, files_per_batch)
+    rows = rows.withWatermark("DT_GERACAO", REMEMBERED).dropDuplicates(rows.columns)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        newest = read_before(s, f"{out_dir}/newest", batch_id, "newest timestamp")
+        newest = s.createDataFrame([], "newest timestamp") if newest is None else newest
+        open_from = F.date_trunc("hour", newest.select(F.max("newest") - F.make_interval(hours=F.lit(limit_hours))).scalar())
+        judged = batch.withColumn("hour", F.date_trunc("hour", "DT_GERACAO")).withColumn("late", F.coalesce(F.col("hour") < open_from, F.lit(False)))
+        judged.persist()
+        try:
+            judged.where("late").select(*batch.columns).write.parquet(new_attempt(f"{out_dir}/late", "batch", batch_id))
+            counted = judged.where("not late").groupBy("NR_TURNO", "hour").agg(
+                F.coalesce(F.sum("QT_VOTOS"), F.lit(0)).alias("votes"), F.count("*").alias("results"))
+            add_deltas(s, f"{out_dir}/hours", counted, ["NR_TURNO", "hour"], ["votes", "results"], batch_id, live="results")
+            write_snapshot(newest.unionByName(judged.select(F.col("DT_GERACAO").alias("newest"))).agg(F.max("newest").alias("newest")),
+                           f"{out_dir}/newest", batch_id)
+        finally:
+            judged.unpersist()
+
+    _run(rows.writeStream.foreachBatch(sink), checkpoint)
+    return current(spark, f"{out_dir}/hours", HOURS)
+
+
+def late_votes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows that came after their hour was closed."""
+    attempts = list(numbered_attempts(spark, f"{out_dir}/late", "batch", "_SUCCESS").values())
+    return spark.read.schema(VOTE_TALLIES).parquet(*attempts) if attempts else spark.createDataFrame([], VOTE_TALLIES)
+
+
 # ---------------------------------------------------------------- keyed merge
 
 def stream_precinct_upsert(spark: SparkSession, source: str, checkpoint: str, target_dir: str,

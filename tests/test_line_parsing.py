@@ -108,3 +108,4 @@ def test_unknown_charset_is_reported(spark, workdir):
         (2, "unknown_charset")]
     assert ingest.parse_vote_lines(spark, source, f"{workdir}/good").count() == 0
     assert [r.status for r in ingest.load_manifest_files(spark, source, f"{workdir}/load").collect()] == ["unsupported"]
+    assert [(r.reader, r.charset, r.status) for r in ingest.load_table(spark, source).collect()] == [("csv", None, "ok")]

@@ -88,6 +88,7 @@ JOBS = {
     "payment_gini_by_state": beneficiaries.payment_gini_by_state,
     "vote_results_all_levels": votes.vote_results_all_levels,
     "precinct_counts_as_known": monthly.precinct_counts_as_known,
+    "payment_change_by_first_round_vote": municipal.payment_change_by_first_round_vote,
 }
 
 SCALES = ["sf0.01", "odd"]

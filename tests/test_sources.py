@@ -110,3 +110,13 @@ def test_fetch_and_split_lines(spark, workdir):
     listing = spark.read.parquet(os.path.join(workdir, "listing"))
     got = sorted((r.file_id, r.line_no, bytes(r.line)) for r in file_lines(listing).collect())
     assert got == [(1, 1, b"h1;h2\r"), (1, 2, b"a;1\r"), (1, 3, b""), (1, 4, b"b;2")]
+
+
+def test_types_come_from_all_values(spark, workdir):
+    with open(os.path.join(workdir, "a.csv"), "w", encoding="utf-8") as f:
+        f.write("n;none;amount;day;at;big;flag\n007;NA;1.50;2024-01-02;2024-01-02T03:04:05.000006Z;99999999999999999999;true\n"
+                "NA;NA;2;NA;NA;1;NA\n")
+    df = load_file(spark, workdir, "csv")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "bigint", "string", "string", "timestamp", "string", "string"]
+    first = df.where("n is not null").first()
+    assert (first["n"], first["none"], first["amount"], first["day"]) == (7, None, "1.50", "2024-01-02")

@@ -58,3 +58,13 @@ def test_hourly_progress_counts_latest_hour_only(spark, workdir):
     out = jobs.stream_hourly_vote_progress(spark, source, f"{workdir}/ck", f"{workdir}/out")
     got = {(r.NR_TURNO, r.hour.replace(tzinfo=dt.timezone.utc)): (r.sections, r.votes) for r in out.collect()}
     assert got == {(2, _t(6, 9)): (1, 55), (2, _t(4, 21)): (1, 30), (2, _t(4, 22)): (1, 0)}
+
+
+def test_closed_hours_never_change(spark, workdir):
+    source = os.path.join(workdir, "in")
+    os.makedirs(source)
+    _write_batches(spark, source)
+    out = jobs.stream_hourly_votes_with_limit(spark, source, f"{workdir}/ck", f"{workdir}/out")
+    got = {(r.NR_TURNO, r.hour.replace(tzinfo=dt.timezone.utc)): (r.votes, r.results) for r in out.collect()}
+    assert got == {(2, _t(4, 20)): (150, 2), (2, _t(4, 21)): (30, 1), (2, _t(6, 9)): (55, 2)}
+    assert sorted(r.DT_GERACAO.hour for r in jobs.late_votes(spark, f"{workdir}/out").collect()) == [19, 22]
