@@ -16,7 +16,7 @@ from civicstat.llm.hamming_search import nearest_codes, sign_codes
 from civicstat.llm.host_reputation import judge_urls
 from civicstat.llm.importance_resampling import largest, resample_documents
 from civicstat.llm.language_centroids import identify_languages
-from civicstat.llm.secret_scan import find_secrets, randomness, redact_secrets, scan_secrets
+from civicstat.llm.secret_scan import find_secrets, ordinary_names, randomness, redact_secrets, scan_secrets
 from civicstat.llm.sequence_packing import pack_documents
 from civicstat.llm.shingle_join import drop_near_duplicates, shingle_components
 from civicstat.llm.suffix_arrays import benchmark_matches, drop_contaminated
@@ -141,6 +141,70 @@ def test_keys_with_slashes_are_found_and_paths_are_not():
     assert [text[a:b] for a, _, b in find_secrets(text)] == [key, plain]
 
 
+@pytest.mark.parametrize(("least", "most", "missed"), [(20, 23, 0.1), (23, 26, 0.08), (26, 32, 0.05), (32, 60, 0.03)])
+def test_false_and_missed_finds_stay_below_their_shares(least, most, missed):
+    """All keys and names are made up for the test."""
+    rng = random.Random(least)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    names, keys = ordinary_names(least, most, 1000, seed=1), ["".join(rng.choices(letters, k=rng.randrange(least, most))) for _ in range(1000)]
+    assert sum(bool(find_secrets(name)) for name in names) <= 0.02 * len(names)
+    assert sum(not find_secrets(key) for key in keys) <= missed * len(keys)
+
+
+def test_keys_with_dashes_are_found():
+    """The keys are made up for the test."""
+    rng = random.Random(3)
+    keys = ["-".join("".join(rng.choices("0123456789abcdef", k=k)) for k in (8, 4, 4, 4, 12)) for _ in range(200)]
+    assert sum(find_secrets(f"id {key}.") == [(3, "random", 39)] for key in keys) >= 195
+    assert not find_secrets("a-well-known-name-with-many-dashes and 2024-01-02-report-of-the-year")
+
+
+def test_pattern_finds_match_a_search_by_character():
+    """Made-up fragments of credentials in random order."""
+    rng, low = random.Random(2), "0123456789abcdef"
+    value = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
+    pieces = ["password", "Passwd", "api_key", "APIKEY", "token", "secret", "=", ":", " ", '"', "'", "ä", "abc", "xyz789", "AKIA", "Q7" * 8, "0a1b" * 6, "f", "\n"]
+
+    def run(text, at, allowed):
+        end = at
+        while end < len(text) and text[end] in allowed:
+            end += 1
+        return end
+
+    def assigned(text, at):
+        name = next((n for n in ("password", "passwd", "secret", "token", "api_key", "apikey") if text[at : at + len(n)].lower() == n), None)
+        if name is None:
+            return None
+        at += len(name)
+        at = run(text, at + (text[at : at + 1] in ("'", '"')) if text[at : at + 1] else at, " ")
+        if text[at : at + 1] not in (":", "="):
+            return None
+        at = run(text, at + 1, " ")
+        at += text[at : at + 1] in ("'", '"') if text[at : at + 1] else 0
+        end = run(text, at, value)
+        return (end, end - at >= 6) if end > at else None
+
+    for _ in range(400):
+        text, expected = "".join(rng.choices(pieces, k=14)), []
+        for kind in ("assign", "access", "hex"):
+            at = 0
+            while at < len(text):
+                if kind == "assign":
+                    end, good = assigned(text, at) or (at, False)
+                elif kind == "access":
+                    end = run(text, at + 4, set("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")) if text.startswith("AKIA", at) else at
+                    end, good = (end, True) if end - at >= 20 else (at, False)
+                else:
+                    end = run(text, at, low)
+                    good = end - at >= 24
+                if good:
+                    expected.append((at, kind, end))
+                at = max(end, at + 1)
+        order = ("assign", "access", "hex")
+        found = [f for f in find_secrets(text) if f[1] != "random"]
+        assert found == sorted(expected, key=lambda f: (f[0], order.index(f[1]))), text
+
+
 def test_languages_are_told_on_held_out_rows(spark):
     rng = random.Random(5)
     rows = [(k, " ".join(words(rng, 30, "abcdef" if k % 2 else "defghi")), "odd" if k % 2 else "even", k % 3 == 0) for k in range(120)]
