@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicstat.llm.storage import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Public suffixes of two labels; all others have one.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.br", "org.br", "com.au", "co.jp", "co.in", "co.za", "com.mx")
+#: Kinds of sites under which countries register domains, as in gov.br; other suffixes have one label.
+REGISTRIES = ("ac", "asn", "co", "com", "edu", "firm", "gen", "go", "gob", "gouv", "gov", "govt", "gv", "id", "ind", "info", "jus", "leg", "ltd",
+              "me", "mil", "mp", "ne", "net", "nhs", "nom", "or", "org", "plc", "police", "re", "res", "sch", "school", "web")
+TWO_LABELS = rf"(^|\.)({'|'.join(REGISTRIES)})\.[a-z]{{2}}$"
 
 
 def url_host(url: Column) -> Column:
@@ -22,13 +26,13 @@ def url_path(url: Column) -> Column:
 
 def _suffix(host: Column) -> Column:
     two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+    return F.when(host.rlike(TWO_LABELS), two).otherwise(F.substring_index(host, ".", -1))
 
 
 def _domain(host: Column) -> Column:
     """The registered domain: the suffix and one label more."""
     two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
+    return F.when(host.rlike(TWO_LABELS), F.substring_index(host, ".", -3)).otherwise(two)
 
 
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
@@ -71,8 +75,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], least_good: float = 0.5,
     """
     parsed = pages.select(pages["page_id"], url_host(pages["url"]).alias("host"), url_path(pages["url"]).alias("path"),
                           pages["good"].cast("int").alias("good"))
-    hosts = (parsed.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-             .withColumn("domain", _domain(F.col("host"))).withColumn("suffix", _suffix(F.col("host"))))
+    hosts = stored(parsed.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
+             .withColumn("domain", _domain(F.col("host"))).withColumn("suffix", _suffix(F.col("host"))), "hosts")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     share = (total["good"] + 1) / (total["n"] + 2) if total["n"] else 0.5
 

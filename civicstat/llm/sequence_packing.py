@@ -80,28 +80,33 @@ def _pack(capacity: int):
     return run
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame, capacity: int = 8_192) -> DataFrame:
+def pack_documents(spark: SparkSession, docs: DataFrame, capacity: int = 8_192, cluster: str | None = None) -> DataFrame:
     """Fill sequences of at most ``capacity`` characters with whole texts.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``. A longer text is cut; its
     full pieces have a sequence each and the rest is packed like a document.
     No sequence holds two pieces of one source or two equal texts, so a
-    sequence mixes sources and repeats nothing. A missing source is a source
+    sequence mixes sources and repeats nothing. ``cluster`` may name a column
+    with groups of near copies, of which a sequence then holds one at most;
+    where it is null, only equal texts are kept apart. A missing source is a source
     of its own. Null and empty texts fill nothing and are in no sequence.
     Equal rows count once.
 
-    Returns one row a sequence: ``sequence_id``, ``n_chars``, ``doc_ids`` and
-    ``starts`` (the first character of each piece in its document), and ``text``,
-    the pieces joined without a separator, in the order of ``doc_ids``.
+    Returns one row a sequence: ``sequence_id``, ``n_chars``, ``doc_ids``,
+    ``starts`` (the first character of each piece in its document) and
+    ``lengths``, and ``text``, the pieces joined without a separator, in the
+    order of ``doc_ids``. The lengths tell where a piece ends, so that
+    attention can be kept within it.
     """
     ship_package(spark)
     item = F.coalesce(docs["doc_id"].cast("bigint"), F.xxhash64(docs["text"]))
     texts = (docs.select(item.alias("item"), docs["doc_id"].cast("bigint").alias("doc_id"), docs["source"].cast("string").alias("source"),
+                         (F.when(docs[cluster].isNotNull(), F.xxhash64(docs[cluster])) if cluster else F.lit(None).cast("bigint")).alias("near"),
                          docs["text"]).where("length(text) > 0"))
-    pieces = texts.mapInArrow(_cut(capacity), "item bigint, doc_id bigint, source string, start bigint, length bigint, text string")
+    pieces = texts.mapInArrow(_cut(capacity), "item bigint, doc_id bigint, source string, near bigint, start bigint, length bigint, text string")
     total = texts.select(F.sum(F.ceil(F.length("text") / capacity))).first()[0] or 0
     shards = max(1, -(-int(total) // SHARD_PIECES))
-    sizes = pieces.select("item", "start", "length", "source", F.xxhash64("text").alias("cluster"),
+    sizes = pieces.select("item", "start", "length", "source", F.coalesce("near", F.xxhash64("text")).alias("cluster"),
                           F.pmod(F.xxhash64("item", "start"), F.lit(shards)).alias("shard")).distinct()
     placed = sizes.groupBy("shard").applyInPandas(_pack(capacity), "item bigint, start bigint, sequence_id bigint")
     piece = F.struct(-F.length("text"), "doc_id", "start", "text").alias("piece")
@@ -109,4 +114,5 @@ def pack_documents(spark: SparkSession, docs: DataFrame, capacity: int = 8_192)
             .agg(F.array_sort(F.collect_set(piece)).alias("pieces"))
             .select("sequence_id", F.length(F.array_join("pieces.text", "")).cast("bigint").alias("n_chars"),
                     F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.start").alias("starts"),
+                    F.transform("pieces.text", lambda t: F.length(t).cast("bigint")).alias("lengths"),
                     F.array_join("pieces.text", "").alias("text")))

@@ -105,6 +105,8 @@ def test_packing_keeps_every_character_and_no_conflict(spark, docs, texts):
     pieces = {}
     for row in found:
         assert len(row["text"]) == row["n_chars"] <= 500
+        ends = np.cumsum([0, *row["lengths"]])
+        assert [row["text"][a:b] for a, b in zip(ends, ends[1:])] == [texts[d][s : s + 500] for d, s in zip(row["doc_ids"], row["starts"])]
         sources = [None if d % 7 == 0 else d % 3 for d in row["doc_ids"]]
         assert len(set(sources)) == len(sources)
         for doc, start in zip(row["doc_ids"], row["starts"], strict=True):
@@ -113,6 +115,16 @@ def test_packing_keeps_every_character_and_no_conflict(spark, docs, texts):
     assert {d: "".join(t for _, t in sorted(p)) for d, p in pieces.items()} == {k: t for k, t in texts.items() if t}
 
 
+def test_near_copies_are_packed_apart(spark):
+    rows = [(k, f"text {k:03}", f"s{k}", k % 5 if k < 40 else None) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies long")
+    found = pack_documents(spark, docs, capacity=80, cluster="copies").collect()
+    assert sum(len(r["doc_ids"]) for r in found) == 60
+    for row in found:
+        groups = [d % 5 for d in row["doc_ids"] if d < 40]
+        assert len(set(groups)) == len(groups)
+
+
 def test_secrets(spark):
     """The credentials here are made up for the test."""
     key = "Zk3vQ9xT1mB7nL5cR8wY2hJ6"
@@ -294,6 +306,14 @@ def test_urls(spark):
     assert found[1][3] == "allow" and len(found) == len(rows)
 
 
+def test_sites_of_a_government_have_reputations_of_their_own(spark):
+    """Made-up hosts."""
+    rows = [(k, f"http://{'bad' if k % 2 else 'good'}.gov.br/{k}", k % 2 == 0) for k in range(200)] + [(900, "http://www.bad.gov.br/", None), (901, "http://www.good.gov.br", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, good boolean")
+    assert {r["page_id"]: r["verdict"] for r in judge_urls(pages, {}).where("page_id >= 900").collect()} == {900: "block", 901: "allow"}
+    assert judge_urls(pages.limit(0), {}).count() == 0
+
+
 def test_chats_keep_the_longest_snapshot(spark):
     """Made-up turns: 2 continues 1, 3 equals 2, 4 differs, 5 is long and has odd rows."""
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "yes"), (3, 0, "user", "hi"), (3, 1, "assistant", "yes"),
