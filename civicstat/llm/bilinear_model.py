@@ -40,7 +40,7 @@ LEAST_EXAMPLES, MOST_REPEATS = 3_000_000, 500
 #: Tokens that a task learns from for each row of the model, and at least. Tasks exchange the rows that they changed, so
 #: this keeps the exchange small beside the corpus, and the same texts meet in a task however the files are split.
 SHARD_TOKENS_A_ROW, LEAST_SHARD_TOKENS = 40, 200_000
-#: Parts of the model that are merged apart.
+#: Parts of the model that are merged apart; neighbouring rows are in different ones, as frequent words stand together.
 SLICES = 64
 #: Tokens whose probabilities are computed at once.
 CHUNK = 4_096
@@ -183,13 +183,14 @@ def _train(vocabulary, model, repeats: int):
                     chosen = mixed[at : at + BATCH]
                     false = np.minimum(np.searchsorted(upto, rng.random(NOISE) * upto[-1], side="right"), len(upto) - 1)
                     _learn(table, past, logs, borders, leaves[chosen], two[chosen], one[chosen], false)
-        gained, height = past - model.value[1], _slice_rows(table)
+        gained = past - model.value[1]
         changed = np.flatnonzero(gained)
+        changed = changed[np.argsort(changed % SLICES, kind="stable")]
         weight = gained[changed, None]
         learned = np.hstack([table[changed] * weight, weight, weight**2])
-        cuts = np.searchsorted(changed, np.arange(1, SLICES) * height)
+        cuts = np.searchsorted(changed % SLICES, np.arange(1, SLICES))
         yield pa.record_batch({"slice": pa.array(range(SLICES), pa.int32()),
-                               "rows": pa.array([(x % height).astype(np.int32).tobytes() for x in np.split(changed, cuts)], pa.binary()),
+                               "rows": pa.array([(x // SLICES).astype(np.int32).tobytes() for x in np.split(changed, cuts)], pa.binary()),
                                "learned": pa.array([x.tobytes() for x in np.split(learned, cuts)], pa.binary())})
     return run
 
@@ -227,7 +228,8 @@ def train_bilinear(spark: SparkSession, learned: DataFrame, vocabulary, table: n
         parts = {r["slice"]: r["learned"] for r in trained.repartition("slice").mapInArrow(add, "slice int, learned binary").collect()}
         model.unpersist()
         if parts:
-            merged = np.frombuffer(b"".join(parts[k] for k in range(SLICES)), np.float32).reshape(-1, WIDTH + 3)[: len(table)]
+            merged = np.stack([np.frombuffer(parts[k], np.float32).reshape(-1, WIDTH + 3) for k in range(SLICES)], axis=1)
+            merged = merged.reshape(-1, WIDTH + 3)[: len(table)]
             gained = merged[:, -2]
             seen = gained > 0
             table[seen] = merged[seen, :-2] / gained[seen, None]
