@@ -101,11 +101,22 @@ def group_borders(words: int) -> np.ndarray:
     return np.concatenate([[0], 1 + np.flatnonzero(np.diff(group, prepend=-1)), [words + 1, words + 2]])
 
 
+def _context_rows(table: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The rows of the two words before each token, side by side."""
+    return table.take(before.ravel(), axis=0).reshape(len(before), -1)
+
+
+def _places(table: np.ndarray) -> np.ndarray:
+    """The matrices of both places of the context, one below the other; biases take no part."""
+    both = np.zeros((2, WIDTH + 1, WIDTH + 1), np.float32)
+    both[:, :WIDTH] = table[-2 * WIDTH :].reshape(2, WIDTH, WIDTH + 1)
+    return both.reshape(-1, WIDTH + 1)
+
+
 def _query(table: np.ndarray, two: np.ndarray, one: np.ndarray) -> np.ndarray:
     """What the context expects, with a 1 for the bias."""
-    places = table[-2 * WIDTH :, :WIDTH]
-    query = np.ones((len(one), WIDTH + 1), np.float32)
-    query[:, :WIDTH] = table.take(two, axis=0)[:, :WIDTH] @ places[:WIDTH] + table.take(one, axis=0)[:, :WIDTH] @ places[WIDTH:]
+    query = _context_rows(table, np.stack((two, one), axis=1)) @ _places(table)
+    query[:, WIDTH] = 1
     return query
 
 
@@ -124,38 +135,51 @@ def first_table(counts: np.ndarray, borders: np.ndarray, seed: int = 11) -> tupl
     return table, logs
 
 
+def _row_sums(row: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows and the summed slopes of each."""
+    bits = len(row).bit_length()
+    mixed = np.sort((row << bits) + np.arange(len(row)))
+    row, order = mixed >> bits, mixed & ((1 << bits) - 1)
+    start = np.flatnonzero(np.diff(row, prepend=-1))
+    times = np.diff(start, append=len(row))
+    sums, several = slope.take(order[start], axis=0), times > 1
+    if several.any():
+        ends = np.cumsum(times[several])
+        sums[several] = np.add.reduceat(slope.take(order[np.repeat(several, times)], axis=0), ends - times[several])
+    return row[start], sums
+
+
 def _learn(table: np.ndarray, past: np.ndarray, logs: np.ndarray, borders: np.ndarray, right: np.ndarray, two: np.ndarray,
            one: np.ndarray, false: np.ndarray) -> None:
     """One step of noise-contrastive estimation: tell the tokens ``right``, and their groups, from those of ``false``."""
-    query, places = _query(table, two, one), table[-2 * WIDTH :, :WIDTH].copy()
-    rows, slopes, towards = [], [], np.zeros_like(query)
+    before, places = np.stack((two, one), axis=1), _places(table)
+    context = _context_rows(table, before)
+    query = context @ places
+    query[:, WIDTH] = 1
     group = lambda leaves: borders[-1] + np.searchsorted(borders, leaves, side="right") - 1
-    for own, others in ((right, false), (group(right), group(false))):
-        own_rows, other_rows = table.take(own, axis=0), table.take(others, axis=0)
-        sure = np.einsum("ij,ij->i", own_rows, query) - logs[own] - np.float32(np.log(NOISE))
-        fooled = query @ other_rows.T
-        fooled -= logs[others] + np.float32(np.log(NOISE))
-        missed, taken = (np.tanh(sure / 2) - 1) / 2, np.tanh(np.multiply(fooled, 0.5, out=fooled), out=fooled)
+    own, others = np.stack((right, group(right))), np.stack((false, group(false)))
+    own_rows = table.take(own, axis=0)
+    missed = np.einsum("kij,ij->ki", own_rows, query) - logs[own] - np.float32(np.log(NOISE))
+    missed = (np.tanh(missed / 2) - 1) / 2
+    towards = np.einsum("ki,kij->ij", missed, own_rows)
+    rows, slopes = [own.ravel()], [(missed[:, :, None] * query).reshape(-1, WIDTH + 1)]
+    for other in others:
+        other_rows = table.take(other, axis=0)
+        taken = query @ (other_rows.T / 2)
+        taken -= (logs[other] + np.float32(np.log(NOISE))) / 2
+        np.tanh(taken, out=taken)
         taken += 1
-        taken *= 0.5
-        rows += [own, others]
-        slopes += [missed[:, None] * query, taken.T @ query]
-        towards += missed[:, None] * own_rows
+        taken /= 2
+        rows.append(other)
+        slopes.append(taken.T @ query)
         towards += taken @ other_rows
     towards[:, WIDTH] = 0
-    for k, before in enumerate((two, one)):
-        place = slice(k * WIDTH, (k + 1) * WIDTH)
-        back = np.zeros_like(towards)
-        back[:, :WIDTH] = towards[:, :WIDTH] @ places[place].T
-        rows += [before, np.arange(len(table) - 2 * WIDTH, len(table))[place]]
-        slopes += [back, table.take(before, axis=0)[:, :WIDTH].T @ towards]
-    row = np.concatenate(rows)
-    order = np.argsort(row, kind="stable")
-    row = row[order]
-    start = np.flatnonzero(np.diff(row, prepend=-1))
-    slope, row = np.add.reduceat(np.concatenate(slopes).take(order, axis=0), start), row[start]
-    past[row] += (slope**2).mean(axis=1)
-    table[row] -= RATE * slope / np.sqrt(past[row])[:, None]
+    rows += [before.ravel(), np.arange(len(table) - 2 * WIDTH, len(table))]
+    slopes += [(towards @ places.T).reshape(-1, WIDTH + 1),
+               (context.T @ towards).reshape(2, WIDTH + 1, WIDTH + 1)[:, :WIDTH].reshape(-1, WIDTH + 1)]
+    row, slope = _row_sums(np.concatenate(rows), np.concatenate(slopes))
+    past[row] += np.einsum("ij,ij->i", slope, slope) / (WIDTH + 1)
+    table[row] -= slope * (RATE / np.sqrt(past[row]))[:, None]
 
 
 PART = "slice int, rows binary, learned binary"
