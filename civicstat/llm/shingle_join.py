@@ -30,8 +30,10 @@ COUNTERS = 1 << 20
 #: Small bitmaps have 2 ** (LEVEL + 1) bits, two for each shingle of a set of 2 ** LEVEL.
 LEVEL = 9
 BITS = 2 << LEVEL
-#: A group of more classes or shingles is dealt out as pairs of parts of this size.
+#: A group of more classes or shingles is dealt out in parts of this size.
 PART_CLASSES, PART_SHINGLES = 4096, 1_000_000
+#: One class in so many of a part's is an exemplar, which all parts of its group have.
+EXEMPLAR_SHARE = 64
 #: Rows and shingles of groups that a task holds at a time.
 GROUP_ROWS, GROUP_SHINGLES = 50_000, 500_000
 
@@ -118,7 +120,7 @@ def _describe(length: int, percent: int, frequencies):
     return run
 
 
-GROUP = ["level", "grp", "part", "other"]
+GROUP = ["level", "grp", "part"]
 
 
 def _may_be_similar(percent: int):
@@ -183,26 +185,52 @@ def _exact_bitmaps(shingles: np.ndarray, sizes: np.ndarray, starts: np.ndarray)
     return bits
 
 
-def _dealt(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Rows with their group, a large group dealt out as pairs of parts.
-
-    ``sizes`` has the classes and shingles of each group. Any two members of a
-    group meet in one of its pairs of parts.
-    """
-    parts = F.greatest(F.ceil(F.col("classes") / PART_CLASSES), F.ceil(F.col("shingles") / PART_SHINGLES)).cast("int")
-    own = F.pmod(F.xxhash64("class"), parts).cast("int")
-    return (members.join(sizes, ["level", "grp"]).withColumn("own", own)
-            .withColumn("beside", F.explode(F.sequence(F.lit(0), parts - 1)))
-            .withColumn("part", F.least("own", "beside")).withColumn("other", F.greatest("own", "beside"))
-            .drop("own", "beside", "classes", "shingles"))
-
-
 def _joined(grouped: DataFrame, compare) -> DataFrame:
     """The links that a comparison finds within groups."""
     return (grouped.repartition(*GROUP).sortWithinPartitions(*GROUP)
             .mapInArrow(compare, "class bigint, linked bigint").distinct())
 
 
+def _links_within(members: DataFrame, shingles: str, compare, filled=lambda dealt: dealt) -> DataFrame:
+    """Links that connect all similar classes of each group.
+
+    ``members`` has ``level``, ``grp`` and ``class``; ``shingles`` is how many of
+    them a member brings, and ``filled`` adds the columns to compare. A large
+    group is dealt out in parts that have its exemplars in common, which is
+    enough to connect near copies. Members that are still apart from the
+    group's largest component then meet all others, so no link is missed.
+    """
+    key = ["level", "grp"]
+    parts = F.greatest(F.ceil(F.col("classes") / PART_CLASSES), F.ceil(F.col("shingles") / PART_SHINGLES))
+    sizes = members.groupBy(*key).agg(F.count("*").alias("classes"), F.sum(F.expr(shingles)).alias("shingles"), F.min("class").alias("first"))
+    sizes = stored(sizes.where("classes > 1").select(*key, "classes", "first", parts.alias("parts")), "groups")
+    own = F.pmod(F.xxhash64("class"), "parts")
+    every = F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)
+    exemplar = (F.col("class") == F.col("first")) | (F.pmod(F.xxhash64("class", F.lit("exemplar")), F.col("parts") * EXEMPLAR_SHARE) == 0)
+    dealt = members.join(sizes, key).withColumn("part", F.explode(F.when(exemplar, every).otherwise(F.array(own))))
+    links = stored(_joined(filled(dealt.drop("classes", "first", "parts")), compare), "links")
+    large = sizes.where("parts > 1").drop("first")
+    if large.isEmpty():
+        return links
+
+    found = connected_components(links, "class", "linked").withColumnRenamed("node", "class")
+    placed = (members.join(large, key).join(found, "class", "left")
+              .withColumn("component", F.coalesce("component", "class")))
+    largest = (placed.groupBy(*key, "component").agg(F.count("*").alias("n"))
+               .groupBy(*key).agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("all"))
+               .where("most.n < all")
+               .select(*key, F.col("most.component").alias("largest"), (F.col("all") - F.col("most.n")).alias("apart")))
+    # Blocks of members that are apart, in as many parts as their share of the group asks for.
+    blocks = F.ceil(F.col("parts") * F.col("apart") / F.col("classes"))
+    block = F.pmod(F.xxhash64("class", F.lit("block")), "blocks")
+    met = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda b: F.col("own") * F.col("blocks") + b)
+    meets = F.transform(every, lambda p: p * F.col("blocks") + F.col("block"))
+    dealt = (placed.join(largest, key).withColumn("blocks", blocks).withColumn("own", own).withColumn("block", block)
+             .withColumn("part", F.explode(F.when(F.col("component") == F.col("largest"), met).otherwise(F.array_union(met, meets))))
+             .drop("classes", "parts", "component", "largest", "apart", "blocks", "own", "block"))
+    return links.unionByName(_joined(filled(dealt), compare))
+
+
 def _blocks(links: DataFrame) -> DataFrame:
     """Every linked class with its component as a group."""
     found = connected_components(links, "class", "linked").select(F.col("node").alias("class"), F.col("component").alias("grp"))
@@ -235,21 +263,17 @@ def shingle_components(spark: SparkSession, docs: DataFrame, length: int = 5, pe
 
     # One row a class: that of its first document.
     leaders = stored(filled.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"), "classes")
-    total = [F.count("*").alias("classes"), F.lit(0).alias("shingles")]
     rare = leaders.select("class", F.lit(0).alias("level"), F.explode(F.array_distinct("rare")).alias("grp"))
-    shared = rare.groupBy("level", "grp").agg(*total).where("classes > 1")
-    groups = _dealt(rare, shared).join(leaders.select("class", "n_shingles", "bitmap"), "class")
-    blocks = _blocks(_joined(groups, _may_be_similar(percent)))
+    small = leaders.select("class", "n_shingles", "bitmap")
+    blocks = _blocks(_links_within(rare, "0", _may_be_similar(percent), lambda dealt: dealt.join(small, "class")))
 
     large = (leaders.join(blocks, "class").select("class", "grp", "n_shingles", F.explode("large").alias("own"))
              .select("class", "grp", "n_shingles", "own.*"))
-    groups = _dealt(large, large.groupBy("level", "grp").agg(*total).where("classes > 1"))
-    blocks = _blocks(_joined(groups, _may_be_similar(percent)))
+    blocks = _blocks(_links_within(large, "0", _may_be_similar(percent)))
 
     members = leaders.select("doc_id", "class", "n_shingles", F.lit(0).alias("level")).join(blocks, "class")
-    sizes = members.groupBy("level", "grp").agg(total[0], F.sum("n_shingles").alias("shingles"))
-    texts = _dealt(members, sizes).join(docs, "doc_id").select(*GROUP, "class", "n_shingles", "text")
-    links = _joined(texts, _are_similar(length, percent))
+    links = _links_within(members, "n_shingles", _are_similar(length, percent),
+                          lambda dealt: dealt.join(docs, "doc_id").select(*GROUP, "class", "n_shingles", "text"))
     firsts = leaders.select("class", F.col("doc_id").alias("first_id"))
     links = (links.join(firsts, "class").withColumnRenamed("first_id", "one").drop("class")
              .join(firsts.withColumnRenamed("class", "linked"), "linked"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from civicstat.llm import shingle_join
 from civicstat.llm.bilinear_model import first_table, group_borders, log_probabilities, score_documents
 from civicstat.llm.chat_format import format_chats
 from civicstat.llm.components import connected_components
@@ -57,8 +58,9 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {**{k: 0 for k in range(1, 31)}, **{k: 100 for k in range(101, 130)}}
 
 
-@pytest.mark.parametrize(("length", "percent"), [(4, 85), (5, 80), (1, 50)])
-def test_shingle_components_match_brute_force(spark, docs, texts, length, percent):
+@pytest.mark.parametrize(("length", "percent", "part"), [(4, 85, 4096), (5, 80, 4096), (1, 50, 4096), (1, 50, 5)])
+def test_shingle_components_match_brute_force(spark, docs, texts, monkeypatch, length, percent, part):
+    monkeypatch.setattr(shingle_join, "PART_CLASSES", part)
     sets = {}
     for k, text in texts.items():
         w = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
@@ -73,6 +75,29 @@ def test_shingle_components_match_brute_force(spark, docs, texts, length, percen
     assert found == {k: (len(sets[k]), root[k]) for k in sets}
 
 
+def test_large_groups_are_compared_in_full(spark, monkeypatch):
+    """Near copies of two texts that share a passage, and one that resembles a single copy only."""
+    monkeypatch.setattr(shingle_join, "PART_CLASSES", 6)
+    rng = random.Random(5)
+    shared = words(rng, 30)
+    rows = []
+    for original in (shared + words(rng, 30), shared + words(rng, 30)):
+        for k in range(40):
+            copy = list(original)
+            copy[30 + k % 30] = f"changed{k}"
+            rows.append(copy)
+    rows.append(rows[7][:50] + [f"new{k}" for k in range(7)] + rows[7][57:])
+    found = shingle_components(spark, spark.createDataFrame([(k, " ".join(r)) for k, r in enumerate(rows)], "doc_id long, text string"), 1, 75)
+    sets = [set(r) for r in rows]
+    root = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(root))
+
+
 def test_near_duplicates_leave_one_of_each(spark, docs):
     kept = drop_near_duplicates(spark, docs, 1, 80)
     assert kept.columns == docs.columns and {0, 5, 85, 86} <= {r["doc_id"] for r in kept.collect()}
