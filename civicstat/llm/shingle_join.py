@@ -34,6 +34,8 @@ BITS = 2 << LEVEL
 PART_CLASSES, PART_SHINGLES = 4096, 1_000_000
 #: One class in so many of a part's is an exemplar, which all parts of its group have.
 EXEMPLAR_SHARE = 64
+#: Parts in which the documents of a class learn their component.
+COPY_PARTS = 256
 #: Rows and shingles of groups that a task holds at a time.
 GROUP_ROWS, GROUP_SHINGLES = 50_000, 500_000
 
@@ -280,7 +282,10 @@ def shingle_components(spark: SparkSession, docs: DataFrame, length: int = 5, pe
     merged = connected_components(links, "one", "first_id")
     found = (classes.join(merged.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("class", "n_shingles", F.coalesce("component", "first_id").alias("component")))
-    return (described.select("doc_id", "n_shingles", "class").join(found, ["class", "n_shingles"], "left")
+    # Copies of one text are spread over parts; each part looks its class up once.
+    copies = described.select("doc_id", "n_shingles", "class", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).alias("part"))
+    found = copies.select("class", "n_shingles", "part").distinct().join(found, ["class", "n_shingles"])
+    return (copies.join(found, ["class", "n_shingles", "part"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 

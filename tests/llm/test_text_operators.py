@@ -58,6 +58,13 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {**{k: 0 for k in range(1, 31)}, **{k: 100 for k in range(101, 130)}}
 
 
+def test_components_of_hubs_whose_neighbours_are_dealt_out(spark):
+    links = [(5000, k) for k in range(1000, 2000)] + [(6000, k) for k in range(2000, 2500)] + [(1999, 2000), (9000, 9001)]
+    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
+    assert found == {**{k: 1000 for k in [*range(1001, 2500), 5000, 6000]}, 9001: 9000}
+    assert connected_components(spark.createDataFrame([(3, 3)], "a long, b long"), "a", "b").count() == 0
+
+
 @pytest.mark.parametrize(("length", "percent", "part"), [(4, 85, 4096), (5, 80, 4096), (1, 50, 4096), (1, 50, 5)])
 def test_shingle_components_match_brute_force(spark, docs, texts, monkeypatch, length, percent, part):
     monkeypatch.setattr(shingle_join, "PART_CLASSES", part)
