@@ -2,27 +2,33 @@
 
 Spark has no spreadsheet source, so workbooks are listed and loaded with the
 ``binaryFile`` source (one row per workbook) and each task opens its
-workbooks with ``zipfile`` and ``xml.etree``. The first sheet is the first
+workbooks with ``zipfile``, ``xml.etree`` and, for the cells, ``expat``. The first sheet is the first
 ``<sheet>`` of the workbook index, resolved through its relationship file,
 not guessed from part names. Shared strings, inline strings, numbers and
 booleans are read; skipped cells are empty. The first row is the header and
 names the columns, which are matched to the requested schema by name.
+
+Types that aren't given depend on all workbooks. To open each workbook only
+once, its cells are then written to the shared folder as text, and Spark
+casts them as soon as the types are known.
 """
 
 from __future__ import annotations
 
+import functools
 import io
-import re
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
+from xml.parsers import expat
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicstat.session import ship_package
+from civicstat.session import run_dir, ship_package
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -30,8 +36,8 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
 R_ID = "{%s}id" % NS["r"]
 
 
-def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
+@functools.lru_cache(maxsize=20_000)
+def _column_index(letters: str) -> int:
     n = 0
     for ch in letters:
         n = n * 26 + (ord(ch) - 64)
@@ -56,29 +62,56 @@ def first_sheet_rows(data: bytes) -> list[list[object]]:
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.findall("m:si", NS)]
-        sheet = ET.fromstring(z.read(sheet_path))
-    rows = []
-    for row in sheet.iter("{%s}row" % NS["m"]):
-        cells: dict[int, object] = {}
-        for i, c in enumerate(row.findall("m:c", NS)):
-            idx = _column_index(c.get("r")) if c.get("r") else i
-            kind = c.get("t", "n")
-            v = c.find("m:v", NS)
-            if kind == "s":
-                cells[idx] = shared[int(v.text)]
-            elif kind == "inlineStr":
-                cells[idx] = _text(c.find("m:is", NS))
-            elif kind in ("str",):
-                cells[idx] = v.text if v is not None else None
-            elif kind == "b":
-                cells[idx] = v is not None and v.text == "1"
-            elif v is not None and v.text is not None:
-                num = float(v.text)
-                cells[idx] = int(num) if num.is_integer() else num
-            else:
-                cells[idx] = None
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
+        return _sheet_rows(z.read(sheet_path), shared)
+
+
+def _cell_value(kind: str, text: str | None, shared: list[str]) -> object:
+    if kind == "s":
+        return shared[int(text)]
+    if kind == "b":
+        return text == "1"
+    if kind in ("inlineStr", "str"):
+        return text
+    if not text:
+        return None
+    number = float(text)
+    return int(number) if number.is_integer() else number
+
+
+def _sheet_rows(xml: bytes, shared: list[str]) -> list[list[object]]:
+    """Cell values of a sheet, taken while it is parsed, so that no tree of its many elements is built."""
+    row_tag, cell_tag, value_tag, text_tag = (f"{NS['m']} {tag}" for tag in ("row", "c", "v", "t"))
+    rows: list[list[object]] = []
+    cells: dict[int, object] = {}
+    pieces: list[str] = []
+    place, kind, text = 0, "n", None
+
+    def start(tag: str, attributes: dict[str, str]) -> None:
+        nonlocal cells, place, kind, text
+        if tag == cell_tag:
+            ref, kind = attributes.get("r"), attributes.get("t", "n")
+            place = _column_index(ref.rstrip("0123456789")) if ref else place + 1
+            text = "" if kind == "inlineStr" else None
+        elif tag == row_tag:
+            cells, place = {}, -1
+        else:
+            pieces.clear()
+
+    def end(tag: str) -> None:
+        nonlocal text
+        if tag == value_tag:
+            text = "".join(pieces)
+        elif tag == text_tag:
+            text = (text or "") + "".join(pieces)
+        elif tag == cell_tag:
+            cells[place] = _cell_value(kind, text, shared)
+        elif tag == row_tag:
+            rows.append([cells.get(i) for i in range(max(cells) + 1 if cells else 0)])
+
+    parser = expat.ParserCreate(namespace_separator=" ")
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, pieces.append
+    parser.Parse(xml, True)
     return rows
 
 
@@ -89,49 +122,85 @@ def _opened(path: str, content: bytes) -> list[list[object]]:
         raise RuntimeError(f"cannot read workbook {path}: {exc}") from exc
 
 
+ROWS_PER_BATCH = 10_000
+
 # What a column may hold, from the narrowest type to the widest.
 EMPTY, WHOLE, FRACTION, TEXT = range(4)
 COLUMN_TYPES = {EMPTY: T.StringType(), WHOLE: T.LongType(), FRACTION: T.DoubleType(), TEXT: T.StringType()}
 
 
+CELLS = "path string, names array<string>, kinds array<int>, cells array<string>"
+
+
 def _cell_kind(value: object) -> int:
     if value is None:
         return EMPTY
     if isinstance(value, (str, bool)):
         return TEXT
-    return WHOLE if isinstance(value, int) else FRACTION
+    return WHOLE if isinstance(value, int) and -2**63 <= value < 2**63 else FRACTION
+
+
+def _column_names(row: list[object]) -> list[str]:
+    return [str(h) if h is not None else "" for h in row]
 
 
-def infer_schema(files: DataFrame) -> T.StructType:
+def _cells_as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows of each workbook as text, after one row that tells what its columns hold.
+
+    Columns are in the order of their names, which is the same for all workbooks.
+    """
+    lists = {"names": pa.list_(pa.string()), "kinds": pa.list_(pa.int32()), "cells": pa.list_(pa.string())}
+
+    def batch_of(count: int, **values: list) -> pa.RecordBatch:
+        columns = {"path": pa.string(), **lists}
+        return pa.record_batch({name: pa.array(values.get(name, [None] * count), kind) for name, kind in columns.items()})
+
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+            found = _opened(path, content.as_py())
+            if not found:
+                continue
+            position = {name: i for i, name in enumerate(_column_names(found[0]))}
+            rows = [r for r in found[1:] if any(v is not None for v in r)]
+            columns = [[r[i] if i < len(r) else None for r in rows] for _, i in sorted(position.items())]
+            kinds = [max(map(_cell_kind, column), default=EMPTY) for column in columns]
+            yield batch_of(1, path=[path], names=[list(position)], kinds=[[kinds[k] for k in map(sorted(position).index, position)]])
+            texts = [[None if v is None or v == "" else str(v) for v in column] for column in columns]
+            for at in range(0, len(rows), ROWS_PER_BATCH):
+                cells = list(zip(*(t[at : at + ROWS_PER_BATCH] for t in texts), strict=True))
+                yield batch_of(len(cells), cells=cells)
+
+
+def _read_with_found_types(files: DataFrame) -> DataFrame:
     """Column names from the header rows, and the widest type that any workbook needs.
 
     Text cells make a string column even where they look like numbers.
     Numeric cells make whole numbers unless one has a fraction.
     """
-    def kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                header, *rows = _opened(path, content) or [[]]
-                widest = [max((_cell_kind(r[i]) for r in rows if i < len(r)), default=EMPTY)
-                          for i in range(len(header))]
-                yield pd.DataFrame({"name": [str(h) if h is not None else "" for h in header],
-                                    "position": range(len(header)), "kind": widest})
-
-    found = (files.select("path", "content").mapInPandas(kinds, "name string, position int, kind int")
-             .groupBy("name").agg(F.min("position").alias("position"), F.max("kind").alias("kind"))
-             .orderBy("position", "name").collect())
-    return T.StructType([T.StructField(c["name"], COLUMN_TYPES[c["kind"]]) for c in found])
+    folder = run_dir(files.sparkSession, "workbook_cells")
+    files.select("path", "content").mapInArrow(_cells_as_text, CELLS).write.parquet(folder)
+    written = files.sparkSession.read.schema(CELLS).parquet(folder)
+    books = written.where("path is not null").select("path", "names", "kinds")
+    found = (books.select(F.posexplode(F.arrays_zip("names", "kinds")).alias("position", "column")).groupBy("column.names")
+             .agg(F.min("position").alias("position"), F.max("column.kinds").alias("kind")).orderBy("position", "names").collect())
+    places = {name: i for i, name in enumerate(sorted(c["names"] for c in found))}
+    lacking = books.where(F.size("names") < len(places)).select("path", "names").first()
+    if lacking:
+        raise ValueError(f"workbook {lacking['path']} lacks columns {sorted(places.keys() - set(lacking['names']))}")
+    return written.where("path is null").select(*(F.get("cells", F.lit(places[c["names"]])).cast(COLUMN_TYPES[c["kind"]]).alias(c["names"])
+                                                  for c in found))
 
 
 def read_workbooks(spark: SparkSession, folder: str | list[str], schema: T.StructType | None = None,
                    pattern: str = "*.xlsx") -> DataFrame:
     """One table from the first sheet of every workbook in ``folder``.
 
-    Without a schema, the workbooks are read once more for names and types.
+    Without a schema, names and types are taken from all workbooks together.
     """
     ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    schema = schema or infer_schema(files)
+    if schema is None:
+        return _read_with_found_types(files)
     names = [f.name for f in schema.fields]
     kinds = {f.name: f.dataType for f in schema.fields}
 
@@ -152,8 +221,7 @@ def read_workbooks(spark: SparkSession, folder: str | list[str], schema: T.Struc
                 rows = _opened(path, content)
                 if not rows:
                     continue
-                header = [str(h) if h is not None else "" for h in rows[0]]
-                position = {h: i for i, h in enumerate(header)}
+                position = {h: i for i, h in enumerate(_column_names(rows[0]))}
                 missing = [n for n in names if n not in position]
                 if missing:
                     raise ValueError(f"workbook {path} lacks columns {missing}")

@@ -81,6 +81,38 @@ def test_workbook_first_sheet_by_index(spark, workdir):
     assert sorted(tuple(r) for r in rows) == [("BA", None), ("SP", 600.5)]
 
 
+def _sheet(*rows):
+    cell = lambda v: f'<c><v>{v}</v></c>' if isinstance(v, (int, float)) else f'<c t="inlineStr"><is><t>{v}</t></is></c>' if v else "<c/>"
+    return ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>\n'
+            + "\n".join(f"<row> {' '.join(map(cell, row))} </row>" for row in rows) + "</sheetData></worksheet>")
+
+
+def test_types_come_from_all_workbooks_and_each_is_opened_once(spark, workdir):
+    books = {"a": _sheet(["code", "amount", "place"], ["007", 5, "São  João"], ["1", None, None]),
+             "b": _sheet(["code", "place", "amount"], [12, "x", 2.5], [None, None, None]), "c": _sheet(["code", "amount", "place"])}
+    for name, sheet in books.items():
+        _write(workdir, f"{name}.xlsx", _book([("sheet1.xml", sheet)], first_rid="rId1"))
+    found = load_file(spark, workdir, "excel")
+    for name in books:
+        # Made-up damage: a workbook that is opened again can't be read.
+        _write(workdir, f"{name}.xlsx", b"damaged")
+    assert found.dtypes == [("code", "string"), ("amount", "double"), ("place", "string")]
+    assert sorted(map(tuple, found.collect())) == [("007", 5.0, "São  João"), ("1", None, None), ("12", 2.5, "x")]
+
+
+def test_workbook_without_a_column_of_the_others_is_named(spark, workdir):
+    for name, header in (("a", ["code", "amount"]), ("b", ["code"])):
+        _write(workdir, f"{name}.xlsx", _book([("sheet1.xml", _sheet(header))], first_rid="rId1"))
+    with pytest.raises(ValueError, match="b.xlsx lacks columns .'amount'"):
+        load_file(spark, workdir, "excel")
+
+
+def test_formulas_and_line_breaks_between_cells_are_no_values():
+    from civicstat.sources.excel import first_sheet_rows
+    data = _sheet(["a", "b"]).replace("</sheetData>", '<row><c r="B2"><f>1+2</f>\n<v>3</v>\n</c></row></sheetData>')
+    assert first_sheet_rows(_book([("sheet1.xml", data)], first_rid="rId1")) == [["a", "b"], [None, 3]]
+
+
 def test_jdbc_query_in_partitions(spark):
     import uuid
     from civicstat.sources.jdbc import read_query
