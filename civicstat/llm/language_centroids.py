@@ -1,8 +1,8 @@
 """Language identification by the nearest of several centroids per language.
 
-A text is a TF-IDF vector of hashed byte trigrams. Document frequencies cover
-all labelled texts; the centroids come from a bounded sample of each language.
-Beginnings of the same texts show how near texts of a length come to their
+A text is a TF-IDF vector of hashed byte trigrams. Document frequencies and
+centroids come from all labelled texts: spherical k-means reads them once a
+round, and each task sends only its sums. Beginnings of the same texts show how near texts of a length come to their
 centroids, and so from where on a text is in none of the languages.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,10 @@ from civicstat.llm.words import LOWER, text_runs
 from civicstat.session import ship_package
 
 DIMENSIONS = 4096
+#: Vectors are summed in whole numbers of this fraction, so that the order of the texts can't change a sum.
+FRACTION = 2.0**-20
+#: Most times that the centroids are moved, and the move under which they stay.
+ROUNDS, LEAST_MOVE = 10, 0.01
 #: Language of texts that have no letter.
 UNDETERMINED = "und"
 #: Lengths in bytes at which the least score of a language is measured, each twice the one before.
@@ -65,15 +68,64 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.record_batch({"bucket": pa.array(range(DIMENSIONS + 1), pa.int32()), "n": pa.array(np.append(total, seen))})
 
 
-def _sample_vectors(weights: np.ndarray):
+def _centroid_sums(model):
+    """Sums of the texts nearest to each centroid of their own language: first the nearer ones, then those further off than ``apart``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages, centres, apart, weights = model.value
+        sums = np.zeros((2 * len(centres), DIMENSIONS + 1))
         for rows, offsets, data in _small_runs(batches):
             vectors = _vectors(trigram_counts(offsets, data), weights)
-            yield pa.record_batch({"lang": rows["lang"], "vector": pa.array([v.tobytes() for v in vectors], pa.binary())})
+            own = np.array(rows["lang"].to_pylist(), object)[:, None] == np.array(languages, object)
+            likeness = np.where(own, vectors @ centres.T, -2)
+            best = likeness.argmax(axis=1)
+            part = 2 * best + (likeness.max(axis=1) < apart[best])
+            order = np.argsort(part, kind="stable")
+            parts, starts, counts = np.unique(part[order], return_index=True, return_counts=True)
+            sums[parts, :-1] += np.add.reduceat(np.rint(vectors[order] / np.float32(FRACTION)), starts, axis=0, dtype=np.float64)
+            sums[parts, -1] += counts
+        for k in np.flatnonzero(sums[:, -1]):
+            yield pa.record_batch({"part": pa.array([k] * (DIMENSIONS + 1), pa.int32()), "bucket": pa.array(range(DIMENSIONS + 1), pa.int32()),
+                                   "total": pa.array(sums[k])})
     return run
 
 
-def _sample_scores(model):
+def _find_centroids(labelled: DataFrame, weights: np.ndarray, clusters: int) -> tuple[list[str], np.ndarray]:
+    """Up to ``clusters`` centroids of each language by spherical k-means over all its texts.
+
+    Each language begins with its mean. In each round, the centroid whose texts
+    lie furthest apart gives way to two: the mean of its nearer texts and that of the others.
+    """
+    spark = labelled.sparkSession
+    languages = [row["lang"] for row in labelled.select("lang").distinct().orderBy("lang").collect()]
+    centres, apart = np.zeros((len(languages), DIMENSIONS), np.float32), np.full(len(languages), -1.0)
+    for _ in range(ROUNDS if languages else 0):
+        model = spark.sparkContext.broadcast((languages, centres, apart, weights))
+        found = (labelled.select("text", "lang").mapInArrow(_centroid_sums(model), "part int, bucket int, total double")
+                 .groupBy("part", "bucket").agg(F.sum("total").alias("total")).toArrow())
+        sums = np.zeros((2 * len(centres), DIMENSIONS + 1))
+        sums[found["part"].to_numpy(), found["bucket"].to_numpy()] = found["total"].to_numpy()
+        whole = sums[::2] + sums[1::2]
+        norms, counts = np.linalg.norm(whole[:, :-1], axis=1) * FRACTION, whole[:, -1]
+        names, parts = [], []
+        for lang in dict.fromkeys(languages):
+            own = [k for k, name in enumerate(languages) if name == lang]
+            widest = max(own, key=lambda k: counts[k] - norms[k])
+            split = len(own) < clusters and sums[2 * widest, -1] > 0 and sums[2 * widest + 1, -1] > 0
+            for k in own:
+                parts += [sums[2 * k], sums[2 * k + 1]] if split and k == widest else [whole[k]] if counts[k] else []
+            names += [lang] * (len(parts) - len(names))
+        totals = np.array(parts)
+        lengths = np.linalg.norm(totals[:, :-1], axis=1)
+        moved = (totals[:, :-1] / np.maximum(lengths, 1e-12)[:, None]).astype(np.float32)
+        settled = len(moved) == len(centres) and np.linalg.norm(moved - centres, axis=1).max() < LEAST_MOVE
+        # The length of a sum of unit vectors is the sum of their cosines to its direction.
+        languages, centres, apart = names, moved, lengths * FRACTION / totals[:, -1]
+        if settled:
+            break
+    return languages, centres
+
+
+def _beginning_scores(model):
     """Scores of the labelled texts' beginnings, by length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, centres, weights = model.value
@@ -95,25 +147,6 @@ def _least_scores(least: np.ndarray, best: np.ndarray, lengths: np.ndarray) -> n
     return least[best, below] + (place - below) * (least[best, below + 1] - least[best, below])
 
 
-def _cluster(clusters: int):
-    """Spherical k-means over the sampled vectors of one language, from spread-out starting points."""
-    def run(sample: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.frombuffer(b"".join(sorted(sample["vector"])), np.float32).reshape(-1, DIMENSIONS)
-        mean = vectors.mean(axis=0)
-        centres = [mean / max(np.linalg.norm(mean), 1e-12)]
-        while len(centres) < min(clusters, len(vectors)):
-            centres.append(vectors[np.argmin((vectors @ np.array(centres).T).max(axis=1))])
-        centres = np.array(centres)
-        for _ in range(10):
-            nearest = (vectors @ centres.T).argmax(axis=1)
-            for k in range(len(centres)):
-                if (nearest == k).any():
-                    centre = vectors[nearest == k].sum(axis=0)
-                    centres[k] = centre / max(np.linalg.norm(centre), 1e-12)
-        return pd.DataFrame({"lang": sample["lang"].iloc[0], "centre": [c.astype(np.float32).tobytes() for c in centres]})
-    return run
-
-
 def _predict(model, least: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, centres, weights = model.value
@@ -133,13 +166,11 @@ def _predict(model, least: np.ndarray):
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, training: Column | None = None, clusters: int = 4,
-                       sample_per_language: int = 1_000, rejected_share: float = 0.005) -> DataFrame:
+                       rejected_share: float = 0.005) -> DataFrame:
     """The language of every text, learned from the labelled rows that ``training`` selects (all by default).
 
-    ``docs`` has ``doc_id``, ``text`` and ``lang``. Document frequencies come
-    from all training rows, centroids from about ``sample_per_language``
-    rows of each language, chosen by a hash. Rows without text or language
-    teach nothing.
+    ``docs`` has ``doc_id``, ``text`` and ``lang``. All training rows teach,
+    except those without text or language.
 
     Returns ``doc_id``, ``lang_pred``, ``score`` (the cosine to the nearest
     centroid, 0 to 1) and ``rejected``: true if the nearest centroid is further
@@ -157,22 +188,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, training: Column |
         frequency[row["bucket"]] = row["n"]
     weights = np.log((1 + frequency[-1]) / (1 + frequency[:-1])).astype(np.float32) + np.float32(0.01)
 
-    totals = labelled.groupBy("lang").agg(F.count("*").alias("total"))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    chosen = labelled.select("doc_id", "lang").join(totals, "lang").where(chance * F.col("total") < sample_per_language)
-    sample = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("lang", "text")
-    centres = (sample.mapInArrow(_sample_vectors(weights), "lang string, vector binary")
-               .groupBy("lang").applyInPandas(_cluster(clusters), "lang string, centre binary")
-               .orderBy("lang", "centre").collect())
-    model = spark.sparkContext.broadcast((
-        [row["lang"] for row in centres],
-        np.frombuffer(b"".join(row["centre"] for row in centres), np.float32).reshape(-1, DIMENSIONS), weights))
+    languages, centres = _find_centroids(labelled, weights, clusters)
+    model = spark.sparkContext.broadcast((languages, centres, weights))
     least = np.zeros((len(centres), len(LENGTHS)))
-    if centres:
-        scores = (sample.mapInArrow(_sample_scores(model), "lang string, length int, score double").groupBy("lang", "length")
+    if languages:
+        scores = (labelled.select("text", "lang").mapInArrow(_beginning_scores(model), "lang string, length int, score double").groupBy("lang", "length")
                   .agg(F.percentile_approx("score", F.lit(rejected_share), F.lit(10_000)).alias("least")).orderBy("length").collect())
-        for k, centre in enumerate(centres):
-            own = [(row["length"], row["least"]) for row in scores if row["lang"] == centre["lang"]]
+        for k, lang in enumerate(languages):
+            own = [(row["length"], row["least"]) for row in scores if row["lang"] == lang]
             if own:
                 least[k] = np.interp(np.log2(LENGTHS), np.log2([length for length, _ in own]), [score for _, score in own])
     texts = documents_only(docs, "doc_id", "text").withColumn("has_letter", F.coalesce(F.expr(r"text rlike '\\p{L}'"), F.lit(False)))

@@ -260,6 +260,18 @@ def test_languages_are_told_on_held_out_rows(spark):
     assert found[200]["lang_pred"] == found[201]["lang_pred"] == "und" and found[201]["rejected"] and not found[1]["rejected"]
 
 
+def test_every_labelled_text_teaches_its_language(spark):
+    """Half of a language is written in other letters; a part of the texts chosen by this hash would miss it."""
+    rng = random.Random(12)
+    chance = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
+    late = {r["id"] for r in spark.range(2400).where(chance > 0.4).collect()}
+    rows = [(k, " ".join(words(rng, 12, "uvwxyz" if k in late else "abcdef")), "one") for k in range(2400)]
+    rows += [(3000 + k, " ".join(words(rng, 12, "defxyz")), "two") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r for r in identify_languages(spark, docs).collect()}
+    assert sum(found[k]["lang_pred"] == "one" and not found[k]["rejected"] for k in late) >= 0.97 * len(late)
+
+
 def test_unknown_languages_are_rejected_and_short_texts_are_not(spark):
     rng = random.Random(6)
     text = lambda n, letters: " ".join(words(rng, n, letters))
