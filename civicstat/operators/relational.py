@@ -30,6 +30,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Rows that one task holds in memory at once, whatever the size of the table.
+ROWS_PER_TASK = 500_000
+
+
+def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows by their keys before an aggregation that keeps most of them.
+
+    Aggregating such rows before the shuffle saves nothing and takes memory
+    for all rows of a file split. Above ``ROWS_PER_TASK`` rows a task, there
+    are more tasks than the session's setting asks for. The count runs a job.
+    """
+    tasks = -(-df.count() // ROWS_PER_TASK)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys) if tasks > usual else df.repartition(*keys)
+
+
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns)
 

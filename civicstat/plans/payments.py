@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from civicstat.functions.numbers import format_locale
 from civicstat.functions.stats import exact_sum_to_cent
 from civicstat.operators.percentile import exact_percentiles
-from civicstat.operators.relational import broadcast_if_small, rank_totals, sum_by, top_per_group
+from civicstat.operators.relational import broadcast_if_small, rank_totals, spread_by, sum_by, top_per_group
 from civicstat.operators.validate import STATE_CODES, normalise_state, write_validated
 from civicstat.session import fresh_dir, output_dir
 from civicstat.tables import read_table
@@ -132,7 +132,8 @@ def dedupe_benefit_payments(spark: SparkSession, source_dir: str, out_dir: str |
     """Payment rows with exact repeats removed, written as a table."""
     out_dir = out_dir or fresh_dir(output_dir(spark, "benefit_payments_distinct", source_dir))
     rows = payments(spark, source_dir)
-    rows.distinct().write.parquet(out_dir)
+    # Amounts are left out, as equal numbers may differ in their bits.
+    spread_by(rows, [c for c in rows.columns if c != AMOUNT]).distinct().write.parquet(out_dir)
     return spark.read.schema(rows.schema).parquet(out_dir)
 
 

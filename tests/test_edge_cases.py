@@ -174,3 +174,12 @@ def test_merge_touches_only_updated_years(spark, workdir):
     assert sorted(tuple(r) for r in out.collect()) == [(1, 2020, 10, 1), (2, 2021, 21, 2), (3, 2021, 30, 1)]
     again = merge_latest(spark, workdir, update, ["k", "ano"], "t", touched_by="ano")
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in out.collect())
+
+
+def test_tasks_grow_in_number_with_the_rows(spark, monkeypatch):
+    from civicstat.operators import relational
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
+    rows = spark.range(400).selectExpr("id % 200 as k", "if(id < 200, 0.0D, -0.0D) as v")
+    spread = relational.spread_by(rows, ["k"])
+    assert spread.rdd.getNumPartitions() == 40 and spread.distinct().count() == 200
+    assert spread.distinct().rdd.getNumPartitions() == 40
