@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from civicstat.functions.stats import sum_or_zero
 from civicstat.operators.relational import broadcast_if_small, filter_all, filter_equals, filter_in, \
-    select_columns
+    select_columns, spread_by
 from civicstat.operators.validate import write_validated
 from civicstat.operators.versions import latest_version_rows
 from civicstat.session import fresh_dir, output_dir
@@ -196,7 +196,8 @@ def vote_results_all_levels(spark: SparkSession, source_dir: str, out_dir: str |
     """
     out_dir = out_dir or fresh_dir(output_dir(spark, "vote_results_all_levels", source_dir))
     register = broadcast_if_small(read_table(spark, source_dir, "municipalities").select(F.col("cd_municipio").alias("_code"), "sg_uf"))
-    sections = current_sections(votes(spark, source_dir)).groupBy(*SECTION_ROUND, "NR_VOTAVEL").agg(sum_or_zero("QT_VOTOS").alias("QT_VOTOS"))
+    rows = spread_by(votes(spark, source_dir), SECTION_ROUND)
+    sections = current_sections(rows).groupBy(*SECTION_ROUND, "NR_VOTAVEL").agg(sum_or_zero("QT_VOTOS").alias("QT_VOTOS"))
     first = F.min("NR_VOTAVEL").over(Window.partitionBy(*SECTION_ROUND)) == F.col("NR_VOTAVEL")
     sections = sections.withColumn("_counts", first.cast("bigint")).join(register, F.col("CD_MUNICIPIO") == F.col("_code"), "left")
     # The grouping id has a bit for each rolled-up column: 0, 1, 3, 7 and 15 from section to nation.
