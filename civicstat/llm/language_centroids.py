@@ -193,9 +193,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, training: Column |
     least = np.zeros((len(centres), len(LENGTHS)))
     if languages:
         scores = (labelled.select("text", "lang").mapInArrow(_beginning_scores(model), "lang string, length int, score double").groupBy("lang", "length")
-                  .agg(F.percentile_approx("score", F.lit(rejected_share), F.lit(10_000)).alias("least")).orderBy("length").collect())
+                  .agg(F.percentile_approx("score", F.lit(rejected_share), F.lit(10_000)).alias("least"),
+                       F.count("*").alias("texts")).orderBy("length").collect())
         for k, lang in enumerate(languages):
-            own = [(row["length"], row["least"]) for row in scores if row["lang"] == lang]
+            known = [row for row in scores if row["lang"] == lang]
+            # Of a length that few texts reach, the least typical one can't be told; the next shorter length counts there.
+            enough = min(1 / max(rejected_share, 1e-9), max((row["texts"] for row in known), default=0))
+            own = [(row["length"], row["least"]) for row in known if row["texts"] >= enough]
             if own:
                 least[k] = np.interp(np.log2(LENGTHS), np.log2([length for length, _ in own]), [score for _, score in own])
     texts = documents_only(docs, "doc_id", "text").withColumn("has_letter", F.coalesce(F.expr(r"text rlike '\\p{L}'"), F.lit(False)))
