@@ -42,8 +42,10 @@ LEAST_EXAMPLES, MOST_REPEATS = 3_000_000, 500
 SHARD_TOKENS_A_ROW, LEAST_SHARD_TOKENS = 40, 200_000
 #: Parts of the model that are merged apart; neighbouring rows are in different ones, as frequent words stand together.
 SLICES = 64
-#: Tokens whose probabilities are computed at once.
-CHUNK = 4_096
+#: From so many slopes on, those of a row are summed in one go.
+OFTEN = 16
+#: Tokens whose probabilities are computed at once, few enough for the processor's cache.
+CHUNK = 512
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +82,17 @@ def _lookup(keys: np.ndarray, values: np.ndarray, tokens: np.ndarray, missing: i
     return np.where(keys[at] == tokens, values[at], missing)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(values), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ordered[new], place
+
+
 def _contexts(leaves: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The second and the first token before each; before a text stand ends."""
     one, two = np.full(len(leaves), END, np.int64), np.full(len(leaves), END, np.int64)
@@ -136,50 +149,61 @@ def first_table(counts: np.ndarray, borders: np.ndarray, seed: int = 11) -> tupl
 
 
 def _row_sums(row: np.ndarray, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct rows and the summed slopes of each."""
+    """Distinct rows and the summed slopes of each, rows that occur most often first."""
     bits = len(row).bit_length()
     mixed = np.sort((row << bits) + np.arange(len(row)))
     row, order = mixed >> bits, mixed & ((1 << bits) - 1)
-    start = np.flatnonzero(np.diff(row, prepend=-1))
+    start = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1])))
     times = np.diff(start, append=len(row))
-    sums, several = slope.take(order[start], axis=0), times > 1
-    if several.any():
-        ends = np.cumsum(times[several])
-        sums[several] = np.add.reduceat(slope.take(order[np.repeat(several, times)], axis=0), ends - times[several])
+    rarity = OFTEN - np.minimum(times, OFTEN).astype(np.int8)
+    by_times = np.argsort(rarity, kind="stable")
+    start, times = start[by_times], times[by_times]
+    sums = slope.take(order[start], axis=0)
+    # Few rows occur often, and each of them is summed in one go. The second slopes of all others are added at once, then the third.
+    more = np.cumsum(np.bincount(rarity, minlength=OFTEN))[::-1]
+    often = more[-1]
+    if often:
+        ends = np.cumsum(times[:often])
+        places = np.arange(ends[-1]) + np.repeat(start[:often] - ends + times[:often], times[:often])
+        sums[:often] = np.add.reduceat(slope.take(order[places], axis=0), ends - times[:often])
+    for k in range(1, OFTEN - 1):
+        sums[often : more[k]] += slope.take(order[start[often : more[k]] + k], axis=0)
     return row[start], sums
 
 
-def _learn(table: np.ndarray, past: np.ndarray, logs: np.ndarray, borders: np.ndarray, right: np.ndarray, two: np.ndarray,
+def _learn(table: np.ndarray, past: np.ndarray, logs: np.ndarray, groups: np.ndarray, right: np.ndarray, two: np.ndarray,
            one: np.ndarray, false: np.ndarray) -> None:
-    """One step of noise-contrastive estimation: tell the tokens ``right``, and their groups, from those of ``false``."""
-    before, places = np.stack((two, one), axis=1), _places(table)
+    """One step of noise-contrastive estimation: tell the tokens ``right``, and their groups, from those of ``false``.
+
+    ``groups`` has the row of each word's group.
+    """
+    n, before, places = len(right), np.stack((two, one), axis=1), _places(table)
     context = _context_rows(table, before)
     query = context @ places
     query[:, WIDTH] = 1
-    group = lambda leaves: borders[-1] + np.searchsorted(borders, leaves, side="right") - 1
-    own, others = np.stack((right, group(right))), np.stack((false, group(false)))
-    own_rows = table.take(own, axis=0)
-    missed = np.einsum("kij,ij->ki", own_rows, query) - logs[own] - np.float32(np.log(NOISE))
+    own, others = np.concatenate((right, groups[right])), np.concatenate((false, groups[false]))
+    own_rows, other_rows = table.take(own, axis=0).reshape(2, n, -1), table.take(others, axis=0)
+    slopes = np.empty((4 * n + len(others) + 2 * WIDTH, WIDTH + 1), np.float32)
+    missed = np.einsum("kij,ij->ki", own_rows, query) - (logs[own] + np.float32(np.log(NOISE))).reshape(2, n)
     missed = (np.tanh(missed / 2) - 1) / 2
+    np.multiply(missed[:, :, None], query, out=slopes[: 2 * n].reshape(2, n, -1))
     towards = np.einsum("ki,kij->ij", missed, own_rows)
-    rows, slopes = [own.ravel()], [(missed[:, :, None] * query).reshape(-1, WIDTH + 1)]
-    for other in others:
-        other_rows = table.take(other, axis=0)
-        taken = query @ (other_rows.T / 2)
-        taken -= (logs[other] + np.float32(np.log(NOISE))) / 2
-        np.tanh(taken, out=taken)
-        taken += 1
-        taken /= 2
-        rows.append(other)
-        slopes.append(taken.T @ query)
-        towards += taken @ other_rows
+    half = other_rows / 2
+    compared = half.copy()
+    compared[:, WIDTH] -= (logs[others] + np.float32(np.log(NOISE))) / 2
+    taken = query @ compared.T
+    np.tanh(taken, out=taken)
+    taken += 1
+    towards += taken @ half
+    slopes[4 * n : -2 * WIDTH] = taken.T @ query / 2
     towards[:, WIDTH] = 0
-    rows += [before.ravel(), np.arange(len(table) - 2 * WIDTH, len(table))]
-    slopes += [(towards @ places.T).reshape(-1, WIDTH + 1),
-               (context.T @ towards).reshape(2, WIDTH + 1, WIDTH + 1)[:, :WIDTH].reshape(-1, WIDTH + 1)]
-    row, slope = _row_sums(np.concatenate(rows), np.concatenate(slopes))
+    np.matmul(towards, places.T, out=slopes[2 * n : 4 * n].reshape(n, -1))
+    slopes[-2 * WIDTH :] = (context.T @ towards).reshape(2, WIDTH + 1, WIDTH + 1)[:, :WIDTH].reshape(-1, WIDTH + 1)
+    row, slope = _row_sums(np.concatenate((own, before.ravel(), others, np.arange(len(table) - 2 * WIDTH, len(table)))), slopes)
     past[row] += np.einsum("ij,ij->i", slope, slope) / (WIDTH + 1)
-    table[row] -= slope * (RATE / np.sqrt(past[row]))[:, None]
+    slope *= (RATE / np.sqrt(past[row]))[:, None]
+    whole_rows = np.dtype((np.void, table.itemsize * (WIDTH + 1)))
+    table.view(whole_rows)[row, 0] = (table.take(row, axis=0) - slope).view(whole_rows)[:, 0]
 
 
 PART = "slice int, rows binary, learned binary"
@@ -197,16 +221,18 @@ def _train(vocabulary, model, repeats: int):
         table, past = (x.copy() for x in model.value)
         rng = np.random.default_rng(7)
         upto = np.cumsum(np.exp(logs[: borders[-1]].astype(np.float64)))
+        groups = borders[-1] + np.repeat(np.arange(len(borders) - 1), np.diff(borders))
         for words in hash_words(batches, SPACED):
             tokens, first = _tokens(words)
-            leaves = _lookup(hashes, numbers, tokens, borders[-1] - 1)
+            distinct, place = _distinct(tokens)
+            leaves = _lookup(hashes, numbers, distinct, borders[-1] - 1)[place]
             two, one = _contexts(leaves, first)
             for _ in range(repeats):
                 mixed = rng.permutation(len(leaves))
                 for at in range(0, len(mixed), BATCH):
                     chosen = mixed[at : at + BATCH]
                     false = np.minimum(np.searchsorted(upto, rng.random(NOISE) * upto[-1], side="right"), len(upto) - 1)
-                    _learn(table, past, logs, borders, leaves[chosen], two[chosen], one[chosen], false)
+                    _learn(table, past, logs, groups, leaves[chosen], two[chosen], one[chosen], false)
         gained = past - model.value[1]
         changed = np.flatnonzero(gained)
         changed = changed[np.argsort(changed % SLICES, kind="stable")]
@@ -264,8 +290,10 @@ def train_bilinear(spark: SparkSession, learned: DataFrame, vocabulary, table: n
 def _log_sums(query: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Logarithm of the summed exponentials that make the probabilities of ``rows`` add up to 1."""
     ones, found = np.ones(len(rows), np.float32), np.empty(len(query), np.float32)
+    space = np.empty((min(CHUNK, len(query)), len(rows)), np.float32)
     for at in range(0, len(query), CHUNK):
-        logits = query[at : at + CHUNK] @ rows.T
+        some = query[at : at + CHUNK]
+        logits = np.matmul(some, rows.T, out=space[: len(some)])
         with np.errstate(over="ignore", divide="ignore"):
             sums = np.log(np.exp(logits, out=logits) @ ones)
         far = np.flatnonzero(~np.isfinite(sums))
@@ -280,20 +308,22 @@ def _log_sums(query: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def log_probabilities(table: np.ndarray, borders: np.ndarray, leaves: np.ndarray, two: np.ndarray, one: np.ndarray) -> np.ndarray:
     """Log10 probabilities of tokens after the two before them.
 
-    The groups' sum depends on the context alone and is worked out once for each that occurs.
+    The sum over the groups depends on the context alone, and the sum over a
+    group's words on context and group. Each is worked out once for all equal ones.
     """
-    known, first, context = np.unique(two * len(table) + one, return_index=True, return_inverse=True)
-    query, groups = _query(table, two[first], one[first]), table[borders[-1] : borders[-1] + len(borders) - 1]
-    group = np.searchsorted(borders, leaves, side="right") - 1
-    found = -_log_sums(query, groups)[context].astype(np.float64)
-    query = query.take(context, axis=0)
-    found += np.einsum("ij,ij->i", query, groups.take(group, axis=0))
-    order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(len(borders)))
-    for k in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(borders) > 1)):
-        mine = order[cuts[k] : cuts[k + 1]]
-        own = query.take(mine, axis=0)
-        found[mine] += np.einsum("ij,ij->i", own, table.take(leaves[mine], axis=0)) - _log_sums(own, table[borders[k] : borders[k + 1]])
+    known, context = _distinct(two * len(table) + one)
+    query, groups = _query(table, *np.divmod(known, len(table))), table[borders[-1] : borders[-1] + len(borders) - 1]
+    sizes = np.diff(borders)
+    pairs, pair = _distinct(np.repeat(np.arange(len(sizes)), sizes)[leaves] * len(known) + context)
+    group, context = np.divmod(pairs, len(known))
+    own = query.take(context, axis=0)
+    shared = np.einsum("ij,ij->i", own, groups.take(group, axis=0)).astype(np.float64) - _log_sums(query, groups)[context]
+    cuts = np.searchsorted(group, np.arange(len(borders)))
+    for k in np.flatnonzero((np.diff(cuts) > 0) & (sizes > 1)):
+        shared[cuts[k] : cuts[k + 1]] -= _log_sums(own[cuts[k] : cuts[k + 1]], table[borders[k] : borders[k + 1]])
+    found = shared[pair]
+    several = np.flatnonzero((sizes > 1)[group][pair])
+    found[several] += np.einsum("ij,ij->i", own.take(pair[several], axis=0), table.take(leaves[several], axis=0))
     return found / np.log(10)
 
 
@@ -307,11 +337,12 @@ def _score(vocabulary, known, table):
         for words in hash_words(batches, SPACED):
             tokens, first = _tokens(words)
             hashes, numbers, borders, _ = vocabulary.value
-            leaves, count = _lookup(hashes, numbers, tokens, borders[-1] - 1), _lookup(*known.value, tokens, 0)
+            distinct, place = _distinct(tokens)
+            leaves, count = _lookup(hashes, numbers, distinct, borders[-1] - 1)[place], _lookup(*known.value, distinct, 0)
+            logs, count = np.log10(count + 1)[place], count[place]
             doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
             total = lambda values: np.bincount(doc, values, minlength=len(first) - 1)
             common, at_hand = leaves != borders[-1] - 1, count > 0
-            logs = np.log10(count + 1)
             rest = np.flatnonzero(~at_hand)
             yield pa.record_batch({
                 "row": words.rows["row"], "doc_id": words.rows["doc_id"], "n_tokens": pa.array(np.diff(first), pa.int64()),

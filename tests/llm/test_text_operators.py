@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicstat.llm import shingle_join
+from civicstat.llm import bilinear_model
 from civicstat.llm.bilinear_model import first_table, group_borders, log_probabilities, score_documents
 from civicstat.llm.chat_format import format_chats
 from civicstat.llm.components import connected_components
@@ -370,6 +371,24 @@ def test_chats_keep_the_longest_snapshot(spark):
     assert sum(r["n_turns"] for r in found if r["conv_id"] == 5) == 600 and "unknown\n<im_end><|im_end|>" in text[5, 2]
 
 
+def test_equal_contexts_share_the_sums_of_their_probabilities(monkeypatch):
+    borders, summed, log_sums = group_borders(200), [], bilinear_model._log_sums
+    table, _ = first_table(1000 / (np.arange(202) + 1), borders)
+    monkeypatch.setattr(bilinear_model, "_log_sums", lambda query, rows: summed.append(len(query)) or log_sums(query, rows))
+    leaves, before = np.tile([150, 160], 50), np.tile([7, 9], 50)
+    found = log_probabilities(table, borders, leaves, before, before)
+    assert sum(summed) == 4 and len(set(found)) == 2
+
+
+def test_slopes_are_summed_by_row():
+    rng = np.random.default_rng(5)
+    row = rng.permutation(np.repeat(np.arange(60), np.arange(60) // 2 + 1))
+    slope, wanted = rng.normal(size=(len(row), 25)).astype("float32"), np.zeros((60, 25))
+    np.add.at(wanted, row, slope)
+    found, sums = bilinear_model._row_sums(row, slope)
+    assert sorted(found) == list(range(60)) and sums == pytest.approx(wanted[found], abs=1e-4)
+
+
 def test_empty_tables(spark, docs):
     none, some = docs.limit(0), docs.limit(3)
     labels = spark.createDataFrame([], "doc_id long, good boolean")
