@@ -9,8 +9,9 @@ booleans are read; skipped cells are empty. The first row is the header and
 names the columns, which are matched to the requested schema by name.
 
 Types that aren't given depend on all workbooks. To open each workbook only
-once, its cells are then written to the shared folder as text, and Spark
-casts them as soon as the types are known.
+once, its cells are then written to the shared folder as text. The types are
+known from the headers seen while writing, so Spark reads the cells once, to
+cast them.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from xml.parsers import expat
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,18 +178,25 @@ def _read_with_found_types(files: DataFrame) -> DataFrame:
     Text cells make a string column even where they look like numbers.
     Numeric cells make whole numbers unless one has a fraction.
     """
-    folder = run_dir(files.sparkSession, "workbook_cells")
-    files.select("path", "content").mapInArrow(_cells_as_text, CELLS).write.parquet(folder)
+    folder, headers = run_dir(files.sparkSession, "workbook_cells"), Observation()
+    # Few workbooks differ in their header or in what their columns hold, so few distinct ones are kept.
+    header = F.when(F.col("path").isNotNull(), F.struct("names", "kinds"))
+    (files.select("path", "content").mapInArrow(_cells_as_text, CELLS).observe(headers, F.collect_set(header).alias("found"))
+     .write.parquet(folder))
     written = files.sparkSession.read.schema(CELLS).parquet(folder)
-    books = written.where("path is not null").select("path", "names", "kinds")
-    found = (books.select(F.posexplode(F.arrays_zip("names", "kinds")).alias("position", "column")).groupBy("column.names")
-             .agg(F.min("position").alias("position"), F.max("column.kinds").alias("kind")).orderBy("position", "names").collect())
-    places = {name: i for i, name in enumerate(sorted(c["names"] for c in found))}
-    lacking = books.where(F.size("names") < len(places)).select("path", "names").first()
-    if lacking:
-        raise ValueError(f"workbook {lacking['path']} lacks columns {sorted(places.keys() - set(lacking['names']))}")
-    return written.where("path is null").select(*(F.get("cells", F.lit(places[c["names"]])).cast(COLUMN_TYPES[c["kind"]]).alias(c["names"])
-                                                  for c in found))
+    found = headers.get["found"]
+    columns: dict[str, tuple[int, int]] = {}
+    for names, kinds in found:
+        for position, (name, kind) in enumerate(zip(names, kinds, strict=True)):
+            first, widest = columns.get(name, (position, kind))
+            columns[name] = min(first, position), max(widest, kind)
+    if any(len(names) < len(columns) for names, _ in found):
+        lacking = written.where(F.size("names") < len(columns)).select("path", "names").first()
+        raise ValueError(f"workbook {lacking['path']} lacks columns {sorted(columns.keys() - set(lacking['names']))}")
+    places = {name: i for i, name in enumerate(sorted(columns))}
+    in_order = sorted(columns, key=lambda name: (columns[name][0], name))
+    return written.where("path is null").select(*(F.get("cells", F.lit(places[name])).cast(COLUMN_TYPES[columns[name][1]]).alias(name)
+                                                  for name in in_order))
 
 
 def read_workbooks(spark: SparkSession, folder: str | list[str], schema: T.StructType | None = None,

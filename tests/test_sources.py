@@ -100,6 +100,24 @@ def test_types_come_from_all_workbooks_and_each_is_opened_once(spark, workdir):
     assert sorted(map(tuple, found.collect())) == [("007", 5.0, "São  João"), ("1", None, None), ("12", 2.5, "x")]
 
 
+def test_types_are_known_once_the_cells_are_written(spark, workdir):
+    for name, amounts in (("a", [1, None]), ("b", ["", 2.5])):
+        _write(workdir, f"{name}.xlsx", _book([("sheet1.xml", _sheet(["place", "amount"], *(["x", v] for v in amounts)))], first_rid="rId1"))
+    spark.sparkContext.setJobGroup(workdir, "load workbooks")
+    found = load_file(spark, workdir, "excel")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(workdir)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1, "the written cells are read again to find their types"
+    assert found.dtypes == [("place", "string"), ("amount", "double")]
+    assert sorted(map(tuple, found.collect()), key=str) == [("x", 1.0), ("x", 2.5), ("x", None), ("x", None)]
+
+
+def test_folder_without_workbooks_or_with_empty_sheets_has_no_columns(spark, workdir):
+    assert load_file(spark, workdir, "excel").columns == []
+    _write(workdir, "a.xlsx", _book([("sheet1.xml", _sheet())], first_rid="rId1"))
+    assert load_file(spark, workdir, "excel").columns == []
+
+
 def test_workbook_without_a_column_of_the_others_is_named(spark, workdir):
     for name, header in (("a", ["code", "amount"]), ("b", ["code"])):
         _write(workdir, f"{name}.xlsx", _book([("sheet1.xml", _sheet(header))], first_rid="rId1"))
