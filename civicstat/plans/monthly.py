precinct_change_points: shuffle each precinct's month once for both measures

Symptom: The query shuffled almost three times as much as it read.
Evidence: On 1.35 million rows (0.02 GB) it shuffled 67 MB; half of that was a second shuffle of 2.65 million rows, one for each month and measure.
Fix: Robberies and recoveries of a month stay in one row, and both series of a precinct are searched together. The first shuffle stays, as it reduces repeated publications beforehand and spreads a precinct with many of them over tasks.
Effect: at 1 GB of input CPU 1129 -> 876 s, shuffle 0.74 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 87 -> 66 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 5523 -> 3522 s, shuffle 5.07 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 129 -> 194 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 1147 -> 822 s, shuffle 0.63 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 86 -> 59 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -16,11 +16,15 @@ from civicstat.session import fresh_dir, output_dir, ship_package
 MONTH = "ano * 12 + mes - 1"
 
 
-def current_counts(rows: DataFrame, measures: tuple[str, ...]) -> DataFrame:
-    """Each measure's count per precinct and month, from the latest publication; unknown counts are left out."""
-    latest = rows.filter(F.col(KEY).isNotNull()).groupBy(KEY, F.expr(MONTH).alias("month")).agg(
+def latest_counts(rows: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+    """One row per precinct and month, with each measure's count from the latest publication."""
+    return rows.filter(F.col(KEY).isNotNull()).groupBy(KEY, F.expr(MONTH).alias("month")).agg(
         *[F.max(F.struct("atualizado_em", m))[m].alias(m) for m in measures])
-    return latest.unpivot([KEY, "month"], list(measures), "measure", "value").filter("value IS NOT NULL")
+
+
+def current_counts(rows: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+    """The latest counts with a row for each measure; unknown counts are left out."""
+    return latest_counts(rows, measures).unpivot([KEY, "month"], list(measures), "measure", "value").filter("value IS NOT NULL")
 
 
 def year_and_month(month: Column) -> list[Column]:
@@ -111,14 +115,18 @@ def segment_starts(values: np.ndarray, least: int, penalty: float) -> list[int]:
     return starts[::-1]
 
 
-def _changes(series: pd.DataFrame) -> pd.DataFrame:
-    series = series.sort_values("month")
-    values, n = series["value"].to_numpy(float), len(series)
-    starts = segment_starts(2 * np.sqrt(values), LEAST_SEGMENT, PENALTY * log(n)) if n >= 2 * LEAST_SEGMENT else [0]
-    levels = [part.mean() for part in np.split(values, starts[1:])]
-    month = series["month"].to_numpy()[starts[1:]]
-    return pd.DataFrame({"cisp": series[KEY].iloc[0], "measure": series["measure"].iloc[0], "ano": month // 12, "mes": month % 12 + 1,
-                         "level_before": levels[:-1], "level_after": levels[1:]})
+def _changes(precinct: pd.DataFrame) -> pd.DataFrame:
+    precinct, changes = precinct.sort_values("month"), []
+    for measure in (X, Y):
+        series = precinct[precinct[measure] >= 0]
+        values, n = series[measure].to_numpy(float), len(series)
+        if n < 2 * LEAST_SEGMENT:
+            continue
+        starts = segment_starts(2 * np.sqrt(values), LEAST_SEGMENT, PENALTY * log(n))[1:]
+        levels = [part.mean() for part in np.split(values, starts)]
+        for month, before, after in zip(series["month"].to_numpy()[starts], levels[:-1], levels[1:], strict=True):
+            changes.append((precinct[KEY].iloc[0], measure, month // 12, month % 12 + 1, before, after))
+    return pd.DataFrame(changes, columns=["cisp", "measure", "ano", "mes", "level_before", "level_after"])
 
 
 def precinct_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -126,11 +134,12 @@ def precinct_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each series, one value a month, is cut where that lowers its squared
     distance from the segments' means by more than the penalty for a cut. Roots
-    make months with large and small counts vary alike.
+    make months with large and small counts vary alike. Both series of a
+    precinct are searched together, so that each month is shuffled as one row.
     """
     ship_package(spark)
-    counts = current_counts(precincts(spark, source_dir), (X, Y)).where("value >= 0")
-    return counts.groupBy(KEY, "measure").applyInPandas(_changes, CHANGES)
+    counts = latest_counts(precincts(spark, source_dir), (X, Y)).where((F.col(X) >= 0) | (F.col(Y) >= 0))
+    return counts.groupBy(KEY).applyInPandas(_changes, CHANGES)
 
 
 # ---------------------------------------------------------------- forecast

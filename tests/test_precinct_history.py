@@ -45,6 +45,26 @@ def test_a_lasting_change_is_found_and_a_short_one_is_not(spark, workdir):
     assert [tuple(r) for r in found] == [(1, "roubo_veiculo", 2017, 7, 10.0, 60.0)]
 
 
+def test_months_are_shuffled_as_one_row_for_both_measures(spark):
+    plan = monthly.precinct_change_points(spark, frames.scale_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and plan.count("Exchange") == 2
+    # Publications of the same month are reduced before the first shuffle, so that a precinct with many of them burdens no task.
+    assert plan.index("Exchange hashpartitioning", plan.index("Exchange hashpartitioning") + 1) < plan.index("partial_max")
+
+
+def test_each_measure_skips_only_its_own_unknown_or_negative_counts(spark, workdir):
+    rows = []
+    for month in range(60):
+        robberies = None if month % 5 == 0 else 10 if month < 31 else 60
+        recoveries = -1 if month % 7 == 0 else 80 if month < 22 else 20
+        rows += [(1, 2015 + month // 12, month % 12 + 1, robberies, recoveries, "2024-01-01 00:00:00")] * 2
+        # Too few robberies are known here, and no recoveries.
+        rows.append((2, 2015 + month // 12, month % 12 + 1, month if month < 23 else None, None, "2024-01-01 00:00:00"))
+    table = spark.createDataFrame(rows, "cisp long, ano long, mes long, roubo_veiculo long, recuperacao_veiculos long, atualizado_em string")
+    found = monthly.precinct_change_points(spark, write_tables(spark, workdir, precinct_monthly=table)).collect()
+    assert sorted(map(tuple, found)) == [(1, "recuperacao_veiculos", 2016, 11, 80.0, 20.0), (1, "roubo_veiculo", 2017, 8, 10.0, 60.0)]
+
+
 def products(x, y):
     every = np.column_stack([np.ones(len(x)), x, y])
     return every.T @ every
