@@ -6,6 +6,7 @@ import zipfile
 import pytest
 from pyspark.sql import types as T
 
+from civicstat.sources import files
 from civicstat.sources.excel import first_sheet_rows
 from civicstat.sources.route import load_file
 
@@ -170,3 +171,21 @@ def test_types_come_from_all_values(spark, workdir):
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "bigint", "string", "string", "timestamp", "string", "string"]
     first = df.where("n is not null").first()
     assert (first["n"], first["none"], first["amount"], first["day"]) == (7, None, "1.50", "2024-01-02")
+
+
+def test_only_columns_that_begin_with_timestamps_are_checked_for_them(spark, workdir, monkeypatch):
+    time, checks, every = "2024-01-02T03:04:05Z", [], files.F.every
+    rows = [(time, "NA", time, "1", "x"), (time, "NA", "NA", "2", "NA"), (time, time, "later text", "3", time)]
+    _write(workdir, "a.csv", "\n".join(map(";".join, [("at", "late", "mixed", "n", "place"), *rows])).encode())
+    monkeypatch.setattr(files, "FIRST_ROWS", 2)
+    monkeypatch.setattr(files.F, "every", lambda c: checks.append(str(c)) or every(c))
+    found = load_file(spark, workdir, "csv")
+    assert dict(found.dtypes) == {"at": "timestamp", "late": "timestamp", "mixed": "string", "n": "bigint", "place": "string"}
+    assert sum("to_timestamp" in c for c in checks) == 3
+    assert sorted(r["mixed"] or "" for r in found.collect()) == ["", time, "later text"]
+
+
+def test_rows_without_values_and_files_without_rows_have_long_columns(spark, workdir):
+    for name, content in (("values", b"a;b\nNA;NA\n"), ("rows", b"a;b\n")):
+        path = _write(workdir, f"{name}.csv", content)
+        assert load_file(spark, path, "csv").dtypes == [("a", "bigint"), ("b", "bigint")]
